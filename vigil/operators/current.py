@@ -5,23 +5,28 @@ a retried batch may write the same rows again. The current version of a
 message is its row with the greatest ``(batch_id, partition, offset)``;
 rows equal in ``(partition, offset)`` are one record written twice.
 
-Resolution is one shuffle on ``message_id``. Catalyst prunes every column
-the caller does not use, so summaries never move ``text`` through it.
+Resolution is one aggregation on ``message_id`` with ``max_by``: map-side
+partial aggregation collapses the versions of a key inside each input
+partition before the shuffle, so even a key holding a large share of the
+rows never lands whole in one task. Catalyst does not prune fields inside
+the ``max_by`` struct, so callers select the columns they need first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION_ORDER = ("batch_id", "partition", "offset")
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Keep, per key, the row that is greatest by ``order`` (descending)."""
+    """Keep, per key, the row that is greatest by ``order``; columns keep their order."""
     keys = [key] if isinstance(key, str) else list(key)
-    window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_version_rank", F.row_number().over(window)).where(F.col("_version_rank") == 1).drop("_version_rank")
+    payload = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest"))
+    picked = {c: F.col("_latest")[c].alias(c) for c in payload}
+    return latest.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
 
 
 def resolve_current_messages(store: DataFrame) -> DataFrame:

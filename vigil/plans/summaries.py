@@ -29,9 +29,24 @@ _SUMMARY_BUILDERS = {
 }
 
 
-def current_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every message in the folder's store."""
-    return resolve_current_messages(scan_messages(spark, data_dir))
+SUMMARY_COLUMNS = ("product_category", "created_at", "classes")
+
+
+def current_messages(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The current version of every message in the folder's store.
+
+    ``columns`` limits the payload carried through resolution; the version
+    columns are always kept.
+    """
+    store = scan_messages(spark, data_dir)
+    if columns is not None:
+        store = store.select("message_id", *columns, "batch_id", "partition", "offset")
+    return resolve_current_messages(store)
+
+
+def summary_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current messages with only the columns the summaries read."""
+    return current_messages(spark, data_dir, SUMMARY_COLUMNS)
 
 
 def published_path(spark: SparkSession, name: str) -> str:
@@ -45,76 +60,76 @@ def publish_summary(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def resolve_current_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_messages(spark, data_dir)
+    return current_messages(spark, data_dir)  # every column
 
 
 def explode_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classes.explode_scores(current_messages(spark, data_dir))
+    return classes.explode_scores(summary_input(spark, data_dir))
 
 
 def rank_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classes.rank_classes(current_messages(spark, data_dir))
+    return classes.rank_classes(current_messages(spark, data_dir, ("classes",)))
 
 
 def top_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classes.top_class(current_messages(spark, data_dir))
+    return classes.top_class(summary_input(spark, data_dir))
 
 
 def class_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.class_stats(current_messages(spark, data_dir)), "class_stats")
+    return publish_summary(spark, summaries.class_stats(summary_input(spark, data_dir)), "class_stats")
 
 
 def avg_probs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.avg_probs(current_messages(spark, data_dir)), "avg_probs")
+    return publish_summary(spark, summaries.avg_probs(summary_input(spark, data_dir)), "avg_probs")
 
 
 def time_series_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.time_series_exact(current_messages(spark, data_dir))
+    return summaries.time_series_exact(summary_input(spark, data_dir))
 
 
 def time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.time_series(current_messages(spark, data_dir)), "time_series")
+    return publish_summary(spark, summaries.time_series(summary_input(spark, data_dir)), "time_series")
 
 
 def day_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.day_stats(current_messages(spark, data_dir)), "day_stats")
+    return publish_summary(spark, summaries.day_stats(summary_input(spark, data_dir)), "day_stats")
 
 
 def product_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = summaries.product_category_stats(current_messages(spark, data_dir))
+    result = summaries.product_category_stats(summary_input(spark, data_dir))
     return publish_summary(spark, result, "product_category_stats")
 
 
 def moderation_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.moderation_kpis(summaries.class_stats(current_messages(spark, data_dir)))
+    return summaries.moderation_kpis(summaries.class_stats(summary_input(spark, data_dir)))
 
 
 def class_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.class_share(summaries.time_series(current_messages(spark, data_dir)))
+    return summaries.class_share(summaries.time_series(summary_input(spark, data_dir)))
 
 
 def threshold_verdict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.threshold_verdict(current_messages(spark, data_dir))
+    return verdicts.threshold_verdict(current_messages(spark, data_dir, ("classes",)))
 
 
 def message_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.message_verdicts(current_messages(spark, data_dir))
+    return verdicts.message_verdicts(summary_input(spark, data_dir))
 
 
 def pass_rule_disagreements_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.pass_rule_disagreements(current_messages(spark, data_dir))
+    return verdicts.pass_rule_disagreements(summary_input(spark, data_dir))
 
 
 def trend_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trend_report(summaries.time_series(current_messages(spark, data_dir)))
+    return reports.trend_report(summaries.time_series(summary_input(spark, data_dir)))
 
 
 def day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.day_report(summaries.day_stats(current_messages(spark, data_dir)))
+    return reports.day_report(summaries.day_stats(summary_input(spark, data_dir)))
 
 
 def category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_report(summaries.product_category_stats(current_messages(spark, data_dir)))
+    return reports.category_report(summaries.product_category_stats(summary_input(spark, data_dir)))
 
 
 def snapshot_current(spark: SparkSession, store: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ def snapshot_current(spark: SparkSession, store: DataFrame) -> DataFrame:
     computed from these files even if the store changes meanwhile, and a
     lost executor re-reads them instead of re-resolving a newer store.
     """
-    narrow = resolve_current_messages(store.select("message_id", "product_category", "created_at", "classes", "batch_id", "partition", "offset"))
+    narrow = resolve_current_messages(store.select("message_id", *SUMMARY_COLUMNS, "batch_id", "partition", "offset"))
     path = run_dir(spark, "snapshots", f"current-{uuid.uuid4().hex[:12]}")
     narrow.drop("batch_id", "partition", "offset").write.parquet(path)
     return spark.read.parquet(path)
