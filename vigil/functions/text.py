@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Characters treated as white space: ASCII controls and the Unicode space
@@ -41,12 +42,12 @@ def canonical_name(name: str | None) -> str | None:
     return text.lower()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_message_udf(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_message, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _canonical_name_udf(names: pd.Series) -> pd.Series:
     return names.map(canonical_name, na_action="ignore")
 
