@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from vigil.session import ship_package
+
 # Characters treated as white space: ASCII controls and the Unicode space
 # separators, no-break space included.
 WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,6 +36,13 @@ def normalize_message(text: str | None) -> str | None:
     return _WS_RUN.sub(" ", folded).strip(" ")
 
 
+def fold_case(text: str | None) -> str | None:
+    """NFC and Unicode lower case, nothing else: the form scorers read."""
+    if text is None:
+        return None
+    return unicodedata.normalize("NFC", text).lower()
+
+
 def canonical_name(name: str | None) -> str | None:
     """NFC, outer white space removed, inner runs made one space, Unicode lower case."""
     if name is None:
@@ -52,13 +61,26 @@ def _canonical_name_udf(names: pd.Series) -> pd.Series:
     return names.map(canonical_name, na_action="ignore")
 
 
+@pandas_udf(T.StringType())
+def _fold_case_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(fold_case, na_action="ignore")
+
+
+def folded(text: Column) -> Column:
+    """Text in NFC and lower case, so decomposed letters and case variants match."""
+    ship_package()
+    return _fold_case_udf(text)
+
+
 def norm_text(text: Column) -> Column:
     """Normalised message text used to find copies of one text."""
+    ship_package()
     return _normalize_message_udf(text)
 
 
 def canonical_category(name: Column) -> Column:
     """Category name folded so that case, spacing and Unicode form variants meet."""
+    ship_package()
     return _canonical_name_udf(name)
 
 
@@ -95,5 +117,5 @@ def script_of(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Letter runs of a text, lower-cased; Spark's ``\\w`` matches no Cyrillic."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
+    """Letter runs of an already folded text; Spark's ``\\w`` matches no Cyrillic."""
+    return F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1)

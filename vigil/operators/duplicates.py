@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.text import canonical_category, norm_text
 from vigil.schemas import CLEAN
-from vigil.session import work_dir
+from vigil.session import ship_package, work_dir
 
 MIN_TEXT_LENGTH = 20
 
@@ -130,6 +130,7 @@ def near_duplicate_texts(current: DataFrame, threshold: float = 0.8, min_words:
         .where(F.size(F.split("norm_text", " ")) >= min_words)
         .withColumn("shingles", shingles(F.col("norm_text")))
     )
+    ship_package()
     hashed = texts.withColumn(
         "sig",
         _signature_udf(F.transform("shingles", lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))),

@@ -67,3 +67,34 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one job invocation (a stream checkpoint, a store)."""
     return run_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers (pandas UDFs, state functions).
+
+    A cluster job normally passes the package with ``--py-files``; when the
+    workers cannot import it yet, it is zipped once per application and
+    added with ``addPyFile``, which distributes it to every executor.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="vigil-pkg-"), "vigil.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
