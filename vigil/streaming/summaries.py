@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,25 +79,24 @@ def _version_deltas(keys: Sequence[str]):
     """
 
     def update(message: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            row = pdf.sort_values(list(VERSION), kind="mergesort").iloc[-1]
-            if best is None or tuple(row[c] for c in VERSION) > tuple(best[c] for c in VERSION):
-                best = row
-        newest = tuple(_plain(best[c]) for c in VERSION)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        b, p, o = (pdf[c].to_numpy() for c in VERSION)
+        i = 0 if len(pdf) == 1 else int(np.lexsort((o, p, b))[-1])
+        newest = (int(b[i]), int(p[i]), int(o[i]))
         old = state.get if state.exists else None
         if old is not None and tuple(old[:3]) >= newest:
             return
-        out = []
-        if old is not None and old[-1]:
-            out.append({**{k: old[3 + i] for i, k in enumerate(keys)}, "delta": -1})
-        values = tuple(_plain(best[k]) for k in keys)
+        values = tuple(_plain(pdf[k].iat[i]) for k in keys)
         counted = all(v is not None for v in values)
-        if counted:
-            out.append({**dict(zip(keys, values)), "delta": 1})
         state.update(newest + values + (counted,))
-        if out:
-            yield pd.DataFrame(out, columns=[*keys, "delta"])
+        rows = []
+        if old is not None and old[-1]:
+            rows.append(tuple(old[3 : 3 + len(keys)]) + (-1,))
+        if counted:
+            rows.append(values + (1,))
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=[*keys, "delta"])
 
     return update
 
