@@ -13,6 +13,7 @@ from vigil.plans import texts as jobs
 CASES = [
     (jobs.duplicate_text_campaigns_job, duplicates.DUPLICATE_TEXT_CAMPAIGNS_SQL),
     (jobs.category_name_variants_job, duplicates.CATEGORY_NAME_VARIANTS_SQL),
+    (jobs.merged_category_stats_job, duplicates.MERGED_CATEGORY_STATS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.text import canonical_category, norm_text
+from vigil.operators.classes import with_summary_ctes
 from vigil.schemas import CLEAN
 from vigil.session import ship_package, work_dir
 
@@ -169,6 +170,31 @@ def category_name_variants(current: DataFrame) -> DataFrame:
     )
 
 
+def merged_category_stats(current: DataFrame) -> DataFrame:
+    """Toxic messages per canonical product category and top class.
+
+    Like ``product_category_stats``, but spelling variants of one category
+    (case, spacing, Unicode form) are merged. Counting happens first on the
+    raw names; the canonical form is computed for the distinct names only.
+    """
+    top = top_entry(F.col("classes"))["class"]
+    raw = (
+        current.where(is_scored(F.col("classes")))
+        .withColumn("class", top)
+        .where(F.col("class") != F.lit(CLEAN))
+        .groupBy("product_category", "class")
+        .agg(F.count(F.lit(1)).alias("amount"))
+    )
+    names = raw.select("product_category").distinct().withColumn(
+        "canonical_category", canonical_category(F.col("product_category"))
+    )
+    return (
+        raw.join(names, raw["product_category"].eqNullSafe(names["product_category"]))
+        .groupBy("canonical_category", "class")
+        .agg(F.sum("amount").cast("long").alias("amount"))
+    )
+
+
 # Characters treated as white space by the text rules, as an RE2 class.
 _WS = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 _NORM = (
@@ -204,3 +230,8 @@ SELECT lower(trim(regexp_replace(nfc_normalize(product_category), '{_WS}', ' ',
        list_sort(list(product_category)) AS variants, sum(n) AS messages
 FROM names GROUP BY 1
 """
+MERGED_CATEGORY_STATS_SQL = with_summary_ctes(
+    f"""SELECT lower(trim(regexp_replace(nfc_normalize(product_category), '{_WS}', ' ', 'g'), ' ')) AS canonical_category,
+       class, count(*) AS amount
+FROM top_class WHERE class <> 'non-toxic' GROUP BY 1, 2"""
+)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from vigil.functions.scores import argmax_index, probability_map
 from vigil.functions.text import folded, words
 from vigil.session import ship_package
 
@@ -133,3 +134,20 @@ def bag_of_words_model(vocabulary: Sequence[str], word_lists: dict[str, list[str
         return predict
 
     return make_predict_fn
+
+
+def predict_texts(
+    df: DataFrame,
+    vocabulary: Sequence[str],
+    make_predict_fn: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
+    labels: Sequence[str],
+    max_length: int = MAX_LENGTH,
+) -> DataFrame:
+    """Offline prediction from texts: encode, infer, softmax and take the largest logit.
+
+    ``prediction`` is the lowest index among equal largest logits.
+    """
+    logits = infer_logits(encode_texts(df, vocabulary, max_length), make_predict_fn, max_length)
+    return logits.withColumn("prediction", argmax_index(F.col("logits"))).withColumn(
+        "classes", probability_map(F.col("logits"), labels)
+    ).drop("input_ids", "attention_mask")

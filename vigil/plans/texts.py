@@ -22,3 +22,7 @@ def near_duplicate_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.category_name_variants(current_messages(spark, data_dir, ("product_category",)))
+
+
+def merged_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicates.merged_category_stats(current_messages(spark, data_dir, ("product_category", "classes")))
