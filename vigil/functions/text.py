@@ -1,7 +1,9 @@
 """Text rules: normalised texts, canonical category names, scripts, lengths.
 
-Unicode NFC has no built-in Spark function, so the two normalisations run
-as Arrow-batched pandas UDFs; everything else stays JVM-side.
+Unicode NFC has no built-in Spark function, so the normalisations run as
+Arrow-batched pandas UDFs; everything else stays JVM-side. The UDFs are
+marked non-deterministic so that Catalyst evaluates each exactly once
+instead of copying it into a filter and a projection.
 """
 
 from __future__ import annotations
@@ -51,21 +53,27 @@ def canonical_name(name: str | None) -> str | None:
     return text.lower()
 
 
-@pandas_udf(T.StringType())
-def _normalize_message_udf(texts: pd.Series) -> pd.Series:
+def _normalize_message_batch(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_message, na_action="ignore")
 
 
-@pandas_udf(T.StringType())
-def _canonical_name_udf(names: pd.Series) -> pd.Series:
+_normalize_message_udf = pandas_udf(_normalize_message_batch, T.StringType()).asNondeterministic()
+
+
+def _canonical_name_batch(names: pd.Series) -> pd.Series:
     return names.map(canonical_name, na_action="ignore")
 
 
-@pandas_udf(T.StringType())
-def _fold_case_udf(texts: pd.Series) -> pd.Series:
+_canonical_name_udf = pandas_udf(_canonical_name_batch, T.StringType()).asNondeterministic()
+
+
+def _fold_case_batch(texts: pd.Series) -> pd.Series:
     return texts.map(fold_case, na_action="ignore")
 
 
+_fold_case_udf = pandas_udf(_fold_case_batch, T.StringType()).asNondeterministic()
+
+
 def folded(text: Column) -> Column:
     """Text in NFC and lower case, so decomposed letters and case variants match."""
     ship_package()

@@ -103,11 +103,13 @@ def minhash_signature(hashes: np.ndarray) -> np.ndarray:
     return values.min(axis=1)
 
 
-@pandas_udf(T.ArrayType(T.LongType()))
-def _signature_udf(hash_lists: pd.Series) -> pd.Series:
+def _signatures(hash_lists: pd.Series) -> pd.Series:
     return hash_lists.map(lambda h: minhash_signature(np.asarray(h, dtype=np.int64)).tolist())
 
 
+_signature_udf = pandas_udf(_signatures, T.ArrayType(T.LongType())).asNondeterministic()
+
+
 def shingles(text: F.Column, width: int = 3) -> F.Column:
     """Distinct runs of ``width`` consecutive words (space-separated)."""
     words = F.split(text, " ")

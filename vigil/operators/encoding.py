@@ -72,8 +72,7 @@ def encode_texts(df: DataFrame, vocabulary: Sequence[str], max_length: int = MAX
     ship_package(df.sparkSession)
     vocab = list(vocabulary)
 
-    @pandas_udf(ENCODED_TYPE)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(vocab, max_length)
         for tokens in batches:
             lists = [list(t) if t is not None else [] for t in tokens]
@@ -82,6 +81,7 @@ def encode_texts(df: DataFrame, vocabulary: Sequence[str], max_length: int = MAX
                 {"input_ids": [e.ids for e in encoded], "attention_mask": [e.attention_mask for e in encoded]}
             )
 
+    encode = pandas_udf(encode_batches, ENCODED_TYPE).asNondeterministic()
     tokenized = df.withColumn("_tokens", words(folded(F.coalesce(F.col("text"), F.lit("")))))
     encoded = tokenized.withColumn("_encoded", encode(F.col("_tokens")))
     return encoded.drop("_tokens").withColumn("input_ids", F.col("_encoded.input_ids")).withColumn(
