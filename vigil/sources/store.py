@@ -23,6 +23,13 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, column: str = "batch_id") -> None:
     """Write one micro-batch to ``root/<column>=<batch_id>``, replacing an earlier attempt."""
     df.drop(column).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={int(batch_id)}")

@@ -4,8 +4,10 @@ Every micro-batch is decoded and conformed once (persisted for its two
 writes), rejected records go to the quarantine and accepted ones are
 reduced to the newest record per message *before* scoring, so each stored
 record is scored once. Both writes go to the micro-batch's own folder, so
-a retried or replayed batch leaves the tables as they were. The store is
-read back by resolving the newest record per message over all batches.
+a retried or replayed batch leaves the tables as they were, and the work
+of a micro-batch never depends on how much was written before it. The
+store and the quarantine are read back by resolving their keys over all
+batches.
 
 Newest record: within one topic partition the greater offset; for a key
 seen in several partitions the later arrival timestamp, then the greater
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import accepted_records, conform_with_arrival, decode_envelopes, rejected_records
 from vigil.schemas import MESSAGE_COLUMNS, TOPIC_SCHEMA
-from vigil.sources.store import batches_before, ensure_folder, read_batches, write_batch
+from vigil.sources.store import ensure_folder, read_batches, write_batch
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -65,12 +67,9 @@ def newest_records(df: DataFrame) -> DataFrame:
 
 def process_topic_batch(batch: DataFrame, batch_id: int, scorer: Scorer, store_path: str, quarantine_path: str) -> None:
     """Decode, validate, quarantine, resolve, score and store one micro-batch."""
-    spark = batch.sparkSession
     conformed = conform_with_arrival(decode_envelopes(batch, keep_raw=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        earlier = batches_before(spark, quarantine_path, QUARANTINE_SCHEMA, batch_id).select("partition", "offset")
-        rejects = rejected_records(conformed).join(earlier, ["partition", "offset"], "left_anti")
-        write_batch(rejects, quarantine_path, batch_id)
+        write_batch(rejected_records(conformed), quarantine_path, batch_id)
         newest = newest_records(accepted_records(conformed).drop("raw_value"))
         write_batch(scorer(newest).select(*MESSAGE_COLUMNS, "timestamp"), store_path, batch_id)
     finally:
@@ -103,8 +102,13 @@ def read_ingested_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Every quarantined record once, with its reason and raw payload."""
-    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop("batch_id")
+    """Every quarantined record once, with its reason and raw payload.
+
+    A record landed twice may have been quarantined by two micro-batches;
+    both copies are equal, and one is kept when reading, so writing stays
+    proportional to the micro-batch.
+    """
+    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["partition", "offset"])
 
 
 def logged_logits_scorer(latest_scores: DataFrame) -> Scorer:

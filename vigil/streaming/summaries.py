@@ -25,7 +25,7 @@ from vigil.functions.times import MICROS_PER_HOUR
 from vigil.operators.envelopes import conform_with_arrival, decode_envelopes, outcome, rejected_records
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
 from vigil.session import ship_package
-from vigil.sources.store import ensure_folder, read_batches, write_batch
+from vigil.sources.store import ensure_folder, path_exists, read_batches, write_batch
 
 VERSION = ("batch_id", "partition", "offset")
 
@@ -39,7 +39,15 @@ def read_store_stream(spark: SparkSession, folder: str, file_pattern: str = "*.p
 
 
 def latest_totals(spark: SparkSession, totals_path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The totals written by the last micro-batch (optionally, the last one before ``before``)."""
+    """The totals written by the last micro-batch (optionally, the last one before ``before``).
+
+    Every executed micro-batch writes its totals, so the previous batch's
+    folder is read directly; the folders are scanned only when it is missing.
+    """
+    if before is not None and before > 0:
+        previous = f"{totals_path.rstrip('/')}/epoch={before - 1}"
+        if path_exists(spark, previous):
+            return spark.read.schema(schema).parquet(previous)
     written = read_batches(spark, totals_path, schema, column="epoch")
     if before is not None:
         written = written.where(F.col("epoch") < before)
@@ -170,17 +178,28 @@ def _reject_batch(batch: DataFrame, epoch: int, counts_path: str, quarantine_pat
 
 
 def stream_reject_counts(
-    records: DataFrame, counts_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
+    records: DataFrame,
+    counts_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Running accepted/rejected counts per outcome; quarantined records written as they arrive.
 
     Records are deduplicated on ``(partition, offset)`` in streaming state, so
-    a file landed twice or a replayed batch counts once.
+    a file landed twice or a replayed batch counts once. By default the
+    state keeps every record key (exact); ``dedupe_within`` (for example
+    ``"7 days"`` of arrival time) bounds it, and copies landing later than
+    that are then dropped as late.
     """
     spark = records.sparkSession
     ensure_folder(spark, counts_path)
     ensure_folder(spark, quarantine_path)
-    distinct = records.dropDuplicates(["partition", "offset"])
+    if dedupe_within:
+        distinct = records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(["partition", "offset"])
+    else:
+        distinct = records.dropDuplicates(["partition", "offset"])
     writer = distinct.writeStream.foreachBatch(
         lambda batch, epoch: _reject_batch(batch, epoch, counts_path, quarantine_path)
     ).option("checkpointLocation", checkpoint)
