@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,43 +104,54 @@ def minhash_signature(hashes: np.ndarray) -> np.ndarray:
     return values.min(axis=1)
 
 
-def _signatures(hash_lists: pd.Series) -> pd.Series:
-    return hash_lists.map(lambda h: minhash_signature(np.asarray(h, dtype=np.int64)).tolist())
+def shingle_set(text: str, width: int = 3) -> set[str]:
+    """Distinct runs of ``width`` consecutive space-separated words (the whole text if shorter)."""
+    words = text.split(" ")
+    return {" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))}
+
+
+def text_signature(text: str) -> list[int]:
+    """MinHash signature of a text's 3-word shingles, with a stable (unsalted) shingle hash."""
+    hashes = np.fromiter((xxhash.xxh64_intdigest(s) % _PRIME for s in shingle_set(text)), dtype=np.int64)
+    return minhash_signature(hashes).tolist()
+
+
+def _signatures(texts: pd.Series) -> pd.Series:
+    return texts.map(text_signature)
 
 
 _signature_udf = pandas_udf(_signatures, T.ArrayType(T.LongType())).asNondeterministic()
 
 
-def shingles(text: F.Column, width: int = 3) -> F.Column:
-    """Distinct runs of ``width`` consecutive words (space-separated)."""
-    words = F.split(text, " ")
-    count = F.size(words) - width + 1
-    starts = F.sequence(F.lit(1), F.greatest(count, F.lit(1)))
-    return F.array_distinct(
-        F.transform(starts, lambda i: F.array_join(F.slice(words, i, width), " "))
-    )
+def jaccard_of_texts(a: str, b: str) -> float:
+    """Exact Jaccard similarity of two texts' shingle sets."""
+    sa, sb = shingle_set(a), shingle_set(b)
+    return len(sa & sb) / len(sa | sb)
+
+
+def _jaccards(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([jaccard_of_texts(x, y) for x, y in zip(a.tolist(), b.tolist())], dtype="float64")
 
 
-def jaccard(a: F.Column, b: F.Column) -> F.Column:
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+_jaccard_udf = pandas_udf(_jaccards, T.DoubleType()).asNondeterministic()
 
 
 def near_duplicate_texts(current: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
-    """Pairs of distinct normalised texts whose 3-word shingle sets have Jaccard >= ``threshold``."""
+    """Pairs of distinct normalised texts whose 3-word shingle sets have Jaccard >= ``threshold``.
+
+    Signatures are computed once per distinct text; texts meet only when
+    they share a band bucket, and each such pair is then checked with the
+    exact Jaccard similarity of its shingle sets.
+    """
+    ship_package()
     texts = (
         current.select(norm_text(F.col("text")).alias("norm_text"))
         .where(F.col("norm_text").isNotNull())
         .distinct()
         .where(F.size(F.split("norm_text", " ")) >= min_words)
-        .withColumn("shingles", shingles(F.col("norm_text")))
     )
-    ship_package()
-    hashed = texts.withColumn(
-        "sig",
-        _signature_udf(F.transform("shingles", lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))),
-    )
-    hashed = _checkpoint(hashed)
-    buckets = hashed.select(
+    signed = _checkpoint(texts.withColumn("sig", _signature_udf(F.col("norm_text"))))
+    buckets = signed.select(
         "norm_text",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)))
@@ -148,12 +160,7 @@ def near_duplicate_texts(current: DataFrame, threshold: float = 0.8, min_words:
     left = buckets.select(F.col("norm_text").alias("text_a"), "band", "bucket")
     right = buckets.select(F.col("norm_text").alias("text_b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
-    sets = hashed.select("norm_text", "shingles")
-    scored = (
-        candidates.join(sets.withColumnRenamed("norm_text", "text_a").withColumnRenamed("shingles", "sa"), "text_a")
-        .join(sets.withColumnRenamed("norm_text", "text_b").withColumnRenamed("shingles", "sb"), "text_b")
-        .select("text_a", "text_b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
-    )
+    scored = candidates.select("text_a", "text_b", _jaccard_udf(F.col("text_a"), F.col("text_b")).alias("jaccard"))
     return scored.where(F.col("jaccard") >= threshold)
 
 

@@ -21,6 +21,11 @@ from vigil.schemas import LABELS
 Scorer = Callable[[DataFrame], DataFrame]
 
 
+def score_messages(df: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add ``classes`` to every row of ``df`` (batch or stream) from its ``text`` with ``scorer``."""
+    return df.transform(scorer)
+
+
 def labelled_comments(comments: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Distinct (comment, label) rows whose label is exactly one of ``labels``; drops the header row."""
     header = (F.col("comment") == "comment") & (F.col("toxic") == "toxic") & (F.col("label") == "label")

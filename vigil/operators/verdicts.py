@@ -20,6 +20,21 @@ from vigil.operators.summaries import is_clean
 PASS_THRESHOLD = 0.7
 
 
+def toxic_messages(top: DataFrame) -> DataFrame:
+    """Messages whose top class is not non-toxic; rank first, then filter."""
+    return top.where(~is_clean(F.col("class")))
+
+
+def moderation_flag(top: DataFrame) -> DataFrame:
+    """Add ``is_ok``: 1 when the top class is non-toxic, else 0."""
+    return top.withColumn("is_ok", is_clean(F.col("class")).cast("int"))
+
+
+def minute_of_day(df: DataFrame) -> DataFrame:
+    """Add ``time``: the UTC ``HH:mm`` of ``created_at``, seconds dropped."""
+    return df.withColumn("time", utc_minute_of_day(F.col("created_at")))
+
+
 def threshold_verdict(current: DataFrame, min_clean: float = PASS_THRESHOLD) -> DataFrame:
     """Every current message, scored or not, with the stated pass rule's verdict."""
     return current.select("message_id", passes_threshold(F.col("classes"), min_clean).alias("passed"))

@@ -59,6 +59,13 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets
     return reader.load()
 
 
+def read_message_stream(spark: SparkSession, source: dict) -> DataFrame:
+    """Subscribe to the message topic: ``{"kafka": servers, "topic": name}`` or ``{"landing": folder}``."""
+    if "kafka" in source:
+        return read_kafka_stream(spark, source["kafka"], source["topic"], source.get("max_offsets"))
+    return read_topic_stream(spark, source["landing"], source.get("pattern", "*.parquet"), source.get("max_files"))
+
+
 def newest_records(df: DataFrame) -> DataFrame:
     """The newest record per message (offset within a partition; then arrival, partition)."""
     per_partition = latest_per_key(df, ["message_id", "partition"], ["offset"])
