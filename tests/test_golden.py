@@ -149,3 +149,18 @@ def test_properties_over_generated_stores(spark, rows):
     assert a == b
     for r in summaries.avg_probs(current).collect():
         assert r["avg_prob"] is not None and (math.isnan(r["avg_prob"]) or 0 <= r["avg_prob"] <= 1)
+
+
+def test_refresh_replaces_tables_and_drops_stale_keys(spark, tmp_path):
+    from vigil.plans.summaries import SUMMARY_TABLES, query_stats, refresh_summaries
+
+    paths = {name: str(tmp_path / name) for name in SUMMARY_TABLES}
+    store = golden_store(spark)
+    first = {r["table_name"]: r["row_count"] for r in refresh_summaries(spark, store, paths).collect()}
+    assert first == {"time_series": 5, "class_stats": 4, "avg_probs": 4, "day_stats": 4, "product_category_stats": 3}
+    only_clean = store.where("message_id in ('m1', 'm7', 'm8')")
+    second = {r["table_name"]: r["row_count"] for r in refresh_summaries(spark, only_clean, paths).collect()}
+    assert second["product_category_stats"] == 0 and second["class_stats"] == 1
+    assert spark.read.parquet(paths["product_category_stats"]).count() == 0
+    kpis = query_stats(spark, "SELECT sum(cnt) AS total FROM class_stats", paths).collect()[0]
+    assert kpis["total"] == 3

@@ -23,23 +23,38 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_KEY))
 
 
-def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Flat message fields under the fixed payload schema, keeping the record's place.
+def decode_envelope(records: DataFrame) -> DataFrame:
+    """Key and value bytes as UTF-8 text (``message_id``, ``value_text``), keeping the record's place."""
+    return records.select(
+        F.col("key").cast("string").alias("message_id"),
+        F.col("value").cast("string").alias("value_text"),
+        "partition",
+        "offset",
+        "timestamp",
+    )
+
+
+def parse_payload(decoded: DataFrame) -> DataFrame:
+    """Parse ``value_text`` against the fixed payload schema and flag values that are not JSON objects.
 
     ``corrupt`` is true when the value is present and non-empty but not a
     JSON object; a null or empty value gives null fields and no corruption.
-    Numbers, objects and arrays in a text field keep their JSON text.
-    With ``keep_raw`` the value text is kept as ``raw_value`` for quarantine.
+    Missing fields become null and extra ones are ignored.
     """
-    value = F.col("value").cast("string")
+    value = F.col("value_text")
     payload = F.from_json(value, PAYLOAD_SCHEMA)
     present = value.isNotNull() & (value != F.lit(""))
     corrupt = present & (payload["_corrupt_record"].isNotNull() | ~F.startswith(F.ltrim(value), F.lit("{")))
-    raw = [value.alias("raw_value")] if keep_raw else []
-    return distinct_records(records).select(
-        F.col("key").cast("string").alias("message_id"),
-        *[F.when(~corrupt, payload[name]).alias(name) for name in ("text", "user_id", "created_at", "product_category")],
-        corrupt.alias("corrupt"),
+    return decoded.withColumn("payload", payload).withColumn("corrupt", corrupt)
+
+
+def flatten_message(parsed: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Expand the payload into message fields; the id always comes from the record key."""
+    raw = [F.col("value_text").alias("raw_value")] if keep_raw else []
+    return parsed.select(
+        "message_id",
+        *[F.when(~F.col("corrupt"), F.col("payload")[name]).alias(name) for name in ("text", "user_id", "created_at", "product_category")],
+        "corrupt",
         "partition",
         "offset",
         "timestamp",
@@ -47,6 +62,15 @@ def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
 
 
+def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Flat message fields under the fixed payload schema, one row per distinct record.
+
+    Numbers, objects and arrays in a text field keep their JSON text. With
+    ``keep_raw`` the value text is kept as ``raw_value`` for quarantine.
+    """
+    return flatten_message(parse_payload(decode_envelope(distinct_records(records))), keep_raw)
+
+
 def reject_reason(decoded: DataFrame) -> F.Column:
     """The first reason that applies, or null for an accepted record."""
     return (
