@@ -86,3 +86,18 @@ def test_near_duplicates_against_all_pairs(spark, scale):
     for pair, j in got.items():
         assert pair in expected and abs(expected[pair] - j) <= 1e-9
     assert len(got) >= 0.9 * len(expected)
+
+
+def test_groups_follow_long_chains(spark):
+    # Made-up chain: user i and user i+1 share text i, so all 120 users form one group.
+    from vigil.operators.duplicates import coordinated_posting_groups
+
+    rows = []
+    for i in range(119):
+        text = f"repeated campaign message number {i:04d}"
+        rows.append((f"u{i:03d}", text))
+        rows.append((f"u{i + 1:03d}", text))
+    rows.append(("loner", "a text nobody else ever posted at all"))
+    df = spark.createDataFrame(rows, "user_id string, text string")
+    got = {r["user_id"]: (r["group_id"], r["group_size"]) for r in coordinated_posting_groups(df).collect()}
+    assert len(got) == 120 and set(got.values()) == {("u000", 120)}

@@ -53,12 +53,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def coordinated_posting_groups(current: DataFrame, max_rounds: int = 100) -> DataFrame:
+def coordinated_posting_groups(current: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Accounts linked, directly or through others, by posting the same normalised text.
 
-    Labels start as each user's own id; every round a text takes the least
-    label of its users and every user the least label of its texts. When no
-    label changes, each component carries its smallest user id.
+    Labels start as each user's own id. Every round a text takes the least
+    label of its users, every user the least label of its texts, and then
+    each label jumps to its own label (pointer jumping), which halves the
+    remaining distance, so long chains need logarithmically many rounds.
+    When no label changes, each component carries its smallest user id.
+    Every round is written to the checkpoint folder to cut lineage.
     """
     posts = with_norm_text(current.where(F.col("user_id").isNotNull())).select("user_id", "norm_text").distinct()
     shared = posts.groupBy("norm_text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("norm_text")
@@ -67,15 +70,19 @@ def coordinated_posting_groups(current: DataFrame, max_rounds: int = 100) -> Dat
     for _ in range(max_rounds):
         text_labels = edges.join(labels, "user_id").groupBy("norm_text").agg(F.min("label").alias("text_label"))
         offered = edges.join(text_labels, "norm_text").groupBy("user_id").agg(F.min("text_label").alias("offer"))
-        updated = _checkpoint(
-            labels.join(offered, "user_id", "left").select(
+        hooked = labels.join(offered, "user_id", "left").select(
+            "user_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("before")
+        )
+        parents = hooked.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
+        jumped = _checkpoint(
+            hooked.join(parents, "label", "left").select(
                 "user_id",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+                "before",
             )
         )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("user_id", "label")
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("user_id", "label")
         if changed == 0:
             break
     else:

@@ -25,11 +25,17 @@ from vigil.sources.tables import read_table, scan_messages
 from vigil.streaming import ingest, summaries as live
 
 
+_WORD_LISTS: dict[tuple[str, str], dict[str, list[str]]] = {}
+
+
 def word_lists(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """Word lists learnt from the folder's labelled comments (bounded per class)."""
-    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
-    corpus = lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels)
-    return lexicon.collect_word_lists(lexicon.fit_word_lists(corpus, labels), labels)
+    """Word lists learnt from the folder's labelled comments (bounded per class), once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _WORD_LISTS:
+        labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
+        corpus = lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels)
+        _WORD_LISTS[key] = lexicon.collect_word_lists(lexicon.fit_word_lists(corpus, labels), labels)
+    return _WORD_LISTS[key]
 
 
 def default_scorer(spark: SparkSession, data_dir: str) -> lexicon.Scorer:
