@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, scale, job, sql):
 
 
 def test_time_forms(spark):
+    # Made-up creation times in every accepted form and several invalid ones.
     cases = [
         ("2024-04-20T01:15:30+03:00", dt.datetime(2024, 4, 19, 22, 15, 30)),
         ("2024-12-16T08:17:38Z", dt.datetime(2024, 12, 16, 8, 17, 38)),
@@ -54,6 +55,7 @@ def test_time_forms(spark):
 
 
 def test_payload_edge_cases(spark):
+    # Made-up topic records with broken, partial and odd JSON payloads.
     rows = [
         (b"k1", b'{"text":"a","user_id":7,"x":1}', 0, 1),
         (b"k2", b'{"text":""}', 0, 2),
