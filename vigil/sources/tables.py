@@ -17,19 +17,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_messages(spark: SparkSession, data_dir: str, name: str = "scored_messages") -> DataFrame:
-    """Full scan of the appended message store (every written version)."""
-    return read_table(spark, data_dir, name)
+def scan_messages(
+    spark: SparkSession, data_dir: str | None, name: str = "scored_messages", fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Full scan of the appended message store (every written version).
+
+    Parquet in ``data_dir`` by default; any other connector through ``fmt``
+    and ``options`` (for a Cassandra table, its keyspace and table names).
+    """
+    if fmt == "parquet":
+        return read_table(spark, data_dir, name)
+    return spark.read.format(fmt).options(**(options or {})).load()
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
+def publish_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Replace a published table whole and return it as read back.
 
     Overwrite drops keys that no longer occur. Plain Parquet overwrite is
     not atomic: a reader may see the folder empty while it is replaced.
+    For a keyed store such as Cassandra pass ``fmt`` and ``options``
+    (including its truncate confirmation); ``path`` is then unused.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    df.write.format(fmt).options(**(options or {})).mode("overwrite").save()
+    return df.sparkSession.read.format(fmt).options(**(options or {})).load()
 
 
 def empty_summary(spark: SparkSession, name: str) -> DataFrame:
