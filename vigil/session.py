@@ -79,10 +79,13 @@ def ship_package(spark: SparkSession | None = None) -> None:
     workers cannot import it yet, it is zipped once per application and
     added with ``addPyFile``, which distributes it to every executor.
     """
+    from pyspark import SparkContext
+
     spark = spark or SparkSession.getActiveSession()
-    if spark is None:
+    context = spark.sparkContext if spark is not None else SparkContext._active_spark_context
+    if context is None:
         return
-    app = spark.sparkContext.applicationId
+    app = context.applicationId
     if app in _SHIPPED:
         return
     import os
@@ -96,5 +99,5 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    context.addPyFile(archive)
     _SHIPPED.add(app)
