@@ -243,7 +243,7 @@ WITH current_messages AS (
 ),
 names AS (SELECT product_category, count(*) AS n FROM current_messages WHERE product_category IS NOT NULL GROUP BY 1)
 SELECT lower(trim(regexp_replace(nfc_normalize(product_category), '{_WS}', ' ', 'g'), ' ')) AS canonical,
-       list_sort(list(product_category)) AS variants, sum(n) AS messages
+       list_sort(list(product_category)) AS variants, CAST(sum(n) AS BIGINT) AS messages
 FROM names GROUP BY 1
 """
 MERGED_CATEGORY_STATS_SQL = with_summary_ctes(

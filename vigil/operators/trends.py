@@ -195,7 +195,7 @@ WEEKDAY_HOUR_PROFILE_SQL = with_summary_ctes(
     "FROM top_class WHERE created_at IS NOT NULL GROUP BY 1, 2"
 )
 ROLLING_TOXIC_SHARE_7D_SQL = with_summary_ctes(
-    f"""SELECT d.date, sum(w.messages) AS messages_7d, sum(w.toxic) AS toxic_7d,
+    f"""SELECT d.date, CAST(sum(w.messages) AS BIGINT) AS messages_7d, CAST(sum(w.toxic) AS BIGINT) AS toxic_7d,
        CAST(sum(w.toxic) AS DOUBLE) / sum(w.messages) AS share
 FROM (SELECT CAST({_UTC} AS DATE) AS date FROM top_class WHERE created_at IS NOT NULL GROUP BY 1) d
 JOIN (SELECT CAST({_UTC} AS DATE) AS date, count(*) AS messages, count(*) FILTER (WHERE class <> 'non-toxic') AS toxic
