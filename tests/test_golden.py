@@ -164,3 +164,18 @@ def test_refresh_replaces_tables_and_drops_stale_keys(spark, tmp_path):
     assert spark.read.parquet(paths["product_category_stats"]).count() == 0
     kpis = query_stats(spark, "SELECT sum(cnt) AS total FROM class_stats", paths).collect()[0]
     assert kpis["total"] == 3
+
+
+def test_compacted_store_plus_later_batches(spark, tmp_path):
+    from vigil.operators.current import resolve_on_compacted
+    from vigil.sources.store import compact
+
+    store = golden_store(spark)
+    compacted = compact(resolve_current_messages(store), str(tmp_path / "compacted"))
+    # A made-up later version of m5 that turns it toxic, plus a repeat of an old row.
+    later = spark.createDataFrame(
+        [("m5", "u", "text", "Игры", {"non-toxic": 0.1, "insult": 0.9}, ts("2024-01-02 09:00:00"), 2, 0, 20)], STORE_SCHEMA
+    ).unionByName(store.where("message_id = 'm1'"))
+    current = resolve_on_compacted(compacted, later)
+    assert current.count() == 9
+    assert as_dict(summaries.class_stats(current), "class", "cnt") == {"non-toxic": 3, "insult": 3, "threat": 1, "obscenity": 1}

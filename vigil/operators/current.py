@@ -34,6 +34,15 @@ def resolve_current_messages(store: DataFrame) -> DataFrame:
     return latest_per_key(store, "message_id", list(VERSION_ORDER))
 
 
+def resolve_on_compacted(compacted: DataFrame, later_batches: DataFrame) -> DataFrame:
+    """Current versions from a compacted copy plus the batches written since.
+
+    Resolution keeps the greatest version per id, so batches already folded
+    into the compacted copy may be included again without changing the result.
+    """
+    return resolve_current_messages(compacted.unionByName(later_batches.select(*compacted.columns)))
+
+
 # Reference SQL (DuckDB) for the current messages, the input of every summary.
 CURRENT_MESSAGES_SQL = """
 SELECT message_id, user_id, text, product_category, classes, created_at, batch_id, "partition", "offset"
