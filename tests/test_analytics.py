@@ -23,6 +23,7 @@ CASES = [
     (jobs.confidence_histogram_job, trends.CONFIDENCE_HISTOGRAM_SQL),
     (jobs.runner_up_classes_job, trends.RUNNER_UP_CLASSES_SQL),
     (jobs.review_queue_top_k_job, trends.REVIEW_QUEUE_TOP_K_SQL),
+    (jobs.category_spike_alerts_job, trends.CATEGORY_SPIKE_ALERTS_SQL),
     (jobs.user_toxicity_summary_job, users.USER_TOXICITY_SUMMARY_SQL),
     (jobs.top_toxic_users_job, users.TOP_TOXIC_USERS_SQL),
     (jobs.repeat_offenders_job, users.REPEAT_OFFENDERS_SQL),
@@ -85,3 +86,10 @@ def test_toxicity_quantiles_within_rank_tolerance(spark, scale):
             exact_rank = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got[category][column]]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_spike_alerts_on_larger_tables(spark):
+    folder = sf_dir("sf0.1")
+    got = rows_of_spark(jobs.category_spike_alerts_job(spark, folder))
+    assert len(got) > 0
+    assert_same_rows(got, rows_of_duck(duck(folder), trends.CATEGORY_SPIKE_ALERTS_SQL))

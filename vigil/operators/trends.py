@@ -172,6 +172,44 @@ def approx_toxicity_quantiles(current: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
+def category_spike_alerts(current: DataFrame, days: int = 28, sigmas: int = 3, min_toxic: int = 5) -> DataFrame:
+    """Days on which a category's toxic messages jump far above its trailing baseline.
+
+    The baseline is the ``days`` calendar days before the day (days without
+    toxic messages count as zero). A day alerts when it has at least
+    ``min_toxic`` toxic messages and exceeds the baseline mean by more than
+    ``sigmas`` population standard deviations. The test runs on integer sums
+    (n*t - S)^2 > sigmas^2 * (n*Q - S^2), so it has no rounding. The window
+    runs over one row per category and day.
+    """
+    daily = (
+        with_top_class(current)
+        .where(F.col("created_at").isNotNull() & _toxic())
+        .groupBy("product_category", utc_date(F.col("created_at")).alias("date"))
+        .agg(F.count(F.lit(1)).alias("toxic"))
+    )
+    trailing = Window.partitionBy("product_category").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    with_base = daily.select(
+        "product_category",
+        "date",
+        "toxic",
+        F.coalesce(F.sum("toxic").over(trailing), F.lit(0)).cast("long").alias("s"),
+        F.coalesce(F.sum(F.col("toxic") * F.col("toxic")).over(trailing), F.lit(0)).cast("long").alias("q"),
+    )
+    excess = F.lit(days) * F.col("toxic") - F.col("s")
+    spread = F.lit(days) * F.col("q") - F.col("s") * F.col("s")
+    alerts = with_base.where(
+        (F.col("toxic") >= min_toxic) & (excess > 0) & (excess * excess > F.lit(sigmas * sigmas) * spread)
+    )
+    return alerts.select(
+        "product_category",
+        "date",
+        "toxic",
+        (F.col("s") / F.lit(float(days))).alias("baseline_mean"),
+        (F.sqrt(F.greatest(spread, F.lit(0)).cast("double")) / F.lit(float(days))).alias("baseline_std"),
+    )
+
+
 _UTC = "timezone('UTC', created_at)"
 
 # Reference SQL (DuckDB) for the trend reports.
@@ -234,3 +272,17 @@ FROM (SELECT product_category, message_id, class, 1 - classes['non-toxic'] AS to
       FROM top_class WHERE class <> 'non-toxic' AND classes['non-toxic'] IS NOT NULL AND NOT isnan(classes['non-toxic'])) r
 WHERE rank <= 50"""
 )
+CATEGORY_SPIKE_ALERTS_SQL = with_summary_ctes(
+    f"""SELECT product_category, date, toxic, s / 28.0 AS baseline_mean,
+       sqrt(CAST(greatest(28 * q - s * s, 0) AS DOUBLE)) / 28.0 AS baseline_std
+FROM (
+  SELECT product_category, date, toxic,
+    CAST(coalesce(sum(toxic) OVER w, 0) AS BIGINT) AS s,
+    CAST(coalesce(sum(toxic * toxic) OVER w, 0) AS BIGINT) AS q
+  FROM (SELECT product_category, CAST({_UTC} AS DATE) AS date, count(*) AS toxic FROM top_class
+        WHERE created_at IS NOT NULL AND class <> 'non-toxic' GROUP BY 1, 2) d
+  WINDOW w AS (PARTITION BY product_category ORDER BY date_diff('day', DATE '1970-01-01', date)
+               RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)
+) b
+WHERE toxic >= 5 AND 28 * toxic - s > 0 AND (28 * toxic - s) * (28 * toxic - s) > 9 * (28 * q - s * s)"""
+)

@@ -82,3 +82,7 @@ def approx_heavy_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.approx_heavy_users(current_messages(spark, data_dir, ("user_id",)))
 
 
+
+
+def category_spike_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_spike_alerts(summary_input(spark, data_dir))
