@@ -18,6 +18,7 @@ CASES = [
     (jobs.predict_from_logits_job, scoring.PREDICT_FROM_LOGITS_SQL),
     (jobs.parse_score_responses_job, scoring.PARSE_SCORE_RESPONSES_SQL),
     (jobs.scoring_error_summary_job, scoring.SCORING_ERROR_SUMMARY_SQL),
+    (jobs.scorer_agreement_job, scoring.SCORER_AGREEMENT_SQL),
 ]
 
 

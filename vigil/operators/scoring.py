@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.scores import argmax_index, finite_logits, probability_map
+from vigil.functions.scores import argmax_index, finite_logits, probability_map, top_entry
 from vigil.schemas import LABELS
 
 MAX_LABELS = 64
@@ -164,6 +164,26 @@ def score_latency_profile(responses: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
+def scorer_agreement(logits: DataFrame, responses: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Per topic record scored both ways: the top class by logged logits and by the endpoint.
+
+    Uses each record's latest logged scoring and its final endpoint answer;
+    records missing a usable score on either side are left out. ``agree``
+    tells whether the two top classes (ties to the smaller name) match.
+    """
+    by_model = latest_scoring(logits, labels).where(F.col("classes").isNotNull()).select(
+        "partition", "offset", top_entry(F.col("classes"))["class"].alias("logit_class")
+    )
+    by_endpoint = (
+        parse_score_responses(responses, labels)
+        .where(F.col("outcome") == "scored")
+        .select("partition", "offset", top_entry(F.col("classes"))["class"].alias("endpoint_class"))
+    )
+    return by_model.join(by_endpoint, ["partition", "offset"]).withColumn(
+        "agree", F.col("logit_class") == F.col("endpoint_class")
+    )
+
+
 _LABEL_LIST = "['non-toxic', 'insult', 'threat', 'obscenity']"
 _VALID_LOGITS = (
     "logits IS NOT NULL AND len(logits) = 4 AND "
@@ -231,3 +251,23 @@ SELECT status, count(*) AS attempts, count(DISTINCT ("partition", "offset")) AS
        count(*) FILTER (WHERE rk = 1) AS final_records
 FROM final GROUP BY status
 """
+_TOP = "(SELECT e.key FROM (SELECT unnest(map_entries({m})) AS e) ORDER BY e.value DESC NULLS LAST, e.key LIMIT 1)"
+SCORER_AGREEMENT_SQL = f"""
+WITH latest AS (
+  SELECT * FROM message_logits
+  QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY scored_at DESC, score_id DESC) = 1
+),
+model AS (
+  SELECT "partition", "offset", {_SOFTMAX} AS classes
+  FROM (SELECT *, list_sum(list_transform(dl, lambda x: exp(x - m))) AS z
+        FROM (SELECT *, coalesce({_VALID_LOGITS}, false) AS valid, CAST(logits AS DOUBLE[]) AS dl,
+                     list_max(CAST(logits AS DOUBLE[])) AS m FROM latest) l) p
+),
+endpoint AS (SELECT * FROM ({PARSE_SCORE_RESPONSES_SQL}) r WHERE outcome = 'scored'),
+tops AS (
+  SELECT m."partition", m."offset", {_TOP.format(m="m.classes")} AS logit_class, {_TOP.format(m="e.classes")} AS endpoint_class
+  FROM model m JOIN endpoint e ON m."partition" = e."partition" AND m."offset" = e."offset"
+  WHERE m.classes IS NOT NULL
+)
+SELECT "partition", "offset", logit_class, endpoint_class, logit_class = endpoint_class AS agree FROM tops
+"""

@@ -30,3 +30,9 @@ def scoring_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_latency_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_latency_profile(read_table(spark, data_dir, "score_responses"))
+
+
+def scorer_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.scorer_agreement(
+        read_table(spark, data_dir, "message_logits"), read_table(spark, data_dir, "score_responses"), labels(spark, data_dir)
+    )
