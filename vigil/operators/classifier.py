@@ -4,8 +4,9 @@ Texts are folded (NFC, lower case) before tokenising on letter runs, so
 decomposed letters and case variants share tokens. Features are binary
 word occurrences (words in at least two comments); a chi-square test keeps
 the words whose association with the label is significant, and the
-classifier is multinomial logistic regression over them. The hold-out is a hash of the row, so it is the same on every
-run and on every executor without collecting anything.
+classifier is multinomial logistic regression over them. The hold-out is a
+hash of the row, so it is the same on every run and on every executor
+without collecting anything.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ the table whole, below the session's shared working folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,10 +152,14 @@ def refresh_summaries(spark: SparkSession, store: DataFrame, table_paths: dict[s
     Returns one row per table: ``table_name`` and the ``row_count`` written.
     """
     snapshot = snapshot_current(spark, store)
-    counts = []
-    for name in SUMMARY_TABLES:
+
+    def publish(name: str) -> tuple[str, int]:
         published = publish_table(_SUMMARY_BUILDERS[name](snapshot), table_paths[name])
-        counts.append((name, published.count()))
+        return name, published.count()
+
+    # The five tables are small and independent: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
+        counts = list(pool.map(publish, SUMMARY_TABLES))
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
