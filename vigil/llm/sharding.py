@@ -15,35 +15,38 @@ def _spread(*values: Column) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _moved(rows: DataFrame, shards: int, slack: float, turn: int) -> DataFrame:
+def _moved(rows: DataFrame, shards: int, turn: int) -> DataFrame:
     """One round: rows go where most of their linked rows are, as far as there is room."""
     votes = (
         rows.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
-        .groupBy("link").agg(F.sum("n").alias("members"), F.max_by("shard", F.struct("n", -F.col("shard"))).alias("wish"))
+        .groupBy("link").agg(F.sum("n").alias("members"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wish"))
         .where("members > 1").select("link", "wish")
     )
-    asked = rows.join(votes, "link", "left").withColumn("wish", F.coalesce("wish", "shard"))
+    asked = rows.join(votes, "link", "left")
+    # At most shards * (shards + 1) rows. Single rows don't fill a shard, since they can still be passed on.
     flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
-    # At most shards * shards rows: what each shard holds, loses and is asked to take.
-    ends = F.explode(F.array(
-        F.struct(F.col("shard").alias("s"), F.col("n").alias("held"), F.when(F.col("shard") != F.col("wish"), F.col("n")).otherwise(0).alias("leaves"), F.lit(0).cast("long").alias("comes")),
-        F.struct(F.col("wish").alias("s"), F.lit(0).cast("long").alias("held"), F.lit(0).cast("long").alias("leaves"), F.when(F.col("shard") != F.col("wish"), F.col("n")).otherwise(0).alias("comes")),
-    ))
-    quota = flows.select(ends.alias("e")).groupBy(F.col("e.s").alias("wish")).agg(
-        F.sum("e.held").alias("held"), F.sum("e.leaves").alias("leaves"), F.sum("e.comes").alias("comes")
+    quota = (
+        flows.withColumn("ends", F.array(F.struct(F.col("shard").alias("at"), F.lit(False).alias("comes")), F.struct(F.col("wish").alias("at"), F.lit(True).alias("comes"))))
+        .withColumn("end", F.explode("ends"))
+        .groupBy(F.col("end.at").alias("wish"))
+        .agg(
+            F.sum(F.when(~F.col("end.comes") & (F.col("shard") == F.col("wish")), F.col("n")).otherwise(0)).alias("stays"),
+            F.sum(F.when(F.col("end.comes") & (F.col("shard") != F.col("wish")), F.col("n")).otherwise(0)).alias("comes"),
+            F.sum(F.when(~F.col("end.comes"), F.col("n")).otherwise(0)).alias("held"),
+        )
     )
-    room = F.sum("held").over(Window.partitionBy()) * (1 + slack) / shards - F.col("held") + F.col("leaves")
-    quota = quota.select("wish", F.when(F.col("comes") > 0, room / F.col("comes")).otherwise(1.0).alias("admitted"))
+    room = F.sum("held").over(Window.partitionBy()) / shards - F.col("stays")
+    quota = quota.where("wish is not null and comes > 0").select("wish", (room / F.col("comes")).alias("admitted"))
     admitted = _spread(F.col("link"), F.lit(turn)) < F.col("admitted")  # all rows of a link get one answer
-    return asked.join(F.broadcast(quota), "wish").withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "admitted")
+    return asked.join(F.broadcast(quota), "wish", "left").withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "admitted")
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3, slack: float = 0.02) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3) -> DataFrame:
     """Add ``shard`` and ``slot``; shards differ by one row at most.
 
     ``documents`` has ``doc_id`` and ``link``; rows with one link should share a
     shard, and every link between rows of two shards counts as cut. All rows
-    start in a shard drawn from ``link`` or, without one, ``doc_id``'s hash.
+    start in a shard drawn from the hash of ``doc_id``.
     In each round the rows of a link ask to join the shard that holds most of
     them; a shard admits as many as its quota leaves room for. At the end
     over-full shards pass rows to the others: first rows linked with nothing,
@@ -59,7 +62,7 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3, slac
         "shard", F.floor(_spread(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(-1)) * shards).cast("int")
     )
     for turn in range(rounds):
-        rows = written(_moved(rows, shards, slack, turn), "shard-round")
+        rows = written(_moved(rows, shards, turn), "shard-round")
     linked = rows.where("link is not null").groupBy("link").agg((F.count("*") > 1).alias("linked"))
     rows = (
         rows.join(linked, "link", "left")
