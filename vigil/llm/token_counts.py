@@ -46,7 +46,7 @@ def count_in_chunks(text: str, starts_of: Callable[[str], np.ndarray], chunk: in
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_file: str, limit: int = 2048, chunk: int = 32768, overlap: int = 256, known_words: int = 300_000
+    documents: DataFrame, tokenizer_file: str, limit: int = 2048, chunk: int = 32768, overlap: int = 256, known_words: int = 700_000
 ) -> DataFrame:
     """Tokens of every whole text: ``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``.
 
