@@ -52,8 +52,8 @@ def iso_weekday(date: Column) -> Column:
 
 # Accepted creation-time texts: ISO date and time with an optional fraction
 # and zone, or day-first without a zone (read as UTC).
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-DAY_FIRST_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+DAY_FIRST_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def _part(text: Column, pattern: str, index: int) -> Column:

@@ -2,8 +2,7 @@
 
 * Campaigns group messages by their normalised text.
 * Coordinated groups are connected components of the user-text graph,
-  found by iterative minimum-label propagation with DataFrame joins; each
-  round is checkpointed to the shared checkpoint folder to cut lineage.
+  found by iterative DataFrame joins over hashes of the texts.
 * Near duplicates use MinHash with banding: only texts that share a band
   bucket become candidates, and every candidate is verified with its exact
   Jaccard similarity, so no pair is compared blindly.
@@ -22,8 +21,9 @@ from pyspark.sql.functions import pandas_udf
 from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.text import canonical_category, norm_text
 from vigil.operators.classes import with_summary_ctes
+from vigil.operators.components import connected_components
 from vigil.schemas import CLEAN
-from vigil.session import ship_package, work_dir
+from vigil.session import ship_package
 
 MIN_TEXT_LENGTH = 20
 
@@ -48,51 +48,19 @@ def duplicate_text_campaigns(current: DataFrame, min_users: int = 3) -> DataFram
     return per_text.where(F.col("users") >= min_users)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def coordinated_posting_groups(current: DataFrame, max_rounds: int = 200) -> DataFrame:
+def coordinated_posting_groups(current: DataFrame) -> DataFrame:
     """Accounts linked, directly or through others, by posting the same normalised text.
 
-    Labels start as each user's own id. Every round a text takes the least
-    label of its users, every user the least label of its texts, and then
-    each label jumps to its own label (pointer jumping), which halves the
-    remaining distance, so long chains need logarithmically many rounds.
-    When no label changes, each component carries its smallest user id.
-    Every round is written to the checkpoint folder to cut lineage.
+    Every account that posted a text is linked with the smallest one that did;
+    texts are compared by a 128-bit hash and don't enter the search for
+    connected components. A group carries its smallest user id.
     """
-    posts = with_norm_text(current.where(F.col("user_id").isNotNull())).select("user_id", "norm_text").distinct()
-    shared = posts.groupBy("norm_text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("norm_text")
-    edges = _checkpoint(posts.join(shared, "norm_text", "left_semi"))
-    labels = _checkpoint(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        text_labels = edges.join(labels, "user_id").groupBy("norm_text").agg(F.min("label").alias("text_label"))
-        offered = edges.join(text_labels, "norm_text").groupBy("user_id").agg(F.min("text_label").alias("offer"))
-        hooked = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("before")
-        )
-        parents = hooked.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = _checkpoint(
-            hooked.join(parents, "label", "left").select(
-                "user_id",
-                F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-                "before",
-            )
-        )
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.select("user_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("user_id", F.col("label").alias("group_id"), "group_size")
-    )
+    posts = with_norm_text(current.where(F.col("user_id").isNotNull())).select("user_id", F.md5("norm_text").alias("text_hash")).distinct()
+    firsts = posts.groupBy("text_hash").agg(F.min("user_id").alias("first_user"))
+    links = posts.join(firsts, "text_hash").select("user_id", "first_user")
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size")
 
 
 # MinHash parameters: BANDS bands of ROWS hashes. A pair with Jaccard 0.8

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.json import STRICT, is_json_object
 from vigil.functions.times import parse_created_at, utc_date, utc_hour_start
 from vigil.schemas import PAYLOAD_SCHEMA
 
@@ -42,9 +43,9 @@ def parse_payload(decoded: DataFrame) -> DataFrame:
     Missing fields become null and extra ones are ignored.
     """
     value = F.col("value_text")
-    payload = F.from_json(value, PAYLOAD_SCHEMA)
+    payload = F.from_json(value, PAYLOAD_SCHEMA, STRICT)
     present = value.isNotNull() & (value != F.lit(""))
-    corrupt = present & (payload["_corrupt_record"].isNotNull() | ~F.startswith(F.ltrim(value), F.lit("{")))
+    corrupt = present & (payload["_corrupt_record"].isNotNull() | ~is_json_object(value))
     return decoded.withColumn("payload", payload).withColumn("corrupt", corrupt)
 
 

@@ -87,7 +87,7 @@ def score_map_audit(current: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         "extra_key": non_empty & F.exists(F.map_keys(classes), lambda k: ~F.array_contains(label_array, k)),
         "null_value": non_empty & F.exists(values, lambda v: v.isNull()),
         "nan_value": non_empty & F.exists(values, lambda v: F.isnan(v)),
-        "out_of_range": non_empty & F.exists(values, lambda v: (v < 0.0) | (v > 1.0)),
+        "out_of_range": non_empty & F.exists(values, lambda v: ~F.isnan(v) & ((v < 0.0) | (v > 1.0))),
         "bad_sum": non_empty & _has_all_labels(classes) & finite & (F.abs(total - F.lit(1.0)) > F.lit(tolerance)),
     }
     counts = current.agg(*[F.count_if(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()])

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.json import is_json_object
 from vigil.functions.scores import argmax_index, finite_logits, probability_map, top_entry
 from vigil.schemas import LABELS
 
@@ -74,7 +75,8 @@ def latest_scoring(logits: DataFrame, labels: Sequence[str] = LABELS) -> DataFra
 
 
 def _body_value(label: str) -> F.Column:
-    return F.get_json_object(F.col("body"), f"$['{label}']").try_cast("double")
+    value = F.get_json_object(F.col("body"), f"$['{label}']")
+    return F.when(F.rlike(value, F.lit(r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")), value.try_cast("double"))
 
 
 def response_classes(labels: Sequence[str] = LABELS) -> F.Column:
@@ -87,7 +89,7 @@ def response_classes(labels: Sequence[str] = LABELS) -> F.Column:
     exact_keys = (F.size(keys) == len(labels)) & (F.array_sort(keys) == F.array(*[F.lit(k) for k in sorted(labels)]))
     values = [_body_value(label) for label in labels]
     in_range = [v.isNotNull() & ~F.isnan(v) & (v >= 0.0) & (v <= 1.0) for v in values]
-    ok = F.coalesce(exact_keys, F.lit(False))
+    ok = F.coalesce(exact_keys, F.lit(False)) & is_json_object(F.col("body"))
     for check in in_range:
         ok = ok & F.coalesce(check, F.lit(False))
     return F.when(ok, F.map_from_arrays(F.array(*[F.lit(k) for k in labels]), F.array(*values)))

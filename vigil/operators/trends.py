@@ -194,10 +194,11 @@ def category_spike_alerts(current: DataFrame, days: int = 28, sigmas: int = 3, m
         "date",
         "toxic",
         F.coalesce(F.sum("toxic").over(trailing), F.lit(0)).cast("long").alias("s"),
-        F.coalesce(F.sum(F.col("toxic") * F.col("toxic")).over(trailing), F.lit(0)).cast("long").alias("q"),
+        F.coalesce(F.sum(F.col("toxic").cast("double") * F.col("toxic")).over(trailing), F.lit(0.0)).alias("q"),
     )
-    excess = F.lit(days) * F.col("toxic") - F.col("s")
-    spread = F.lit(days) * F.col("q") - F.col("s") * F.col("s")
+    # Squares of counts leave the range of a long, so they are doubles.
+    excess = (F.lit(days) * F.col("toxic") - F.col("s")).cast("double")
+    spread = F.lit(days) * F.col("q") - F.col("s").cast("double") * F.col("s")
     alerts = with_base.where(
         (F.col("toxic") >= min_toxic) & (excess > 0) & (excess * excess > F.lit(sigmas * sigmas) * spread)
     )

@@ -2,8 +2,8 @@
 
 One account (a bot, a spammer) may hold a large share of all messages.
 Per-user totals are two-phase aggregates, so such an account is collapsed
-map-side; sessions use Spark's session windows, which merge sessions inside
-each input partition before the shuffle.
+map-side; sessions are built per user and hour before a user's partial
+sessions are joined.
 """
 
 from __future__ import annotations
@@ -70,18 +70,31 @@ def repeat_offenders(current: DataFrame, min_toxic: int = 3) -> DataFrame:
 def user_posting_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Posting sessions: a new one starts where the silence exceeds ``gap_minutes``.
 
-    A session window of ``gap + 1 microsecond`` keeps two messages exactly
-    ``gap`` apart in one session and splits anything longer.
+    Sessions are first built within each hour of a user, then joined where the
+    silence across the hour's border is short enough. So one account's messages
+    are spread over many tasks, and only its partial sessions meet in one.
     """
-    gap = f"{gap_minutes} minutes 1 microsecond"
+    gap = f"{gap_minutes} minutes"  # windows that touch are merged, so a silence of exactly the gap doesn't split
     timed = with_top_class(current).where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-    sessions = timed.groupBy("user_id", F.session_window("created_at", gap).alias("session")).agg(
+    hour = F.floor(F.unix_micros("created_at") / 3_600_000_000)
+    partial = timed.groupBy("user_id", hour.alias("hour"), F.session_window("created_at", gap).alias("session")).agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if(_toxic()).alias("toxic"),
     )
-    return sessions.select("user_id", "session_start", "session_end", "messages", "toxic")
+    order = Window.partitionBy("user_id").orderBy("session_start")
+    silence = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(order))
+    numbered = partial.withColumn("_new", F.coalesce(silence > gap_minutes * 60_000_000, F.lit(True)).cast("int")).withColumn(
+        "_session", F.sum("_new").over(order)
+    )
+    sessions = numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"),
+        F.sum("toxic").alias("toxic"),
+    )
+    return sessions.drop("_session")
 
 
 def approx_daily_active_users(current: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -96,7 +109,7 @@ def approx_daily_active_users(current: DataFrame, lg_config_k: int = 14) -> Data
         .groupBy(utc_date(F.col("created_at")).alias("date"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")), lg_config_k)).alias("users"),
         )
     )
 

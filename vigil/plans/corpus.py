@@ -79,7 +79,7 @@ def rescore_with_fitted_classifier_job(spark: SparkSession, data_dir: str) -> Da
     store = scan_messages(spark, data_dir)
     current = resolve_current_messages(store).where(F.col("text").isNotNull())
     rescored = classifier.score_with_model(model, current, labels)
-    next_batch = store.agg(F.max("batch_id")).collect()[0][0] + 1
+    next_batch = (store.agg(F.max("batch_id")).first()[0] or 0) + 1
     updates = fresh_dir(spark, "rescored-store")
     write_batch(rescored.select(*MESSAGE_COLUMNS), updates, next_batch)
     return spark.read.parquet(f"{updates}/batch_id={next_batch}").select("message_id", "classes")

@@ -21,7 +21,7 @@ from vigil.plans.summaries import SUMMARY_TABLES
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
 from vigil.sources.store import compact, ensure_folder, read_batches, write_batch
-from vigil.sources.tables import read_table, scan_messages
+from vigil.sources.tables import read_table, scan_messages, table_path
 from vigil.streaming import ingest, summaries as live
 
 
@@ -49,12 +49,23 @@ def word_list_scorer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_scorer(spark, data_dir)(current.select("message_id", "text")).select("message_id", "classes")
 
 
+def landed_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a table from and the pattern of its files.
+
+    A table may be a folder of part files or a single file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.read_topic_stream(spark, data_dir, file_pattern="topic_records.parquet")
+    return ingest.read_topic_stream(spark, *landed_files(spark, data_dir, "topic_records"))
 
 
 def store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.read_store_stream(spark, data_dir, file_pattern="scored_messages.parquet")
+    return live.read_store_stream(spark, *landed_files(spark, data_dir, "scored_messages"))
 
 
 def run_ingest(spark: SparkSession, records: DataFrame, scorer, name: str) -> tuple[str, str]:
