@@ -108,7 +108,7 @@ def canonical_digest(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), RIGHTS_LINE, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}:]+", " ")
     plain = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), plain)
-    plain = F.translate(plain, " :", "")
+    plain = F.replace(F.replace(plain, F.lit(" "), F.lit("")), F.lit(":"), F.lit(""))
     return F.when(F.length(plain) > 0, F.sha2(plain, 256))
 
 
