@@ -4,7 +4,7 @@
 
 JOB is a job name from ``vigil.plans`` without the ``_job`` suffix, for
 example ``refresh_summaries`` or ``ingest_message_stream``. The result is
-written as Parquet to ``--output`` when given, otherwise its first rows are
+written as Parquet to the new folder ``--output`` when given, otherwise its first rows are
 printed.
 """
 
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"vigil-{args.job}")
     result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(20, truncate=False)
 

@@ -2,8 +2,9 @@
 
 Texts are folded (NFC, lower case) before tokenising on letter runs, so
 decomposed letters and case variants share tokens. Features are binary
-word occurrences (words in at least two comments); a chi-square test keeps
-the words whose association with the label is significant, and the
+word occurrences, hashed, so that no word is left out and no vocabulary is
+gathered; a chi-square test keeps those whose association with the label is
+significant, and the
 classifier is multinomial logistic regression over them. The hold-out is a
 hash of the row, so it is the same on every run and on every executor
 without collecting anything.
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def _features(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def toxicity_pipeline(vocab_size: int = 1 << 18, false_positive_rate: float = 0.001, reg: float = 0.01) -> Pipeline:
+def toxicity_pipeline(features: int = 1 << 16, false_positive_rate: float = 0.001, reg: float = 0.01) -> Pipeline:
     selector = (
         UnivariateFeatureSelector(featuresCol="tf", outputCol="features", labelCol="label_index")
         .setFeatureType("categorical")
@@ -48,7 +49,7 @@ def toxicity_pipeline(vocab_size: int = 1 << 18, false_positive_rate: float = 0.
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="folded", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=False),
-            CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=2.0, binary=True),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features, binary=True),
             selector,
             LogisticRegression(
                 featuresCol="features", labelCol="label_index", family="multinomial", regParam=reg, maxIter=200

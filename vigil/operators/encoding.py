@@ -1,92 +1,53 @@
 """Fixed-length token encoding and batched model inference over a text corpus.
 
-The vocabulary is counted with Spark (words in at least ``min_count``
-texts, the ``max_words`` most frequent), so it follows the corpus; texts
-are split into letter runs JVM-side and encoded with the ``tokenizers``
-library inside an Arrow-batched iterator UDF that builds the tokenizer once
-per task. Models run through ``predict_batch_udf``, which loads a model
+A word's id is its hash within the model's id range, so any word of any
+corpus has one and no vocabulary is gathered. Encoding uses built-in
+functions only. Models run through ``predict_batch_udf``, which loads a model
 once per Python worker and feeds it NumPy batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from vigil.functions.scores import argmax_index, probability_map
 from vigil.functions.text import folded, words
 from vigil.session import ship_package
 
-SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
+PAD, CLS, SEP = 0, 1, 2
+SPECIAL_IDS = 3
+#: How many ids a model knows; words beyond that share ids.
+ID_RANGE = 1 << 18
 MAX_LENGTH = 50
 
 
-def build_vocabulary(texts: DataFrame, max_words: int = 30_000, min_count: int = 2) -> list[str]:
-    """Special tokens, then the corpus's most frequent words (bounded by ``max_words``)."""
-    counts = (
-        texts.select(F.explode(F.array_distinct(words(folded(F.col("text"))))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_count)
-        .orderBy(F.col("n").desc(), F.col("word"))
-        .limit(max_words)
-    )
-    return list(SPECIAL_TOKENS) + [row["word"] for row in counts.collect()]
-
-
-def _tokenizer(vocabulary: Sequence[str], max_length: int):
-    from tokenizers import Tokenizer
-    from tokenizers.models import WordLevel
-    from tokenizers.processors import TemplateProcessing
-
-    vocab = {word: i for i, word in enumerate(vocabulary)}
-    tokenizer = Tokenizer(WordLevel(vocab, unk_token="[UNK]"))
-    tokenizer.post_processor = TemplateProcessing(
-        single="[CLS] $A [SEP]", special_tokens=[("[CLS]", vocab["[CLS]"]), ("[SEP]", vocab["[SEP]"])]
-    )
-    tokenizer.enable_truncation(max_length=max_length)
-    tokenizer.enable_padding(length=max_length, pad_id=vocab["[PAD]"], pad_token="[PAD]")
-    return tokenizer
+def word_id(word: Column, id_range: int = ID_RANGE) -> Column:
+    """The id of a word: its hash, past the ids of the special tokens."""
+    return (F.pmod(F.xxhash64(word), F.lit(id_range - SPECIAL_IDS)) + SPECIAL_IDS).cast("int")
 
 
-ENCODED_TYPE = T.StructType(
-    [
-        T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-        T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
-    ]
-)
+def encode_texts(df: DataFrame, max_length: int = MAX_LENGTH, id_range: int = ID_RANGE) -> DataFrame:
+    """Add ``input_ids`` and ``attention_mask`` of ``max_length``: start, words, end, padding.
 
-
-def encode_texts(df: DataFrame, vocabulary: Sequence[str], max_length: int = MAX_LENGTH) -> DataFrame:
-    """Add ``input_ids`` and ``attention_mask`` of ``max_length``: [CLS], words, [SEP], padding.
-
-    That leaves ``max_length - 2`` word positions; longer texts are cut.
+    That leaves ``max_length - 2`` word positions; longer texts are cut. A null
+    text is encoded as an empty one.
     """
-    ship_package(df.sparkSession)
-    vocab = list(vocabulary)
-
-    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(vocab, max_length)
-        for tokens in batches:
-            lists = [list(t) if t is not None else [] for t in tokens]
-            encoded = tokenizer.encode_batch(lists, is_pretokenized=True) if lists else []
-            yield pd.DataFrame(
-                {"input_ids": [e.ids for e in encoded], "attention_mask": [e.attention_mask for e in encoded]}
-            )
-
-    encode = pandas_udf(encode_batches, ENCODED_TYPE).asNondeterministic()
-    tokenized = df.withColumn("_tokens", words(folded(F.coalesce(F.col("text"), F.lit("")))))
-    encoded = tokenized.withColumn("_encoded", encode(F.col("_tokens")))
-    return encoded.drop("_tokens").withColumn("input_ids", F.col("_encoded.input_ids")).withColumn(
-        "attention_mask", F.col("_encoded.attention_mask")
-    ).drop("_encoded")
+    tokens = F.slice(words(folded(F.coalesce("text", F.lit("")))), 1, max_length - 2)
+    used = F.col("_used")
+    padding = lambda value: F.array_repeat(F.lit(value), F.lit(max_length) - F.size(used))
+    return (
+        df.withColumn("_tokens", tokens)
+        .withColumn("_used", F.concat(F.array(F.lit(CLS)), F.transform("_tokens", lambda w: word_id(w, id_range)), F.array(F.lit(SEP))))
+        .withColumn("input_ids", F.concat(used, padding(PAD)))
+        .withColumn("attention_mask", F.concat(F.transform(used, lambda _: F.lit(1)), padding(0)))
+        .drop("_tokens", "_used")
+    )
 
 
 def infer_logits(
@@ -110,26 +71,32 @@ def infer_logits(
     return encoded.withColumn("logits", predict(F.col("input_ids"), F.col("attention_mask")))
 
 
-def bag_of_words_model(vocabulary: Sequence[str], word_lists: dict[str, list[str]], labels: Sequence[str]):
-    """A linear bag-of-words model: each listed word adds 1 to its class's logit.
+def naive_bayes_model(corpus: DataFrame, labels: Sequence[str], id_range: int = ID_RANGE, smoothing: float = 2.0):
+    """A text model that adds up how much each word speaks for each class.
 
-    Returns a ``make_predict_fn`` for :func:`infer_logits`; the weight matrix
-    has one row per vocabulary entry, so its size is bounded by the vocabulary.
+    ``corpus`` has ``comment`` and ``label``. A word's weight is the logarithm of
+    its share of a class among the comments with the word, over the share among
+    all; ``smoothing`` comments of the usual mix are added to each word. Words
+    never seen weigh nothing, and the start token, which every text has once,
+    carries the share of the class itself. Returns a ``make_predict_fn`` for
+    :func:`infer_logits`. Counting runs in Spark. The weights have one row per
+    id, so what reaches the driver is bounded by ``id_range``, not by the number
+    of words.
     """
-    index = {word: i for i, word in enumerate(vocabulary)}
-    weights = np.zeros((len(vocabulary), len(labels)), dtype=np.float32)
-    for c, label in enumerate(labels):
-        for word in word_lists.get(label, []):
-            if word in index:
-                weights[index[word], c] = 1.0
+    ids = F.array_distinct(F.transform(words(folded(F.col("comment"))), lambda w: word_id(w, id_range)))
+    ids = F.concat(F.array(F.lit(CLS)), ids)
+    per_class = [F.count_if(F.col("label") == label).alias(f"n{i}") for i, label in enumerate(labels)]
+    counted = corpus.where(F.col("label").isin(list(labels))).select("label", F.explode(ids).alias("id")).groupBy("id").agg(*per_class).toPandas()
+    counts = np.zeros((id_range, len(labels)))
+    counts[counted["id"].to_numpy(dtype=np.int64)] = counted.drop(columns="id").to_numpy()
+    share = (counts[CLS] + 1) / (counts[CLS] + 1).sum()
+    weights = np.log((counts + smoothing * share) / (counts.sum(axis=1, keepdims=True) + smoothing) / share).astype(np.float32)
+    weights[CLS] = np.log(share)
 
     def make_predict_fn():
-        w = weights
-
         def predict(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
-            ids = input_ids.astype(np.int64)
             mask = attention_mask.astype(np.float32)[..., None]
-            return (w[ids] * mask).sum(axis=1)
+            return (weights[input_ids.astype(np.int64)] * mask).sum(axis=1)
 
         return predict
 
@@ -138,7 +105,6 @@ def bag_of_words_model(vocabulary: Sequence[str], word_lists: dict[str, list[str
 
 def predict_texts(
     df: DataFrame,
-    vocabulary: Sequence[str],
     make_predict_fn: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
     labels: Sequence[str],
     max_length: int = MAX_LENGTH,
@@ -147,7 +113,7 @@ def predict_texts(
 
     ``prediction`` is the lowest index among equal largest logits.
     """
-    logits = infer_logits(encode_texts(df, vocabulary, max_length), make_predict_fn, max_length)
+    logits = infer_logits(encode_texts(df, max_length), make_predict_fn, max_length)
     return logits.withColumn("prediction", argmax_index(F.col("logits"))).withColumn(
         "classes", probability_map(F.col("logits"), labels)
     ).drop("input_ids", "attention_mask")

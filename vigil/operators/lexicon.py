@@ -1,17 +1,17 @@
 """The default stand-in scorer: per-class word lists give logits, then a softmax.
 
 The word lists are learnt from a labelled comment corpus with Spark: a word
-belongs to the class whose comments it marks most precisely. Scoring reads
-the whole text inside the row (no shuffle): each class's logit is its word
-count times a weight, and the four logits go through the stable softmax.
-It is a placeholder for a real model, not a trained classifier of its own.
+belongs to the class whose comments it marks most precisely. They stay a
+table, however many words are learnt: scoring joins it to the words of the
+texts, and each class's logit is its word count times a weight. It is a
+placeholder for a real model, not a trained classifier of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.scores import softmax
@@ -21,11 +21,6 @@ from vigil.schemas import LABELS
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def score_messages(df: DataFrame, scorer: Scorer) -> DataFrame:
-    """Add ``classes`` to every row of ``df`` (batch or stream) from its ``text`` with ``scorer``."""
-    return df.transform(scorer)
-
-
 def labelled_comments(comments: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Distinct (comment, label) rows whose label is exactly one of ``labels``; drops the header row."""
     header = (F.col("comment") == "comment") & (F.col("toxic") == "toxic") & (F.col("label") == "label")
@@ -40,7 +35,6 @@ def labelled_comments(comments: DataFrame, labels: Sequence[str] = LABELS) -> Da
 def fit_word_lists(
     corpus: DataFrame,
     labels: Sequence[str] = LABELS,
-    per_class: int = 200,
     min_docs: int = 3,
     min_precision: float = 0.6,
 ) -> DataFrame:
@@ -48,8 +42,7 @@ def fit_word_lists(
 
     A word is kept for the class in which the largest share of the comments
     containing it are labelled, if that share is at least ``min_precision``
-    and it occurs in at least ``min_docs`` comments; at most ``per_class``
-    words per class, the most frequent first.
+    and it occurs in at least ``min_docs`` comments.
     """
     tokens = corpus.select("label", F.explode(F.array_distinct(words(folded(F.col("comment"))))).alias("word"))
     per_label = tokens.groupBy("word", "label").agg(F.count(F.lit(1)).alias("docs"))
@@ -57,53 +50,30 @@ def fit_word_lists(
         F.sum("docs").alias("total"),
         F.max_by(F.struct("label", "docs"), F.struct("docs", F.col("label"))).alias("best"),
     )
-    candidates = per_word.select(
-        "word",
+    return per_word.select(
         F.col("best.label").alias("class"),
+        "word",
         F.col("best.docs").alias("docs"),
         (F.col("best.docs") / F.col("total")).alias("precision"),
-    ).where((F.col("docs") >= min_docs) & (F.col("precision") >= min_precision))
-    order = Window.partitionBy("class").orderBy(F.col("docs").desc(), F.col("precision").desc(), F.col("word"))
-    return (
-        candidates.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= per_class)
-        .drop("_rank")
-        .where(F.col("class").isin(list(labels)))
-    )
+    ).where((F.col("docs") >= min_docs) & (F.col("precision") >= min_precision) & F.col("class").isin(list(labels)))
 
 
-def collect_word_lists(word_lists: DataFrame, labels: Sequence[str] = LABELS) -> dict[str, list[str]]:
-    """Bring the (bounded) word lists to the driver to embed them in the scoring expression."""
-    lists = {label: [] for label in labels}
-    for row in word_lists.select("class", "word").collect():
-        lists[row["class"]].append(row["word"])
-    return lists
+def word_list_scorer(word_lists: DataFrame, labels: Sequence[str] = LABELS, weight: float = 1.0) -> Scorer:
+    """A scorer adding ``classes`` from the whole text; a null text scores as an empty one.
 
-
-def _count_listed(tokens: F.Column, members: list[str]) -> F.Column:
-    return F.size(F.filter(tokens, lambda w: w.isin(members)))
-
-
-def word_list_logits(tokens: F.Column, lists: dict[str, list[str]], labels: Sequence[str] = LABELS, weight: float = 1.0) -> F.Column:
-    """Per-class counts of listed words among ``tokens``, times ``weight``, as logits.
-
-    Each list becomes a literal ``IN`` set (a hash set once it has more than
-    a few entries), so a word costs one lookup per class.
+    Equal texts are scored once, and only their digests take part in the
+    joins with the word table and back.
     """
-    counts = []
-    for label in labels:
-        members = lists.get(label, [])
-        counts.append(_count_listed(tokens, members).cast("double") * F.lit(weight) if members else F.lit(0.0))
-    return F.array(*counts)
-
-
-def word_list_scorer(lists: dict[str, list[str]], labels: Sequence[str] = LABELS, weight: float = 1.0) -> Scorer:
-    """A scorer adding ``classes`` from the whole text; a null text scores as an empty one."""
     keys = F.array(*[F.lit(label) for label in labels])
+    listed = word_lists.select("word", "class")
+    counts = [F.count_if(F.col("class") == label).alias(f"_{i}") for i, label in enumerate(labels)]
+    logits = F.array(*[F.coalesce(f"_{i}", F.lit(0)) * F.lit(float(weight)) for i in range(len(labels))])
 
     def score(df: DataFrame) -> DataFrame:
-        tokenized = df.withColumn("_tokens", words(folded(F.coalesce(F.col("text"), F.lit("")))))
-        logits = word_list_logits(F.col("_tokens"), lists, labels, weight)
-        return tokenized.withColumn("classes", F.map_from_arrays(keys, softmax(logits))).drop("_tokens")
+        keyed = df.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+        texts = keyed.where("text is not null").select("_digest", "text").dropDuplicates(["_digest"])
+        found = texts.select("_digest", F.explode(words(folded(F.col("text")))).alias("word")).join(listed, "word")
+        scored = keyed.join(found.groupBy("_digest").agg(*counts), "_digest", "left")
+        return scored.withColumn("classes", F.map_from_arrays(keys, softmax(logits))).select(*df.columns, "classes")
 
     return score

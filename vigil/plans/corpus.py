@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from vigil.operators import classifier, encoding, lexicon, scoring
 from vigil.operators.current import resolve_current_messages
-from vigil.plans.live import default_scorer, word_lists
-from vigil.schemas import MESSAGE_COLUMNS
-from vigil.session import fresh_dir, run_dir
-from vigil.sources.store import write_batch
+from vigil.plans.live import default_scorer
+from vigil.schemas import MESSAGE_COLUMNS, STORE_SCHEMA
+from vigil.session import data_run_dir, fresh_dir
+from vigil.sources.store import path_exists, read_batches, write_batch
 from vigil.sources.tables import read_table, scan_messages
 
 
@@ -35,31 +35,47 @@ def import_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_once(imported, fresh_dir(spark, "imported-comments"))
 
 
-def as_store_rows(scored: DataFrame) -> DataFrame:
-    """Scored comments in the store's columns; unknown fields are null, positions synthetic."""
-    return scored.select(
-        "message_id",
-        F.lit(None).cast("string").alias("user_id"),
-        "text",
-        F.lit(None).cast("string").alias("product_category"),
-        "classes",
-        F.lit(None).cast("timestamp").alias("created_at"),
-        F.lit(-1).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+#: Rows that jobs write have no place in the topic; they are numbered in a partition of their own.
+WRITTEN_PARTITION = -1
+
+
+def message_store(spark: SparkSession, data_dir: str, additions: str) -> DataFrame:
+    """The folder's message store with the batches that jobs have appended in ``additions``."""
+    store = scan_messages(spark, data_dir)
+    if not path_exists(spark, additions):
+        return store
+    return store.unionByName(read_batches(spark, additions, STORE_SCHEMA))
+
+
+def append_to_store(spark: SparkSession, data_dir: str, additions: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` as the store's newest batch, and return them as written.
+
+    Every row gets a position that no other row has, so that it counts as a new
+    version of its message. Columns that ``rows`` lacks are null.
+    """
+    own = F.when(F.col("partition") == WRITTEN_PARTITION, F.col("offset"))
+    batch, offset = message_store(spark, data_dir, additions).agg(F.max("batch_id"), F.max(own)).first()
+    batch, offset = (0 if last is None else last + 1 for last in (batch, offset))
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in spark.createDataFrame([], STORE_SCHEMA).schema if f.name not in rows.columns}
+    placed = rows.withColumns(missing).withColumns(
+        {"partition": F.lit(WRITTEN_PARTITION), "offset": F.lit(offset) + F.monotonically_increasing_id()}
     )
+    write_batch(placed.select(*MESSAGE_COLUMNS), additions, batch)
+    return spark.read.parquet(f"{additions}/batch_id={batch}")
+
 
+def bulk_score_corpus_job(spark: SparkSession, data_dir: str, additions: str | None = None) -> DataFrame:
+    """Import and score the comments, and append them to the message store as one batch.
 
-def bulk_score_corpus_job(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
-    """Import, score once and append the comments to a message store as one batch."""
-    imported = import_comments_job(spark, data_dir)
-    scored = default_scorer(spark, data_dir)(imported)
-    store = fresh_dir(spark, "corpus-store")
-    write_batch(as_store_rows(scored), store, batch_id)
-    return spark.read.parquet(f"{store}/batch_id={batch_id}").select("message_id", "text", "classes")
+    The data folder is only read; the batch goes to ``additions``, by default a new folder.
+    """
+    scored = default_scorer(spark, data_dir)(import_comments_job(spark, data_dir))
+    written = append_to_store(spark, data_dir, additions or fresh_dir(spark, "store-additions"), scored)
+    return written.select("message_id", "text", "classes")
 
 
-def model_path(spark: SparkSession) -> str:
-    return run_dir(spark, "models", "toxicity")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    return data_run_dir(spark, data_dir, "models", "toxicity")
 
 
 def fit_toxicity_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,43 +83,60 @@ def fit_toxicity_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame
     labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
     corpus = lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels)
     model, predictions = classifier.fit_toxicity_classifier(corpus, labels)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     return write_once(predictions, fresh_dir(spark, "classifier-predictions"))
 
 
-def rescore_with_fitted_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current message with text by the saved classifier and upsert the maps."""
-    fit_toxicity_classifier_job(spark, data_dir)
+def rescore_with_fitted_classifier_job(spark: SparkSession, data_dir: str, additions: str | None = None) -> DataFrame:
+    """Score every current message with text by the saved classifier and upsert the maps.
+
+    The classifier is trained first if none is saved. The new versions go to
+    ``additions``, by default a new folder (see :func:`message_store`).
+    """
+    if not path_exists(spark, model_path(spark, data_dir)):
+        fit_toxicity_classifier_job(spark, data_dir)
     labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
-    model = PipelineModel.load(model_path(spark))
-    store = scan_messages(spark, data_dir)
-    current = resolve_current_messages(store).where(F.col("text").isNotNull())
-    rescored = classifier.score_with_model(model, current, labels)
-    next_batch = (store.agg(F.max("batch_id")).first()[0] or 0) + 1
-    updates = fresh_dir(spark, "rescored-store")
-    write_batch(rescored.select(*MESSAGE_COLUMNS), updates, next_batch)
-    return spark.read.parquet(f"{updates}/batch_id={next_batch}").select("message_id", "classes")
+    model = PipelineModel.load(model_path(spark, data_dir))
+    additions = additions or fresh_dir(spark, "store-additions")
+    current = resolve_current_messages(message_store(spark, data_dir, additions)).where("text is not null")
+    rescored = classifier.score_with_model(model, current.drop("classes"), labels)
+    return append_to_store(spark, data_dir, additions, rescored).select("message_id", "classes")
 
 
 def corpus_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts of the current messages and of the comment corpus, with their ids."""
+    """Texts of the current messages and of the comment corpus.
+
+    ``source`` tells them apart. A comment has no id of its own; it goes by the digest of its text.
+    """
     messages = resolve_current_messages(scan_messages(spark, data_dir).select("message_id", "text", "batch_id", "partition", "offset"))
-    return messages.select("message_id", "text").where(F.col("text").isNotNull())
+    comments = import_comments(read_table(spark, data_dir, "labeled_comments")).select(
+        F.lit("comment").alias("source"), F.md5("text").alias("message_id"), "text"
+    )
+    return messages.select(F.lit("message").alias("source"), "message_id", "text").unionByName(comments).where("text is not null")
 
 
 def encode_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = corpus_texts(spark, data_dir)
-    comments = read_table(spark, data_dir, "labeled_comments").select(F.col("comment").alias("text"))
-    vocabulary = encoding.build_vocabulary(texts.select("text").unionByName(comments))
-    return encoding.encode_texts(texts, vocabulary).select("message_id", "input_ids", "attention_mask")
+    """Token ids and mask of every message and comment."""
+    return encoding.encode_texts(corpus_texts(spark, data_dir)).select("source", "message_id", "input_ids", "attention_mask")
+
+
+def text_model(spark: SparkSession, data_dir: str, labels: list[str]):
+    """The default model over encoded texts, fitted to the labelled comments."""
+    corpus = lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels)
+    return encoding.naive_bayes_model(corpus, labels)
 
 
 def infer_logits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the current texts and run a bag-of-words model built from the learnt word lists."""
+    """Encode all texts and run the default text model."""
+    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
+    model = text_model(spark, data_dir, labels)
+    return encoding.infer_logits(encoding.encode_texts(corpus_texts(spark, data_dir)), model).select("source", "message_id", "logits")
+
+
+def predict_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and probabilities of every distinct text, by the default text model."""
     labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
-    texts = corpus_texts(spark, data_dir)
-    comments = read_table(spark, data_dir, "labeled_comments").select(F.col("comment").alias("text"))
-    vocabulary = encoding.build_vocabulary(texts.select("text").unionByName(comments))
-    model = encoding.bag_of_words_model(vocabulary, word_lists(spark, data_dir), labels)
-    encoded = encoding.encode_texts(texts, vocabulary)
-    return encoding.infer_logits(encoded, model).select("message_id", "logits")
+    model = text_model(spark, data_dir, labels)
+    predicted = encoding.predict_texts(corpus_texts(spark, data_dir).select("text").distinct(), model, labels)
+    names = F.array(*[F.lit(label) for label in labels])
+    return predicted.select("text", "prediction", F.get(names, "prediction").alias("class"), "classes")

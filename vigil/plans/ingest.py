@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import envelopes
-from vigil.session import run_dir
-from vigil.sources.tables import read_table, scan_messages
+from vigil.session import data_run_dir
+from vigil.sources.tables import publish_table, read_table, scan_messages
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +21,10 @@ def conform_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.conform_messages(envelopes.decode_envelopes(topic_records(spark, data_dir)))
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
-    """Write rejected records to the quarantine table and return it as read back."""
-    rejects.write.mode("overwrite").parquet(path)
-    return rejects.sparkSession.read.parquet(path)
-
-
 def quarantine_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the backlog's rejected records; accepted ones are not written here."""
     rejects = envelopes.quarantine_rejects(topic_records(spark, data_dir))
-    return write_quarantine(rejects, run_dir(spark, "quarantine"))
+    return publish_table(rejects, data_run_dir(spark, data_dir, "quarantine"))
 
 
 def reject_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

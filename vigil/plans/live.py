@@ -20,22 +20,24 @@ from vigil.operators.envelopes import REJECT_REASON_COUNTS_SQL, accepted_records
 from vigil.plans.summaries import SUMMARY_TABLES
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
-from vigil.sources.store import compact, ensure_folder, read_batches, write_batch
+from vigil.sources.store import claim_folder, compact, read_batches, write_batch
 from vigil.sources.tables import read_table, scan_messages, table_path
 from vigil.streaming import ingest, summaries as live
 
 
-_WORD_LISTS: dict[tuple[str, str], dict[str, list[str]]] = {}
+_WORD_LISTS: dict[tuple[str, str], str] = {}
 
 
-def word_lists(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """Word lists learnt from the folder's labelled comments (bounded per class), once per application."""
+def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lists learnt from the folder's labelled comments, written once per application."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _WORD_LISTS:
         labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
         corpus = lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels)
-        _WORD_LISTS[key] = lexicon.collect_word_lists(lexicon.fit_word_lists(corpus, labels), labels)
-    return _WORD_LISTS[key]
+        path = fresh_dir(spark, "word-lists")
+        lexicon.fit_word_lists(corpus, labels).write.parquet(path)
+        _WORD_LISTS[key] = path
+    return spark.read.parquet(_WORD_LISTS[key])
 
 
 def default_scorer(spark: SparkSession, data_dir: str) -> lexicon.Scorer:
@@ -123,7 +125,7 @@ def merge_backlog_into_store_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_batches(store_rows: DataFrame, log_path: str, checkpoint: str) -> None:
     """Apply streamed store rows batch by batch; each micro-batch keeps its newest row per id."""
-    ensure_folder(store_rows.sparkSession, log_path)
+    claim_folder(store_rows.sparkSession, log_path, checkpoint)
     query = (
         store_rows.writeStream.foreachBatch(
             lambda batch, epoch: write_batch(resolve_current_messages(batch), log_path, epoch, column="epoch")

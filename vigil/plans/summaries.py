@@ -8,7 +8,6 @@ the table whole, below the session's shared working folder.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from vigil.operators import classes, reports, summaries, verdicts
 from vigil.operators.current import resolve_current_messages
-from vigil.session import run_dir
-from vigil.sources.tables import publish_table, scan_messages
+from vigil.session import data_run_dir, fresh_dir
+from vigil.sources.store import remove_own_folder
+from vigil.sources.tables import publish_table, read_published, scan_messages
 
 SUMMARY_TABLES = ("time_series", "class_stats", "avg_probs", "day_stats", "product_category_stats")
 
@@ -50,14 +50,14 @@ def summary_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_messages(spark, data_dir, SUMMARY_COLUMNS)
 
 
-def published_path(spark: SparkSession, name: str) -> str:
-    """Where this application publishes summary table ``name``."""
-    return run_dir(spark, "tables", name)
+def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where this application publishes summary table ``name`` of a data folder."""
+    return data_run_dir(spark, data_dir, "tables", name)
 
 
-def publish_summary(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def publish_summary(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as summary table ``name``, replacing it whole."""
-    return publish_table(df, published_path(spark, name))
+    return publish_table(df, published_path(spark, data_dir, name))
 
 
 def resolve_current_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +77,11 @@ def top_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.class_stats(summary_input(spark, data_dir)), "class_stats")
+    return publish_summary(spark, data_dir, summaries.class_stats(summary_input(spark, data_dir)), "class_stats")
 
 
 def avg_probs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.avg_probs(summary_input(spark, data_dir)), "avg_probs")
+    return publish_summary(spark, data_dir, summaries.avg_probs(summary_input(spark, data_dir)), "avg_probs")
 
 
 def time_series_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +89,16 @@ def time_series_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.time_series(summary_input(spark, data_dir)), "time_series")
+    return publish_summary(spark, data_dir, summaries.time_series(summary_input(spark, data_dir)), "time_series")
 
 
 def day_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, summaries.day_stats(summary_input(spark, data_dir)), "day_stats")
+    return publish_summary(spark, data_dir, summaries.day_stats(summary_input(spark, data_dir)), "day_stats")
 
 
 def product_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = summaries.product_category_stats(summary_input(spark, data_dir))
-    return publish_summary(spark, result, "product_category_stats")
+    return publish_summary(spark, data_dir, result, "product_category_stats")
 
 
 def moderation_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +133,14 @@ def category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_report(summaries.product_category_stats(summary_input(spark, data_dir)))
 
 
-def snapshot_current(spark: SparkSession, store: DataFrame) -> DataFrame:
-    """Write the columns the summaries need from the current messages, once.
+def snapshot_current(spark: SparkSession, store: DataFrame, path: str) -> DataFrame:
+    """Write the columns the summaries need from the current messages to ``path``, once.
 
     The written snapshot is what keeps all five tables consistent: each is
     computed from these files even if the store changes meanwhile, and a
     lost executor re-reads them instead of re-resolving a newer store.
     """
     narrow = resolve_current_messages(store.select("message_id", *SUMMARY_COLUMNS, "batch_id", "partition", "offset"))
-    path = run_dir(spark, "snapshots", f"current-{uuid.uuid4().hex[:12]}")
     narrow.drop("batch_id", "partition", "offset").write.parquet(path)
     return spark.read.parquet(path)
 
@@ -150,8 +149,10 @@ def refresh_summaries(spark: SparkSession, store: DataFrame, table_paths: dict[s
     """Recompute the five summary tables from one snapshot and publish each whole.
 
     Returns one row per table: ``table_name`` and the ``row_count`` written.
+    The snapshot goes once all tables are published.
     """
-    snapshot = snapshot_current(spark, store)
+    snapshot_path = fresh_dir(spark, "snapshot")
+    snapshot = snapshot_current(spark, store, snapshot_path)
 
     def publish(name: str) -> tuple[str, int]:
         published = publish_table(_SUMMARY_BUILDERS[name](snapshot), table_paths[name])
@@ -160,18 +161,19 @@ def refresh_summaries(spark: SparkSession, store: DataFrame, table_paths: dict[s
     # The five tables are small and independent: run them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
         counts = list(pool.map(publish, SUMMARY_TABLES))
+    remove_own_folder(spark, snapshot_path)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
 def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = {name: published_path(spark, name) for name in SUMMARY_TABLES}
+    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
     return refresh_summaries(spark, scan_messages(spark, data_dir), paths)
 
 
 def query_stats(spark: SparkSession, sql: str, table_paths: dict[str, str]) -> DataFrame:
     """Run a caller's SQL over the published summary tables, registered under their names."""
     for name, path in table_paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        read_published(spark, path).createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
@@ -187,7 +189,7 @@ FROM class_stats
 def query_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the summaries from the folder's store, then run the dashboard's KPI query on them."""
     refresh_summaries_job(spark, data_dir)
-    paths = {name: published_path(spark, name) for name in SUMMARY_TABLES}
+    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
     return query_stats(spark, DASHBOARD_KPI_SQL, paths).select(
         F.col("total").cast("long"), F.col("passed").cast("long"), F.col("failed").cast("long")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return run_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def data_run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder of this run for what belongs to the data in ``data_dir``."""
+    return run_dir(spark, f"data-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}", *parts)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -10,24 +10,54 @@ keyed table at any time.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The cluster's file system for ``path``, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
-    """Create ``path`` (and parents) if missing, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    """Create ``path`` (and parents) if missing."""
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    """Whether ``path`` exists."""
+    fs, folder = _file_system(spark, path)
+    return bool(fs.exists(folder))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in folder ``path``; none if it is missing."""
+    fs, folder = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def claim_folder(spark: SparkSession, path: str, checkpoint: str) -> str:
+    """Create ``path`` for the stream that ``checkpoint`` belongs to.
+
+    Batch numbers start at 0 with every new checkpoint, so a second stream
+    would replace the first one's batches; it is refused instead.
+    """
+    mark = f"_stream-{hashlib.md5(checkpoint.rstrip('/').encode()).hexdigest()}"
+    others = [name for name in subfolders(spark, path) if name.startswith(("_stream-", "batch_id=", "epoch="))]
+    if others and mark not in others:
+        raise ValueError(f"{path} already holds the batches of a stream with another checkpoint")
+    return ensure_folder(spark, f"{path.rstrip('/')}/{mark}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run and that nobody reads any more."""
+    fs, folder = _file_system(spark, path)
+    fs.delete(folder, True)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, column: str = "batch_id") -> None:
@@ -45,12 +75,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, col
     return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
-def batches_before(spark: SparkSession, root: str, schema, batch_id: int, column: str = "batch_id") -> DataFrame:
-    """Rows written by batches numbered below ``batch_id``: what a replay of it must not see."""
-    return read_batches(spark, root, schema, column).where(F.col(column) < F.lit(int(batch_id)))
-
-
 def compact(current: DataFrame, path: str) -> DataFrame:
     """Write a resolved (one row per key) view once as a keyed table and return it as read back."""
-    current.write.mode("overwrite").parquet(path)
+    current.write.parquet(path)
     return current.sparkSession.read.parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.schemas import SUMMARY_SCHEMAS
+from vigil.sources.store import path_exists, remove_own_folder, subfolders
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,21 +32,40 @@ def scan_messages(
     return spark.read.format(fmt).options(**(options or {})).load()
 
 
+#: How many versions of a published table stay, so that running readers can finish.
+KEPT_VERSIONS = 3
+
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def publish_table(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Replace a published table whole and return it as read back.
 
-    Overwrite drops keys that no longer occur. Plain Parquet overwrite is
-    not atomic: a reader may see the folder empty while it is replaced.
+    A Parquet table is a folder of versions. The new one is written beside the
+    others and counts once it is complete, so readers never see half a table
+    (:func:`read_published`). Of the versions that this run has written, the
+    last ``KEPT_VERSIONS`` stay.
     For a keyed store such as Cassandra pass ``fmt`` and ``options``
     (including its truncate confirmation); ``path`` is then unused.
     """
+    spark = df.sparkSession
     if fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        version = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+        df.write.parquet(version)
+        own = _WRITTEN.setdefault(path, [])
+        own.append(version)
+        while len(own) > KEPT_VERSIONS:
+            remove_own_folder(spark, own.pop(0))
+        return spark.read.schema(df.schema).parquet(version)
     df.write.format(fmt).options(**(options or {})).mode("overwrite").save()
-    return df.sparkSession.read.format(fmt).options(**(options or {})).load()
+    return spark.read.format(fmt).options(**(options or {})).load()
 
 
-def empty_summary(spark: SparkSession, name: str) -> DataFrame:
-    """An empty, typed summary table, for a store without messages."""
-    return spark.createDataFrame([], SUMMARY_SCHEMAS[name])
+def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The last complete version of a published Parquet table."""
+    root = path.rstrip("/")
+    for name in sorted(subfolders(spark, root), reverse=True):
+        if name.startswith("version-") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            reader = spark.read.schema(schema) if schema else spark.read
+            return reader.parquet(f"{root}/{name}")
+    raise FileNotFoundError(f"no published table at {path}")

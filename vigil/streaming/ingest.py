@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import accepted_records, conform_with_arrival, decode_envelopes, rejected_records
 from vigil.schemas import MESSAGE_COLUMNS, TOPIC_SCHEMA
-from vigil.sources.store import ensure_folder, read_batches, write_batch
+from vigil.sources.store import claim_folder, read_batches, write_batch
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -93,8 +93,8 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start the continuous ingest; the caller waits for or stops the returned query."""
     spark = records.sparkSession
-    ensure_folder(spark, store_path)
-    ensure_folder(spark, quarantine_path)
+    claim_folder(spark, store_path, checkpoint)
+    claim_folder(spark, quarantine_path, checkpoint)
     writer = records.writeStream.foreachBatch(
         lambda batch, batch_id: process_topic_batch(batch, batch_id, scorer, store_path, quarantine_path)
     ).option("checkpointLocation", checkpoint)

@@ -25,7 +25,8 @@ from vigil.functions.times import MICROS_PER_HOUR
 from vigil.operators.envelopes import conform_with_arrival, decode_envelopes, outcome, rejected_records
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
 from vigil.session import ship_package
-from vigil.sources.store import ensure_folder, path_exists, read_batches, write_batch
+from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
+from vigil.sources.tables import read_published
 
 VERSION = ("batch_id", "partition", "offset")
 
@@ -41,20 +42,14 @@ def read_store_stream(spark: SparkSession, folder: str, file_pattern: str = "*.p
 def latest_totals(spark: SparkSession, totals_path: str, schema: str, before: int | None = None) -> DataFrame:
     """The totals written by the last micro-batch (optionally, the last one before ``before``).
 
-    Every executed micro-batch writes its totals, so the previous batch's
-    folder is read directly; the folders are scanned only when it is missing.
+    A micro-batch that leaves no totals writes a folder without rows, which
+    counts as the last one all the same.
     """
-    if before is not None and before > 0:
-        previous = f"{totals_path.rstrip('/')}/epoch={before - 1}"
-        if path_exists(spark, previous):
-            return spark.read.schema(schema).parquet(previous)
-    written = read_batches(spark, totals_path, schema, column="epoch")
-    if before is not None:
-        written = written.where(F.col("epoch") < before)
-    last = written.agg(F.max("epoch").alias("epoch")).collect()[0]["epoch"]
-    if last is None:
+    epochs = [int(name.removeprefix("epoch=")) for name in subfolders(spark, totals_path) if name.startswith("epoch=")]
+    earlier = [epoch for epoch in epochs if before is None or epoch < before]
+    if not earlier:
         return spark.createDataFrame([], schema)
-    return written.where(F.col("epoch") == last).drop("epoch")
+    return spark.read.schema(schema).parquet(f"{totals_path.rstrip('/')}/epoch={max(earlier)}")
 
 
 def fold_deltas(batch: DataFrame, epoch: int, totals_path: str, keys: Sequence[str], schema: str, count: str = "cnt") -> None:
@@ -119,7 +114,7 @@ def count_newest_versions(
     """
     spark = versions.sparkSession
     ship_package(spark)
-    ensure_folder(spark, totals_path)
+    claim_folder(spark, totals_path, checkpoint)
     deltas = versions.groupBy("message_id").applyInPandasWithState(
         _version_deltas(keys),
         outputStructType=f"{key_ddl}, delta LONG",
@@ -194,8 +189,8 @@ def stream_reject_counts(
     that are then dropped as late.
     """
     spark = records.sparkSession
-    ensure_folder(spark, counts_path)
-    ensure_folder(spark, quarantine_path)
+    claim_folder(spark, counts_path, checkpoint)
+    claim_folder(spark, quarantine_path, checkpoint)
     if dedupe_within:
         distinct = records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(["partition", "offset"])
     else:
@@ -214,7 +209,7 @@ def stream_refresh_summaries(
     from vigil.plans.summaries import refresh_summaries
 
     spark = store_rows.sparkSession
-    ensure_folder(spark, seen_path)
+    claim_folder(spark, seen_path, checkpoint)
     narrow = store_rows.select("message_id", "product_category", "created_at", "classes", *VERSION)
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -229,7 +224,7 @@ def stream_refresh_summaries(
 
 def published_counts(spark: SparkSession, table_paths: dict[str, str]) -> DataFrame:
     """Rows held by each published summary table."""
-    counts = [(name, spark.read.schema(SUMMARY_SCHEMAS[name]).parquet(path).count()) for name, path in table_paths.items()]
+    counts = [(name, read_published(spark, path, SUMMARY_SCHEMAS[name]).count()) for name, path in table_paths.items()]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
