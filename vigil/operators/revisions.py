@@ -7,16 +7,46 @@ collapsed map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.scores import top_entry
+from vigil.functions.scores import is_scored, top_entry
 from vigil.operators.current import CURRENT_MESSAGES_SQL, VERSION_ORDER
-from vigil.schemas import LABELS
+from vigil.schemas import CLEAN, LABELS
 
 STORE_COLUMNS = ("message_id", "user_id", "text", "product_category", "classes", "created_at", "batch_id", "partition", "offset")
 
 
+def kpi_history(store: DataFrame) -> DataFrame:
+    """The headline figures (total, passed, failed) as they stood after every batch of the store.
+
+    A message changes the figures of a batch by the difference between its
+    newest version there and its version before. Versions are reduced to one
+    per message and batch first, so a message is compared once a batch at most,
+    and only one row per batch is added up in order.
+    """
+    figures = {
+        "total": is_scored(F.col("classes")),
+        "passed": is_scored(F.col("classes")) & (top_entry(F.col("classes"))["class"] == CLEAN),
+    }
+    counted = F.struct(*[F.coalesce(figure, F.lit(False)).cast("long").alias(name) for name, figure in figures.items()])
+    newest = (
+        store.select("message_id", "batch_id", "partition", "offset", counted.alias("_now"))
+        .groupBy("message_id", "batch_id")
+        .agg(F.max_by("_now", F.struct("partition", "offset")).alias("_now"))
+    )
+    before = F.lag("_now").over(Window.partitionBy("message_id").orderBy("batch_id"))
+    changes = (
+        newest.withColumn("_before", before)
+        .groupBy("batch_id")
+        .agg(*[F.sum(F.col("_now")[name] - F.coalesce(F.col("_before")[name], F.lit(0))).alias(name) for name in figures])
+    )
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("batch_id", *[F.sum(name).over(so_far).alias(name) for name in figures]).withColumn(
+        "failed", F.col("total") - F.col("passed")
+    )
+
+
 def changed_messages_since(store: DataFrame, since_batch: int) -> DataFrame:
     """Current messages whose current version came after ``since_batch``.
 

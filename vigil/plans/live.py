@@ -17,11 +17,12 @@ from vigil.operators import lexicon, scoring
 from vigil.operators.classes import with_summary_ctes
 from vigil.operators.current import resolve_current_messages
 from vigil.operators.envelopes import REJECT_REASON_COUNTS_SQL, accepted_records, conform_with_arrival, decode_envelopes
-from vigil.plans.summaries import SUMMARY_TABLES
+from vigil.operators.summaries import time_series
+from vigil.plans.summaries import SUMMARY_TABLES, published_path, refresh_summaries, summary_input
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
 from vigil.sources.store import claim_folder, compact, read_batches, write_batch
-from vigil.sources.tables import read_table, scan_messages, table_path
+from vigil.sources.tables import read_published, read_table, scan_messages, table_path
 from vigil.streaming import ingest, summaries as live
 
 
@@ -123,6 +124,21 @@ def merge_backlog_into_store_job(spark: SparkSession, data_dir: str) -> DataFram
     return compact(merge_backlog(current, backlog), fresh_dir(spark, "merged-store"))
 
 
+def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the backlog, republish the summaries, and return the points of the daily trend that moved."""
+    before = time_series(summary_input(spark, data_dir))
+    merged = merge_backlog_into_store_job(spark, data_dir).withColumn("batch_id", F.lit(0))
+    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
+    refresh_summaries(spark, merged, paths)
+    after = read_published(spark, paths["time_series"])
+    none = F.lit(0).cast("long")
+    sides = before.select("created_at", "class", F.col("cnt").alias("cnt_before"), none.alias("cnt_after")).unionByName(
+        after.select("created_at", "class", none.alias("cnt_before"), F.col("cnt").alias("cnt_after"))
+    )
+    points = sides.groupBy("created_at", "class").agg(F.sum("cnt_before").alias("cnt_before"), F.sum("cnt_after").alias("cnt_after"))
+    return points.where("cnt_before != cnt_after")
+
+
 def upsert_batches(store_rows: DataFrame, log_path: str, checkpoint: str) -> None:
     """Apply streamed store rows batch by batch; each micro-batch keeps its newest row per id."""
     claim_folder(store_rows.sparkSession, log_path, checkpoint)

@@ -30,3 +30,7 @@ def message_revision_history_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def class_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.class_transition_matrix(revisions.message_revision_history(scan_messages(spark, data_dir)))
+
+
+def kpi_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.kpi_history(scan_messages(spark, data_dir).select("message_id", "classes", "batch_id", "partition", "offset"))

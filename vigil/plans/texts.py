@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import duplicates
+from vigil.operators import duplicates, markers
 from vigil.plans.summaries import current_messages
 
 
@@ -26,3 +26,7 @@ def category_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.merged_category_stats(current_messages(spark, data_dir, ("product_category", "classes")))
+
+
+def class_marker_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markers.class_marker_words(current_messages(spark, data_dir, ("text", "classes")))
