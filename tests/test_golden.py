@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from vigil.operators import classes, summaries, verdicts
 from vigil.operators.current import resolve_current_messages
-from vigil.schemas import STORE_SCHEMA
+from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
+from vigil.sources.tables import read_published
 
 
 def ts(text):
@@ -161,7 +162,7 @@ def test_refresh_replaces_tables_and_drops_stale_keys(spark, tmp_path):
     only_clean = store.where("message_id in ('m1', 'm7', 'm8')")
     second = {r["table_name"]: r["row_count"] for r in refresh_summaries(spark, only_clean, paths).collect()}
     assert second["product_category_stats"] == 0 and second["class_stats"] == 1
-    assert spark.read.parquet(paths["product_category_stats"]).count() == 0
+    assert read_published(spark, paths["product_category_stats"], SUMMARY_SCHEMAS["product_category_stats"]).count() == 0
     kpis = query_stats(spark, "SELECT sum(cnt) AS total FROM class_stats", paths).collect()[0]
     assert kpis["total"] == 3
 

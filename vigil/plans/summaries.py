@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import classes, reports, summaries, verdicts
 from vigil.operators.current import resolve_current_messages
+from vigil.schemas import SUMMARY_SCHEMAS
 from vigil.session import data_run_dir, fresh_dir
 from vigil.sources.store import remove_own_folder
 from vigil.sources.tables import publish_table, read_published, scan_messages
@@ -173,7 +174,7 @@ def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_stats(spark: SparkSession, sql: str, table_paths: dict[str, str]) -> DataFrame:
     """Run a caller's SQL over the published summary tables, registered under their names."""
     for name, path in table_paths.items():
-        read_published(spark, path).createOrReplaceTempView(name)
+        read_published(spark, path, SUMMARY_SCHEMAS.get(name)).createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
