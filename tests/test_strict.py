@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.json import is_json_object
 from vigil.functions.times import ISO_TIME
+from vigil.operators.envelopes import decode_envelopes
 from vigil.operators.users import approx_daily_active_users, user_posting_sessions
 from vigil.plans import live
 
@@ -19,6 +20,21 @@ def test_only_whole_json_objects_count(spark):
     assert [r.ok for r in sorted(rows)] == [True] * len(good) + [False] * len(bad)
 
 
+def test_numbers_keep_their_text(spark):
+    values = [
+        '{"text":1.50,"user_id":1e3,"product_category":-0.10}',
+        '{"text":{"a" : 1.50, "b": [12345678901234567890.0, "x: 2.0"]},"user_id":"7.0","product_category":true}',
+        '{"text":"1.50 \\" , 2.0","user_id":null}',
+    ]
+    rows = spark.createDataFrame([(bytearray(b"k"), bytearray(v.encode()), 0, i, None) for i, v in enumerate(values)], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    got = [(r.text, r.user_id, r.product_category, r.corrupt) for r in decode_envelopes(rows).orderBy("offset").collect()]
+    assert got == [
+        ("1.50", "1e3", "-0.10", False),
+        ('{"a":1.50,"b":[12345678901234567890.0,"x: 2.0"]}', "7.0", "true", False),
+        ('1.50 " , 2.0', None, None, False),
+    ]
+
+
 def test_a_time_ends_where_its_text_does(spark):
     rows = spark.createDataFrame([("2024-12-16T08:17:38Z",), ("2024-12-16T08:17:38Z\n",)], "t string")
     assert [r[0] for r in rows.select(F.rlike("t", F.lit(ISO_TIME))).collect()] == [True, False]

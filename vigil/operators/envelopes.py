@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.json import STRICT, is_json_object
+from vigil.functions.json import exact_text, fields_as_text, is_json_object
 from vigil.functions.times import parse_created_at, utc_date, utc_hour_start
-from vigil.schemas import PAYLOAD_SCHEMA
+from vigil.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 RECORD_KEY = ("partition", "offset")
 REJECT_REASONS = ("no_id", "bad_json", "no_text", "bad_time")
@@ -43,10 +43,10 @@ def parse_payload(decoded: DataFrame) -> DataFrame:
     Missing fields become null and extra ones are ignored.
     """
     value = F.col("value_text")
-    payload = F.from_json(value, PAYLOAD_SCHEMA, STRICT)
+    payload, numbers = fields_as_text(value, PAYLOAD_SCHEMA)
     present = value.isNotNull() & (value != F.lit(""))
     corrupt = present & (payload["_corrupt_record"].isNotNull() | ~is_json_object(value))
-    return decoded.withColumn("payload", payload).withColumn("corrupt", corrupt)
+    return decoded.withColumns({"payload": payload, "numbers": numbers, "corrupt": corrupt})
 
 
 def flatten_message(parsed: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -54,7 +54,7 @@ def flatten_message(parsed: DataFrame, keep_raw: bool = False) -> DataFrame:
     raw = [F.col("value_text").alias("raw_value")] if keep_raw else []
     return parsed.select(
         "message_id",
-        *[F.when(~F.col("corrupt"), F.col("payload")[name]).alias(name) for name in ("text", "user_id", "created_at", "product_category")],
+        *[F.when(~F.col("corrupt"), exact_text(F.col("payload")[name], F.col("numbers")[name])).alias(name) for name in PAYLOAD_FIELDS],
         "corrupt",
         "partition",
         "offset",
@@ -66,7 +66,7 @@ def flatten_message(parsed: DataFrame, keep_raw: bool = False) -> DataFrame:
 def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Flat message fields under the fixed payload schema, one row per distinct record.
 
-    Numbers, objects and arrays in a text field keep their JSON text. With
+    Numbers, objects and arrays in a text field keep their JSON text, numbers digit by digit. With
     ``keep_raw`` the value text is kept as ``raw_value`` for quarantine.
     """
     return flatten_message(parse_payload(decode_envelope(distinct_records(records))), keep_raw)

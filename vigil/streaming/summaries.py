@@ -1,30 +1,28 @@
 """Live summaries while the message store or the topic is read as a stream.
 
-Counts that must follow the *newest* version of each message are kept
-with ``applyInPandasWithState`` keyed by ``message_id``: the state holds
-the newest version seen and its counting key, and every micro-batch emits
-only +1/-1 deltas when a message moves. A ``foreachBatch`` sink folds the
-deltas into the totals written for the previous micro-batch and writes the
-result under the batch's own folder, so a replayed batch rewrites the same
-totals. Work per micro-batch grows with the batch, not with the store.
+Counts that must follow the *newest* version of each message come from a
+streaming aggregation per ``message_id``, whose state holds the newest version
+and how many were seen. Every micro-batch writes the messages it touched with
+their counting keys. Only messages seen before are looked up in what earlier
+micro-batches wrote, to take them out of their old count. A ``foreachBatch``
+sink folds these changes into the totals of the previous micro-batch and writes
+the result under the batch's own folder, so a replayed batch rewrites the same
+totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.times import MICROS_PER_HOUR
+from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import conform_with_arrival, decode_envelopes, outcome, rejected_records
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
-from vigil.session import ship_package
 from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
 from vigil.sources.tables import read_published
 
@@ -67,41 +65,13 @@ def fold_deltas(batch: DataFrame, epoch: int, totals_path: str, keys: Sequence[s
     write_batch(merged, totals_path, epoch, column="epoch")
 
 
-def _plain(value):
-    """A pandas/NumPy scalar as a plain Python value for the state store."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _version_deltas(keys: Sequence[str]):
-    """State function: emit -1/+1 for the counting key when a newer version arrives.
-
-    Keys must be strings or numbers; the state keeps the newest version's
-    ``(batch_id, partition, offset)``, its keys and whether it counted.
-    """
-
-    def update(message: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        b, p, o = (pdf[c].to_numpy() for c in VERSION)
-        i = 0 if len(pdf) == 1 else int(np.lexsort((o, p, b))[-1])
-        newest = (int(b[i]), int(p[i]), int(o[i]))
-        old = state.get if state.exists else None
-        if old is not None and tuple(old[:3]) >= newest:
-            return
-        values = tuple(_plain(pdf[k].iat[i]) for k in keys)
-        counted = all(v is not None for v in values)
-        state.update(newest + values + (counted,))
-        rows = []
-        if old is not None and old[-1]:
-            rows.append(tuple(old[3 : 3 + len(keys)]) + (-1,))
-        if counted:
-            rows.append(values + (1,))
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=[*keys, "delta"])
-
-    return update
+def _previous_keys(spark: SparkSession, newest_path: str, schema: str, moved: DataFrame, epoch: int) -> DataFrame:
+    """The keys under which the messages of ``moved`` were counted before this micro-batch."""
+    if not any(name.startswith("epoch=") and int(name.removeprefix("epoch=")) < epoch for name in subfolders(spark, newest_path)):
+        return moved.limit(0)
+    earlier = read_batches(spark, newest_path, schema, column="epoch").where(F.col("epoch") < epoch)
+    again = moved.where("versions > 1").select("message_id")  # a first version has no earlier one
+    return latest_per_key(earlier.join(again, "message_id", "left_semi"), "message_id", ["epoch"])
 
 
 def count_newest_versions(
@@ -113,19 +83,21 @@ def count_newest_versions(
     key columns (null when the version does not count).
     """
     spark = versions.sparkSession
-    ship_package(spark)
     claim_folder(spark, totals_path, checkpoint)
-    deltas = versions.groupBy("message_id").applyInPandasWithState(
-        _version_deltas(keys),
-        outputStructType=f"{key_ddl}, delta LONG",
-        stateStructType=f"batch_id LONG, partition INT, offset LONG, {key_ddl}, counted BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    newest_path = f"{totals_path.rstrip('/')}/newest"
+    newest_schema = f"message_id STRING, {key_ddl}, versions BIGINT"
+    newest = versions.groupBy("message_id").agg(
+        F.max_by(F.struct(*keys), F.struct(*VERSION)).alias("newest"), F.count(F.lit(1)).alias("versions")
     )
-    schema = f"{key_ddl}, cnt BIGINT"
-    writer = deltas.writeStream.foreachBatch(
-        lambda batch, epoch: fold_deltas(batch, epoch, totals_path, keys, schema)
-    ).option("checkpointLocation", checkpoint)
+
+    def move(batch: DataFrame, epoch: int) -> None:
+        write_batch(batch.select("message_id", "newest.*", "versions"), newest_path, epoch, column="epoch")
+        moved = spark.read.schema(newest_schema).parquet(f"{newest_path}/epoch={epoch}")
+        before = _previous_keys(spark, newest_path, newest_schema, moved, epoch)
+        deltas = moved.select(*keys, F.lit(1).alias("delta")).unionByName(before.select(*keys, F.lit(-1).alias("delta")))
+        fold_deltas(deltas.dropna(subset=list(keys)), epoch, totals_path, keys, f"{key_ddl}, cnt BIGINT")
+
+    writer = newest.writeStream.outputMode("update").foreachBatch(move).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
