@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from vigil.operators import encoding
-from vigil.operators.remote import ScoringError, parse_scores, score_remote, score_text
+from vigil.operators.remote import ScoringError, endpoint_scorer, parse_scores, score_remote, score_text
 from vigil.sources.comments import read_comment_csv
 
 GOOD = '{"non-toxic": 0.7, "insult": 0.1, "threat": 0.1, "obscenity": "0.1"}'
@@ -70,10 +71,33 @@ def test_csv_import_keeps_quotes_and_line_breaks(spark):
 
 
 def test_predict_texts_lowest_index_on_ties(spark):
-    # Made-up texts and word lists.
+    # Made-up texts, and a model that gives two classes the same logit as soon as a text has a word.
+    first_word = encoding.SPECIAL_IDS
+
+    def make_model():
+        def predict(input_ids, attention_mask):
+            logits = np.zeros((len(input_ids), 4), dtype=np.float32)
+            logits[(input_ids >= first_word).any(axis=1), 1:3] = 1
+            return logits
+
+        return predict
+
     df = spark.createDataFrame([("a", "злой угроза"), ("b", "")], "message_id string, text string")
-    vocabulary = list(encoding.SPECIAL_TOKENS) + ["злой", "угроза"]
-    model = encoding.bag_of_words_model(vocabulary, {"insult": ["злой"], "threat": ["угроза"]}, ["non-toxic", "insult", "threat", "obscenity"])
-    rows = {r["message_id"]: r for r in encoding.predict_texts(df, vocabulary, model, ["non-toxic", "insult", "threat", "obscenity"]).collect()}
+    rows = {r["message_id"]: r for r in encoding.predict_texts(df, make_model, ["non-toxic", "insult", "threat", "obscenity"]).collect()}
     assert rows["a"]["prediction"] == 1 and rows["b"]["prediction"] == 0
     assert abs(sum(rows["a"]["classes"].values()) - 1) < 1e-9
+
+
+def test_records_are_tried_again_until_their_calls_run_out(spark):
+    # Made-up answers of an endpoint.
+    bad = '{"non-toxic": 0.7, "non-toxic": 0.7, "insult": 0.1, "threat": 0.1, "obscenity": 0.1}'
+    answers = {
+        "good": [(200, GOOD)], "third": [(503, None), (400, "x"), (200, GOOD)], "fourth": [(500, "")] * 3 + [(200, GOOD)],
+        "repaired": [(200, bad), (200, GOOD)], "none": [], "empty": [(204, None), (200, GOOD)], "short": [(429, "")],
+    }
+    rows = [(i, name, k, k, *answer) for i, (name, own) in enumerate(answers.items()) for k, answer in enumerate(own)]
+    log = spark.createDataFrame([(0, i, k, r, status, body) for i, _, k, r, status, body in rows], "partition int, offset long, attempt int, response_id long, status int, body string")
+    records = spark.createDataFrame([(0, i, name) for i, name in enumerate(answers)], "partition int, offset long, text string")
+    got = {r.text: r.classes for r in endpoint_scorer(log)(records).collect()}
+    assert {name for name, classes in got.items() if classes} == {"good", "third", "repaired"} and len(got) == len(answers)
+    assert got["third"]["obscenity"] == 0.1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.json import exact_text, fields_as_text, is_json_object
-from vigil.functions.times import parse_created_at, utc_date, utc_hour_start
+from vigil.functions.times import MICROS_PER_DAY, parse_created_at, utc_date, utc_hour_start
 from vigil.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 RECORD_KEY = ("partition", "offset")
@@ -72,6 +72,20 @@ def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     return flatten_message(parse_payload(decode_envelope(distinct_records(records))), keep_raw)
 
 
+def encode_envelopes(messages: DataFrame) -> DataFrame:
+    """Topic records (``key``, ``value``) from which the ingest reads back the same messages.
+
+    Messages that it would reject, without an id, text or creation time, are left out.
+    """
+    micros = F.pmod(F.unix_micros("created_at"), F.lit(MICROS_PER_DAY))
+    clock = [F.floor(micros / 3_600_000_000), F.floor(micros / 60_000_000) % 60, F.floor(micros / 1_000_000) % 60, micros % 1_000_000]
+    created = F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(F.col("created_at")).cast("string"), *clock)
+    payload = F.struct("text", "user_id", created.alias("created_at"), "product_category")
+    return messages.where("message_id != '' and text is not null and created_at is not null").select(
+        F.col("message_id").cast("binary").alias("key"), F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value")
+    )
+
+
 def reject_reason(decoded: DataFrame) -> F.Column:
     """The first reason that applies, or null for an accepted record."""
     return (

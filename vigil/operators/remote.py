@@ -13,17 +13,22 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.schemas import LABELS, SCORES_TYPE
 from vigil.session import ship_package
 
 Transport = Callable[[str], tuple[int, str]]
+RecordTransport = Callable[[dict, int], tuple[int, str | None] | None]
+_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
 
@@ -34,13 +39,15 @@ class ScoringError(RuntimeError):
 def parse_scores(body: str, labels: Sequence[str] = LABELS) -> dict[str, float] | None:
     """The probability map of a well-formed body, else None."""
     try:
-        data = json.loads(body)
+        data = json.loads(body, object_pairs_hook=tuple)
     except (TypeError, ValueError):
         return None
-    if not isinstance(data, dict) or sorted(data) != sorted(labels):
+    if not isinstance(data, tuple) or sorted(key for key, _ in data) != sorted(labels):
         return None
     out = {}
-    for key, value in data.items():
+    for key, value in data:
+        if isinstance(value, str) and not _NUMBER.fullmatch(value):
+            return None
         try:
             number = float(value) if not isinstance(value, bool) else math.nan
         except (TypeError, ValueError):
@@ -128,3 +135,64 @@ def score_remote(
             yield pdf
 
     return df.mapInPandas(score_batches, schema)
+
+
+def score_record(record: dict, call: RecordTransport, calls: int, labels: Sequence[str] = LABELS, backoff: float = 0.5) -> dict[str, float] | None:
+    """Score one record with at most ``calls`` calls; None if none of them gives a usable answer.
+
+    A status from 400 to 599, an unusable 200 body and a broken connection are
+    tried again; any other status is final. ``call`` gets the record and the
+    number of the call, and returns None when there is nothing more to ask.
+    """
+    for number in range(calls):
+        if number:
+            time.sleep(backoff * 2 ** (number - 1))
+        try:
+            answer = call(record, number)
+        except OSError:
+            continue
+        if answer is None:
+            return None
+        status, body = answer
+        scores = parse_scores(body, labels) if status == 200 else None
+        if scores is not None or status != 200 and not 400 <= status <= 599:
+            return scores
+    return None
+
+
+def score_records(
+    df: DataFrame, make_transport: Callable[[], RecordTransport], calls: int = 3, labels: Sequence[str] = LABELS, backoff: float = 0.5
+) -> DataFrame:
+    """Add ``classes`` to every row by :func:`score_record`; rows without a usable answer stay unscored."""
+    ship_package(df.sparkSession)
+    keep = list(labels)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        call = make_transport()
+        for batch in batches:
+            scores = [score_record(record, call, calls, keep, backoff) for record in batch.to_pylist()]
+            classes = pa.array([s and list(s.items()) for s in scores], pa.map_(pa.string(), pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, classes], names=[*batch.schema.names, "classes"])
+
+    return df.mapInArrow(score, T.StructType([*df.schema.fields, T.StructField("classes", SCORES_TYPE)]))
+
+
+def answer_from_log(record: dict, number: int) -> tuple[int, str | None] | None:
+    """The answer that the log holds for the record's call of this number."""
+    answers = record["answers"] or []
+    return (answers[number]["status"], answers[number]["body"]) if number < len(answers) else None
+
+
+def endpoint_scorer(responses: DataFrame, calls: int = 3) -> Callable[[DataFrame], DataFrame]:
+    """A scorer that asks the endpoint's log instead of the endpoint.
+
+    ``responses`` has one row per logged call: ``partition``, ``offset``,
+    ``attempt``, ``response_id``, ``status`` and ``body``.
+    """
+    answer = F.struct("attempt", "response_id", "status", "body")
+    answers = responses.where("status is not null").groupBy("partition", "offset").agg(F.slice(F.array_sort(F.collect_list(answer)), 1, calls).alias("answers"))
+
+    def score(df: DataFrame) -> DataFrame:
+        return score_records(df.join(answers, ["partition", "offset"], "left"), lambda: answer_from_log, calls, backoff=0.0).drop("answers")
+
+    return score

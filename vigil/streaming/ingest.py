@@ -20,14 +20,19 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import accepted_records, conform_with_arrival, decode_envelopes, rejected_records
 from vigil.schemas import MESSAGE_COLUMNS, TOPIC_SCHEMA
-from vigil.sources.store import claim_folder, read_batches, write_batch
+from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
 
 Scorer = Callable[[DataFrame], DataFrame]
+#: Stores the rows of a micro-batch, given its number. Storing them again must change nothing.
+Sink = Callable[[DataFrame, int], None]
+#: What a keyed message table holds.
+KEYED_COLUMNS = tuple(c for c in MESSAGE_COLUMNS if c not in ("partition", "offset"))
 
 INGESTED_SCHEMA = (
     "message_id STRING, user_id STRING, text STRING, product_category STRING, "
@@ -72,13 +77,28 @@ def newest_records(df: DataFrame) -> DataFrame:
     return latest_per_key(per_partition, "message_id", ["timestamp", "partition"])
 
 
-def process_topic_batch(batch: DataFrame, batch_id: int, scorer: Scorer, store_path: str, quarantine_path: str) -> None:
-    """Decode, validate, quarantine, resolve, score and store one micro-batch."""
+def keyed_sink(fmt: str, **options: str) -> Sink:
+    """Write to a table that replaces rows by ``message_id``, through any Spark connector.
+
+    A replayed micro-batch replaces its rows with the same ones.
+    """
+    return lambda rows, batch_id: rows.select(*KEYED_COLUMNS).write.format(fmt).options(**options).mode("append").save()
+
+
+def process_topic_batch(
+    batch: DataFrame, batch_id: int, scorer: Scorer, store_path: str, quarantine_path: str, sink: Sink | None = None
+) -> None:
+    """Decode, validate, quarantine, resolve, score and store one micro-batch.
+
+    ``sink`` gets the rows as they were stored, so nothing is scored twice.
+    """
     conformed = conform_with_arrival(decode_envelopes(batch, keep_raw=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(rejected_records(conformed), quarantine_path, batch_id)
         newest = newest_records(accepted_records(conformed).drop("raw_value"))
         write_batch(scorer(newest).select(*MESSAGE_COLUMNS, "timestamp"), store_path, batch_id)
+        if sink:
+            sink(read_batches(batch.sparkSession, store_path, INGESTED_SCHEMA).where(F.col("batch_id") == batch_id), batch_id)
     finally:
         conformed.unpersist()
 
@@ -90,13 +110,18 @@ def ingest_stream(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Start the continuous ingest; the caller waits for or stops the returned query."""
+    """Start the continuous ingest; the caller waits for or stops the returned query.
+
+    With ``sink``, every micro-batch also goes there, for example to a keyed
+    table of another system (:func:`keyed_sink`).
+    """
     spark = records.sparkSession
     claim_folder(spark, store_path, checkpoint)
     claim_folder(spark, quarantine_path, checkpoint)
     writer = records.writeStream.foreachBatch(
-        lambda batch, batch_id: process_topic_batch(batch, batch_id, scorer, store_path, quarantine_path)
+        lambda batch, batch_id: process_topic_batch(batch, batch_id, scorer, store_path, quarantine_path, sink)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -113,9 +138,18 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
     A record landed twice may have been quarantined by two micro-batches;
     both copies are equal, and one is kept when reading, so writing stays
-    proportional to the micro-batch.
+    proportional to the micro-batch. Records released since are left out.
     """
-    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["partition", "offset"])
+    records = read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["partition", "offset"])
+    if not subfolders(spark, released_path(quarantine_path)):
+        return records
+    released = read_batches(spark, released_path(quarantine_path), "partition INT, offset BIGINT")
+    return records.join(released, ["partition", "offset"], "left_anti").select(*records.columns)
+
+
+def released_path(quarantine_path: str) -> str:
+    """Where the places of records are listed that have left the quarantine."""
+    return f"{quarantine_path.rstrip('/')}-released"
 
 
 def logged_logits_scorer(latest_scores: DataFrame) -> Scorer:
