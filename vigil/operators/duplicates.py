@@ -23,7 +23,7 @@ from vigil.functions.text import canonical_category, norm_text
 from vigil.operators.classes import with_summary_ctes
 from vigil.operators.components import connected_components
 from vigil.schemas import CLEAN
-from vigil.session import ship_package
+from vigil.session import fresh_dir, ship_package
 
 MIN_TEXT_LENGTH = 20
 
@@ -115,8 +115,8 @@ def near_duplicate_texts(current: DataFrame, threshold: float = 0.8, min_words:
     """Pairs of distinct normalised texts whose 3-word shingle sets have Jaccard >= ``threshold``.
 
     Signatures are computed once per distinct text; texts meet only when
-    they share a band bucket, and each such pair is then checked with the
-    exact Jaccard similarity of its shingle sets.
+    they share a band bucket. Digests stand for the texts there, and each
+    distinct pair then fetches its texts, whose exact similarity decides.
     """
     ship_package()
     texts = (
@@ -125,18 +125,21 @@ def near_duplicate_texts(current: DataFrame, threshold: float = 0.8, min_words:
         .distinct()
         .where(F.size(F.split("norm_text", " ")) >= min_words)
     )
-    signed = _checkpoint(texts.withColumn("sig", _signature_udf(F.col("norm_text"))))
+    path = fresh_dir(current.sparkSession, "text-signatures")
+    texts.select(F.md5("norm_text").alias("key"), "norm_text", _signature_udf(F.col("norm_text")).alias("sig")).write.parquet(path)
+    signed = current.sparkSession.read.parquet(path)
     buckets = signed.select(
-        "norm_text",
+        "key",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)))
         ).alias("band", "bucket"),
     )
-    left = buckets.select(F.col("norm_text").alias("text_a"), "band", "bucket")
-    right = buckets.select(F.col("norm_text").alias("text_b"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
-    scored = candidates.select("text_a", "text_b", _jaccard_udf(F.col("text_a"), F.col("text_b")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    left, right = (buckets.withColumnRenamed("key", f"key_{side}") for side in "ab")
+    candidates = left.join(right, ["band", "bucket"]).where("key_a < key_b").select("key_a", "key_b").distinct()
+    for side in "ab":
+        candidates = candidates.join(signed.select(F.col("key").alias(f"key_{side}"), F.col("norm_text").alias(f"text_{side}")), f"key_{side}")
+    pairs = candidates.select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"))
+    return pairs.withColumn("jaccard", _jaccard_udf(F.col("text_a"), F.col("text_b"))).where(F.col("jaccard") >= threshold)
 
 
 def category_name_variants(current: DataFrame) -> DataFrame:
