@@ -27,9 +27,13 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    others = overlap_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(written(others, "similar"), "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near duplicates; of rows with one ``doc_id``, one."""
+    others = overlap_components(docs).where("doc_id != component_id").select("doc_id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others, repeated = written(others, "similar"), written(repeated, "repeated-rows")
+    single = docs.join(others.unionByName(repeated), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(again.dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +47,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The documents that the weighted mix takes, as often as it takes them.
 
     Where a source's share ends within a document, only its first words stay.
+    Rows with one ``doc_id`` share the words taken under it. Documents without
+    words or without an id can't be taken.
     """
     sizes, pieces = mix_sources(docs)
-    taken = pieces.groupBy("doc_id", "pass").agg(F.sum("length").alias("_taken")).join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id")
+    held = sizes.groupBy("doc_id").agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
+    taken = pieces.groupBy("doc_id", "pass").agg(F.sum("length").alias("_taken")).drop("pass").join(held, "doc_id")
     words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), WORD_GAP)
-    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), " "))
+    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), (F.col("_taken") / F.col("_rows")).cast("int")), " "))
     return docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
