@@ -99,10 +99,29 @@ def test_fertility_measures_and_verdicts(spark):
         assert not (r.base_failed and r.kept)
     assert got[4].kept and got[4].script == "latin" and got[4].chars_per_token > 3 and got[4].byte_share == 0
     assert not got[7].kept and got[0].chars_per_token is None
-    assert got[9].script == "latin" and got[9].chars_per_token < 2
+    assert got[9].script == "latin" and got[9].chars_per_token < 2 and not got[9].kept
     assert fertility_rules(rows_of(spark, []), vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_fertility_keeps_prose_and_rejects_junk(spark):
+    prose = {
+        "en": PROSE,
+        "de": "Der Ausschuss traf sich am Dienstag, um über die neue Brücke zu sprechen, und die meisten wollten sie bald bauen.",
+        "fr": "Le comité s'est réuni mardi pour parler du nouveau pont, et la plupart des membres voulaient le construire bientôt.",
+        "es": "El comité se reunió el martes para hablar del puente nuevo, y casi todos los miembros querían construirlo pronto.",
+    }
+    long_words = "people through between government children school company problem number system program question"
+    rows = [(lang, text, True) for lang, text in prose.items()] + [("en-GB", PROSE, True), (None, PROSE, True), ("xx", PROSE, True)]
+    # Deliberately spoilt for the test: marks after every word, and scraps between bars.
+    rows += [(lang, " ".join(w + "#$%&*"[i % 5] * 3 for i, w in enumerate(text.split())), False) for lang, text in prose.items()]
+    rows += [(lang, " | ".join(text.split()), False) for lang, text in prose.items()]
+    rows += [("de", long_words, False), (None, long_words, True)]
+    table = spark.createDataFrame([(i, lang, text) for i, (lang, text, _) in enumerate(rows)], "doc_id long, lang string, text string")
+    got = {r.doc_id: r for r in fertility_rules(table, vocabulary("piece_bpe_32k.model")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [got[i].kept for i in range(len(rows))] == [kept for _, _, kept in rows], got
+
+
 def test_licenses_match_whatever_their_form(spark):
     mit, isc = KNOWN_LICENSES["MIT"], KNOWN_LICENSES["ISC"]
     texts = [

@@ -16,7 +16,7 @@ from vigil.session import ship_package
 
 
 class Band(NamedTuple):
-    """What a text of one script must keep to."""
+    """What a text of one language or script must keep to."""
 
     least_chars_per_token: float
     most_chars_per_token: float
@@ -32,8 +32,13 @@ SCRIPTS = (
     (0x1F00, "greek"), (0x2000, "none"), (0x3040, "cjk"), (0xA000, "other"), (0xAC00, "cjk"), (0xD7B0, "other"),
     (0xE000, "none"), (0xF900, "cjk"), (0xFB00, "other"), (0xFE00, "none"), (0x20000, "cjk"), (0x32000, "none"),
 )
-#: Prose keeps well inside these bands; noise, encoded data and endless repetition leave them.
+#: Prose keeps well inside these bands; noise, encoded data and endless repetition leave them. The characters per token
+#: of a language are the extremes of 60-word passages from licences and program messages, widened by half either way.
 BANDS = {
+    "de": Band(1.4, 5.7, 0.20, 2.5),
+    "en": Band(1.6, 8.6, 0.20, 2.5),
+    "es": Band(1.4, 5.8, 0.20, 2.5),
+    "fr": Band(1.6, 6.1, 0.20, 2.5),
     "latin": Band(1.4, 12.0, 0.20, 2.5),
     "greek": Band(0.7, 8.0, 0.50, 2.5),
     "cyrillic": Band(1.0, 10.0, 0.20, 2.5),
@@ -44,11 +49,13 @@ BANDS = {
     "other": Band(0.2, 12.0, 1.0, 2.5),
     "none": Band(0.4, 12.0, 0.60, 2.0),
 }
+#: Symbols in a hundred characters. Prose has hardly any and most source code under 8; stray marks and table scraps have more.
+MOST_SYMBOLS = 8
 
 _FIELDS = [
     ("doc_id", pa.int64()), ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("script", pa.string()), ("n_tokens", pa.int64()),
-    ("chars_per_token", pa.float64()), ("byte_share", pa.float64()), ("token_entropy", pa.float64()),
+    ("chars_per_token", pa.float64()), ("byte_share", pa.float64()), ("token_entropy", pa.float64()), ("lang", pa.string()),
 ]
 _MEASURES = pa.schema(_FIELDS)
 
@@ -92,17 +99,19 @@ def tokeniser_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray) -> tupl
 def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band] | None = None) -> DataFrame:
     """Measure every whole text and say whether it may stay.
 
-    ``documents`` has ``doc_id`` and ``text``; ``model_file`` is a sentencepiece
+    ``documents`` has ``doc_id``, ``text`` and perhaps ``lang``; ``model_file`` is a sentencepiece
     vocabulary with byte fallback on the driver, sent to the executors. One row
     per document: counts of words, of their characters, of symbols, of repeated
     lines and of words in repeated runs of five; the script of most letters;
     characters per token, share of byte-fallback tokens and token entropy.
     ``base_failed`` marks texts under 10 words or with over 20% repeated words.
-    ``kept`` is true for the others if they keep to their script's :class:`Band`.
+    ``kept`` is true for the others if they hold at most :data:`MOST_SYMBOLS`
+    and keep to the :class:`Band` of their language. Texts in a language without
+    a band, or not in Latin letters, keep to the band of their script.
 
     A null or blank text has no words and fails. Repeated rows are returned as
     often as they come, an empty table gives an empty one, and other columns
-    are ignored. Bands are fixed, so a verdict depends on the text alone.
+    are ignored. Bands are fixed, so a verdict depends on the row alone.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -117,7 +126,8 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
             texts = [text or "" for text in batch.column(1).to_pylist()]
             raw = [text.encode("utf-8") for text in texts]
             rows = []
-            for doc_id, text, data, words in zip(batch.column(0).to_pylist(), texts, raw, word_hashes([data.split() for data in raw])):
+            columns = batch.column(0).to_pylist(), texts, raw, word_hashes([data.split() for data in raw]), batch.column(2).to_pylist()
+            for doc_id, text, data, words, lang in zip(*columns):
                 codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
                 gaps = int(((codes == 32) | ((codes >= 9) & (codes <= 13))).sum())
                 lines = [line for line in data.split(b"\n") if line.strip()]
@@ -125,23 +135,28 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
                 rows.append((
                     doc_id, len(words), len(codes) - gaps, sum(map(data.count, (b"#", b"*", b"$", b"%", b"&", b"|", b"<", b">"))),
                     len(lines) - len(set(lines)), repeated_words(words), dominant_script(codes), len(ids),
-                    *tokeniser_measures(ids, len(codes), is_byte),
+                    *tokeniser_measures(ids, len(codes), is_byte), lang,
                 ))
             columns = zip(*rows) if rows else [[]] * len(_FIELDS)
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, _FIELDS)], schema=_MEASURES)
 
-    measured = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
+    lang = "lower(regexp_extract(lang, '^[A-Za-z]+', 0))" if "lang" in documents.columns else "cast(null as string)"
+    measured = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", f"{lang} lang").mapInArrow(
         measure,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-        "n_tokens long, chars_per_token double, byte_share double, token_entropy double",
+        "n_tokens long, chars_per_token double, byte_share double, token_entropy double, lang string",
     )
+    bands = bands or BANDS
+    own_band = (F.col("script") == "latin") & F.col("lang").isin([name for name in bands if name not in dict(SCRIPTS).values()])
+    band_name = F.when(own_band, F.col("lang")).otherwise(F.col("script"))
     in_band = F.lit(False)
-    for script, band in (bands or BANDS).items():
+    for name, band in bands.items():
         in_band = in_band | (
-            (F.col("script") == script)
+            (band_name == name)
             & F.col("chars_per_token").between(band.least_chars_per_token, band.most_chars_per_token)
             & (F.col("byte_share") <= band.most_byte_share)
             & (F.col("token_entropy") >= band.least_entropy)
         )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(in_band, F.lit(False)))
+    clean = 100 * F.col("n_symbols") <= MOST_SYMBOLS * F.col("word_chars")
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & clean & F.coalesce(in_band, F.lit(False))).drop("lang")
