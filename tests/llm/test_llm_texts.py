@@ -135,6 +135,25 @@ def test_licenses_match_whatever_their_form(spark):
     assert find_licenses(rows_of(spark, []), known_licenses(spark)).count() == 0
 
 
+def test_licenses_match_with_titles_on_one_line_and_rewrapped(spark):
+    mit, isc = KNOWN_LICENSES["MIT"], KNOWN_LICENSES["ISC"]
+    items = "You must:\n (a) give a copy, and\n (b) mark changes, and\n (c) retain all notices, and\n (d) say so."
+    licenses = known_licenses(spark).unionByName(spark.createDataFrame([("items", items)], "license_id string, text string"))
+    texts = {
+        "MIT License\n\nCopyright (c) 2021 Jane Roe\n\n" + mit: ["MIT"],
+        "The MIT License (MIT)\n\n" + mit: ["MIT"],
+        "ISC License\n\n© 2021, Jane Roe <jane@example.org>\n" + isc: ["ISC"],
+        " ".join(("Copyright (c) 2021 Jane Roe\n" + mit).split()): ["MIT"],
+        " ".join(("BSD 3-Clause License\nCopyright (c) 2021, Roe Inc. All rights reserved. " + KNOWN_LICENSES["BSD-3-Clause"]).split()): ["BSD-3-Clause"],
+        " ".join(items.split()): ["items"],
+        items.replace(" (c) retain all notices, and\n", ""): [],
+        "Copyright (c) 2021 Jane Roe": [],
+    }
+    got = {r.doc_id: r for r in find_licenses(rows_of(spark, list(texts)), licenses).collect()}
+    assert [got[i].license_ids for i in range(len(texts))] == list(texts.values())
+    assert got[len(texts) - 1].digest is None
+
+
 def test_built_in_licenses_differ(spark):
     found = find_licenses(known_licenses(spark).selectExpr("license_id doc_id", "text"), known_licenses(spark)).collect()
     assert all(r.license_ids == [r.doc_id] for r in found) and len(found) == len(KNOWN_LICENSES)

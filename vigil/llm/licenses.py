@@ -32,9 +32,22 @@ SPELLINGS = {
     "https:": "http:",
 }
 
-#: A line that only names who holds the rights, or reserves them; such lines differ from copy to copy.
-RIGHTS_LINE = (
-    r"(?m)^[^\p{L}\p{N}(©\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|[<\[{:]|by )|\(c\)|©|all rights reserved)[^\n]*$"
+#: Words that a text goes on with after naming who holds the rights.
+_AFTER_NOTICE = (
+    "permission is|permission to use|redistribution and use|licensed under|everyone is permitted|all rights reserved|"
+    "this (?:program|library|software|font software|license|work|file|is free)|copyright c |copyright [0-9]{4}|"
+    "terms and conditions|apache license|mozilla public license|gnu (?:general|lesser|library|free)|boost software license|"
+    "creative commons|the artistic license|sil open font license"
+)
+#: Who holds the rights, in a text of words and single spaces; it differs from copy to copy, and so do its line breaks.
+RIGHTS_NOTICE = (
+    r"\bc(?:opyright ?(?:c |: ?|by |year |yyyy |dates |[0-9]{4})| [0-9]{4}\b)"
+    rf"(?:.{{0,300}}?(?=\b(?:{_AFTER_NOTICE}))|.{{0,100}}$)"
+)
+#: The title that many copies of a short licence start with.
+TITLE = (
+    r"^ ?(?:(?:the|mit|expat|isc|iscl|0bsd|bsd|new|revised|modified|simplified|free|or|zero|[0-4]|clause|"
+    r"internet systems consortium|licen[sc]e) )+"
 )
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -101,12 +114,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def canonical_digest(text: Column) -> Column:
-    """SHA-256 of a text without case, punctuation, spacing, rights lines and spelling variants.
+    """SHA-256 of a text without case, punctuation, spacing, title, rights notices and spelling variants.
 
     Null if nothing but such parts is left.
     """
-    plain = F.regexp_replace(F.lower(text), RIGHTS_LINE, "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}:]+", " ")
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("(c)")), r"[^\p{L}\p{N}:]+", " ")
+    plain = F.replace(F.regexp_replace(plain, RIGHTS_NOTICE, ""), F.lit("all rights reserved"), F.lit(""))
+    plain = F.regexp_replace(F.ltrim(plain), TITLE, "")
     plain = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), plain)
     plain = F.replace(F.replace(plain, F.lit(" "), F.lit("")), F.lit(":"), F.lit(""))
     return F.when(F.length(plain) > 0, F.sha2(plain, 256))
