@@ -154,6 +154,17 @@ def test_licenses_match_with_titles_on_one_line_and_rewrapped(spark):
     assert got[len(texts) - 1].digest is None
 
 
+def test_longer_licenses_are_built_in(spark):
+    longer = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [KNOWN_LICENSES[name] for name in longer]
+    texts += [" ".join(text.split()) for text in texts]
+    apache = texts[0].replace("[yyyy] [name of copyright owner]", "2021 Jane Roe")
+    terms = apache[: apache.index("APPENDIX")]
+    texts += [apache, terms, terms.replace("END OF TERMS AND CONDITIONS", ""), terms + "But not for you."]
+    got = {r.doc_id: r.license_ids for r in find_licenses(rows_of(spark, texts), known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [[name] for name in longer * 2 + ["Apache-2.0"] * 3] + [[]]
+
+
 def test_built_in_licenses_differ(spark):
     found = find_licenses(known_licenses(spark).selectExpr("license_id doc_id", "text"), known_licenses(spark)).collect()
     assert all(r.license_ids == [r.doc_id] for r in found) and len(found) == len(KNOWN_LICENSES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ SPELLINGS = {
     "recognise": "recognize",
     "whilst": "while",
     "wilful": "willful",
+    "www apache org licenses license 2 0": "www apache org licenses",
     "https:": "http:",
 }
 
@@ -37,11 +39,11 @@ _AFTER_NOTICE = (
     "permission is|permission to use|redistribution and use|licensed under|everyone is permitted|all rights reserved|"
     "this (?:program|library|software|font software|license|work|file|is free)|copyright c |copyright [0-9]{4}|"
     "terms and conditions|apache license|mozilla public license|gnu (?:general|lesser|library|free)|boost software license|"
-    "creative commons|the artistic license|sil open font license"
+    "creative commons|attribution sharealike|the artistic license|sil open font license"
 )
 #: Who holds the rights, in a text of words and single spaces; it differs from copy to copy, and so do its line breaks.
 RIGHTS_NOTICE = (
-    r"\bc(?:opyright ?(?:c |: ?|by |year |yyyy |dates |[0-9]{4})| [0-9]{4}\b)"
+    r"(?:^ ?copyright |\bc(?:opyright ?(?:c |: ?|by |year |yyyy |dates |[0-9]{4})| [0-9]{4}\b))"
     rf"(?:.{{0,300}}?(?=\b(?:{_AFTER_NOTICE}))|.{{0,100}}$)"
 )
 #: The title that many copies of a short licence start with.
@@ -96,7 +98,7 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Short public licences by their SPDX name. Longer ones can be given as a table.
+#: Public licences by their SPDX name; the longer ones lie in a folder of text files.
 KNOWN_LICENSES = {
     "0BSD": _ISC_GRANT.format(condition="") + "\n\n" + _ISC_WARRANTY,
     "BSD-2-Clause": _BSD_GRANT + _BSD_WARRANTY,
@@ -106,6 +108,9 @@ KNOWN_LICENSES = {
     ) + "\n\n" + _ISC_WARRANTY,
     "MIT": _MIT,
 }
+_LONGER = files("vigil.llm").joinpath("license_texts")
+if _LONGER.is_dir():  # Python workers get the code alone
+    KNOWN_LICENSES |= {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in _LONGER.iterdir()}
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -113,6 +118,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(KNOWN_LICENSES.items()), "license_id string, text string")
 
 
+def _whole_and_terms(text: Column) -> Column:
+    """A licence, and its terms without the advice that follows them, with and without their closing line."""
+    end = r"(?is)(\bend\s+of\s+terms\s+and\s+conditions\b).*"
+    return F.array_distinct(F.array(text, F.regexp_replace(text, end, "$1"), F.regexp_replace(text, end, "")))
+
+
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of a text without case, punctuation, spacing, title, rights notices and spelling variants.
 
@@ -134,10 +145,12 @@ def find_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     ``license_ids``, the sorted licences with that digest. A text that is null,
     empty or only punctuation has a null digest and no licence; repeated rows
     are returned as often as they come; other columns are ignored. Only
-    digests are joined, never texts.
+    digests are joined, never texts. A licence also matches without the advice
+    on its use that follows the end of its terms.
     """
     known = (
-        licenses.select("license_id", canonical_digest(F.col("text")).alias("digest"))
+        licenses.select("license_id", F.explode(_whole_and_terms(F.col("text"))).alias("text"))
+        .select("license_id", canonical_digest(F.col("text")).alias("digest"))
         .where("digest is not null and license_id is not null")
         .groupBy("digest")
         .agg(F.array_sort(F.collect_set("license_id")).alias("license_ids"))
