@@ -98,6 +98,17 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sum(len(h) > 1 for h in homes.values()) <= 2
 
 
+@pytest.mark.parametrize("large", [0, 4000])
+def test_shards_keep_small_links_whole_beside_a_large_one(spark, large):
+    links = [f"group{i // 4}" for i in range(8000)] + ["large"] * large
+    got = balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link string")).collect()
+    homes, sizes = defaultdict(set), Counter(r.shard for r in got)
+    for r in got:
+        homes[r.link].add(r.shard)
+    assert len(got) == len(links) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(len(h) > 1 for link, h in homes.items() if link != "large") <= (0 if large else 8)
+
+
 @pytest.mark.parametrize("links", [["one"] * 50, [None] * 5, []])
 def test_shards_of_one_group_of_few_rows_and_of_none(spark, links):
     got = balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link string")).collect()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vigil.llm.tables import running_total, written
 
 _BUCKETS = 1024
+#: A link with over one such part of a shard's rows is numbered in as many parts.
+_PARTS = 64
 
 
 def _spread(*values: Column) -> Column:
@@ -15,14 +17,19 @@ def _spread(*values: Column) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _moved(rows: DataFrame, shards: int, turn: int) -> DataFrame:
-    """One round: rows go where most of their linked rows are, as far as there is room."""
+def _moved(rows: DataFrame, shards: int, most: int, turn: int | None) -> DataFrame:
+    """One round: rows go where most of their linked rows are, as far as there is room.
+
+    Links of over ``most`` rows have no wish. Without a ``turn`` every wish is granted.
+    """
     votes = (
         rows.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
         .groupBy("link").agg(F.sum("n").alias("members"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wish"))
-        .where("members > 1").select("link", "wish")
+        .where(F.col("members").between(2, most)).select("link", "wish")
     )
     asked = rows.join(votes, "link", "left")
+    if turn is None:
+        return asked.withColumn("shard", F.coalesce("wish", "shard")).drop("wish")
     # At most shards * (shards + 1) rows. Single rows don't fill a shard, since they can still be passed on.
     flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
     quota = (
@@ -48,12 +55,13 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3) -> D
     shard, and every link between rows of two shards counts as cut. All rows
     start in a shard drawn from the hash of ``doc_id``.
     In each round the rows of a link ask to join the shard that holds most of
-    them; a shard admits as many as its quota leaves room for. At the end
-    over-full shards pass rows to the others: first rows linked with nothing,
-    then as few others as possible. ``slot`` numbers a shard's rows from 0.
+    them; a shard admits as many as its quota leaves room for. Links that are
+    still split then join in any case. At the end over-full shards pass rows to
+    the others: first rows that stand alone, then link after link, so that only
+    a link at the edge of a shard is cut. ``slot`` numbers a shard's rows from 0.
 
     Rows without a link stand alone. A link that holds more rows than a shard
-    may take is split. Repeated rows are kept and get slots of their own. An
+    may take is split, and its rows fill up the shards like those that stand alone. Repeated rows are kept and get slots of their own. An
     empty table gives an empty one. Other columns are kept; ``shard`` and
     ``slot`` are replaced. No link is expanded into pairs, and every round
     writes its table, so a lost executor doesn't start it all over.
@@ -61,16 +69,24 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3) -> D
     rows = documents.drop("shard", "slot").withColumn(
         "shard", F.floor(_spread(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(-1)) * shards).cast("int")
     )
-    for turn in range(rounds):
-        rows = written(_moved(rows, shards, turn), "shard-round")
-    linked = rows.where("link is not null").groupBy("link").agg((F.count("*") > 1).alias("linked"))
+    rows = written(rows, "shard-start")
+    most = rows.count() // shards
+    for turn in [*range(rounds), None]:
+        rows = written(_moved(rows, shards, most, turn), "shard-round")
+    linked = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where(F.col("members").between(2, most))
+    part = F.pmod(F.xxhash64("link"), F.lit(1 << 40)) * _PARTS + F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))
     rows = (
         rows.join(linked, "link", "left")
-        # Linked rows take the low slots, so that single ones are the first to be passed on.
-        .withColumn("bucket", F.when(F.col("linked"), 0).otherwise(_BUCKETS) + F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)))
-        .withColumn("one", F.lit(1)).drop("linked")
+        # Linked rows take the low slots, link after link, so that others are the first to be passed on.
+        .withColumn(
+            "bucket",
+            F.when(F.col("members") * _PARTS > most, -1 - part)
+            .when(F.col("members").isNotNull(), F.pmod(F.xxhash64("link"), F.lit(_BUCKETS)))
+            .otherwise(_BUCKETS + F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS))),
+        )
+        .withColumn("one", F.lit(1)).drop("members")
     )
-    rows = running_total(rows, "shard", "bucket", ["doc_id"], "one", "slot").drop("bucket", "one")
+    rows = running_total(rows, "shard", "bucket", ["link", "doc_id"], "one", "slot").drop("bucket", "one")
     rows = written(rows, "shard-slots")
     held = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}  # one row a shard
     total = sum(held.values())
