@@ -122,7 +122,8 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         # Line breaks and the like are always single bytes; only parts of other characters are a fallback.
         is_byte = np.array([pieces.is_byte(i) and int(pieces.id_to_piece(i)[1:-1], 16) > 127 for i in range(pieces.get_piece_size())])
-        for batch in batches:
+        # Words take many times the memory of their text, so only those of a few texts are held at once.
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             raw = [text.encode("utf-8") for text in texts]
             rows = []
