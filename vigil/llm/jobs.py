@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.conversation_trie import conversation_trie
+from vigil.llm.divergence import source_divergence
 from vigil.llm.fertility import fertility_rules
 from vigil.llm.mixing import mix_sources
 from vigil.llm.overlap import overlap_components
@@ -18,9 +20,19 @@ from vigil.llm.packing import pack_documents
 from vigil.llm.repeats import remove_repeats
 from vigil.llm.sharding import balanced_shards
 from vigil.llm.token_counts import count_tokens
+from vigil.llm.url_filter import Rule, judge_urls
 from vigil.llm.vectors import nearest_vectors
 from vigil.sources.tables import read_table
 
+#: Sites whose pages are known to be wanted or not; they decide their own pages and teach the filter about the others.
+SITES = [
+    Rule("allow", "com/"),
+    Rule("block", "example.com/en/"),
+    Rule("allow", "www.example.com/en/"),
+    Rule("block", "net/es/"),
+    Rule("block", "net/fr/"),
+]
+
 
 def vocabulary(name: str) -> str:
     """The path of a public vocabulary file."""
@@ -76,3 +88,18 @@ def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur elsewhere."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def source_divergence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def conversation_trie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beginning that conversations share, and the bytes saved by holding it once."""
+    return conversation_trie(read_table(spark, data_dir, "conversations"))
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may stay, by its URL."""
+    return judge_urls(read_table(spark, data_dir, "pages"), SITES)
