@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from vigil.llm.words import words_of
+from vigil.llm.words import slices, words_of
 from vigil.session import ship_package
 
 #: No token of the vocabulary holds one of these characters or depends on what lies beyond it.
@@ -66,6 +67,8 @@ def count_tokens(
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core; further threads of the library would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -75,22 +78,21 @@ def count_tokens(
             offsets = tokenizer.encode(text, add_special_tokens=False).offsets
             return np.array([start for start, _ in offsets], dtype=np.int64)
 
-        for batch in batches:
-            counts = []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                if len(text) > chunk:
-                    counts.append(count_in_chunks(text, starts_of, chunk, overlap))
-                    continue
-                words = words_of(text)
-                new = [word for word in set(words) if word not in known]
-                if len(known) + len(new) > known_words:
-                    known.clear()
-                    new = list(set(words))
-                if new:
-                    encoded = tokenizer.encode_batch_fast([word.decode("utf-8", "surrogatepass") for word in new], add_special_tokens=False)
-                    known.update(zip(new, map(len, encoded)))
-                counts.append(sum(map(known.__getitem__, words)))
+        for batch in slices(batches, text=1):
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            documents = [words_of(text) if len(text) <= chunk else [] for text in texts]
+            words = set().union(*documents)
+            new = [word for word in words if word not in known]
+            if len(known) + len(new) > known_words:
+                known.clear()
+                new = list(words)
+            if new:
+                encoded = tokenizer.encode_batch_fast([word.decode("utf-8", "surrogatepass") for word in new], add_special_tokens=False)
+                known.update(zip(new, map(len, encoded)))
+            counts = [
+                sum(map(known.__getitem__, found)) if len(text) <= chunk else count_in_chunks(text, starts_of, chunk, overlap)
+                for text, found in zip(texts, documents)
+            ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], schema=_COUNTS)
 
     return (

@@ -11,11 +11,28 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Odd 64-bit constants with evenly spread bits; they mix the hashes of neighbouring words.
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+def slices(batches: Iterable[pa.RecordBatch], text: int, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column ``text`` holds about ``most_bytes`` at most, or one row.
+
+    Words take many times the memory of their text, so only those of a few texts are held at once.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        upto, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = upto[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(upto, before + most_bytes, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of one text as UTF-8; none for null."""
     return text.encode("utf-8", "surrogatepass").split() if text else []
