@@ -6,10 +6,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigil.llm.fertility import fertility_rules
-from vigil.llm.licenses import KNOWN_LICENSES, find_licenses, known_licenses
+from vigil.llm.licenses import KNOWN_LICENSES, find_licenses, known_licenses, license_texts
 from vigil.llm.packing import pack_documents
 from vigil.llm.token_counts import count_in_chunks, count_tokens
 
@@ -74,6 +75,12 @@ def test_packing_places_every_token_once(spark, limits):
         assert all((n := sum(p.length for p in own)) == tokens or n & (n - 1) == 0 for own in sequences.values())
 
 
+def test_short_documents_leave_little_padding(spark):
+    pieces = pack_documents(rows_of(spark, ["word " * (i % 20) for i in range(6000)]).coalesce(1), vocabulary("byte_bpe_50k.tiktoken"), segments=2048)
+    lengths = [r.n for r in pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert sum(n if n.bit_count() == 1 else 2048 for n in lengths) < 1.02 * sum(lengths)
+
+
 def test_packing_of_nothing(spark):
     assert pack_documents(rows_of(spark, []), vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
@@ -154,9 +161,15 @@ def test_licenses_match_with_titles_on_one_line_and_rewrapped(spark):
     assert got[len(texts) - 1].digest is None
 
 
+def test_titles_of_any_length_are_dropped(spark):
+    titles = ["free " * 100_000, "free " * 100_000 + KNOWN_LICENSES["MIT"], "mit license\n" * 5_000 + "x " * 100_000]
+    got = {r.doc_id: r for r in find_licenses(rows_of(spark, titles), known_licenses(spark)).collect()}
+    assert got[0].digest is None and got[1].license_ids == ["MIT"] and got[2].license_ids == []
+
+
 def test_longer_licenses_are_built_in(spark):
     longer = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
-    texts = [KNOWN_LICENSES[name] for name in longer]
+    texts = [license_texts()[name] for name in longer]
     texts += [" ".join(text.split()) for text in texts]
     apache = texts[0].replace("[yyyy] [name of copyright owner]", "2021 Jane Roe")
     terms = apache[: apache.index("APPENDIX")]
@@ -167,4 +180,4 @@ def test_longer_licenses_are_built_in(spark):
 
 def test_built_in_licenses_differ(spark):
     found = find_licenses(known_licenses(spark).selectExpr("license_id doc_id", "text"), known_licenses(spark)).collect()
-    assert all(r.license_ids == [r.doc_id] for r in found) and len(found) == len(KNOWN_LICENSES)
+    assert all(r.license_ids == [r.doc_id] for r in found) and len(found) == len(license_texts())

@@ -46,10 +46,10 @@ RIGHTS_NOTICE = (
     r"(?:^ ?copyright |\bc(?:opyright ?(?:c |: ?|by |year |yyyy |dates |[0-9]{4})| [0-9]{4}\b))"
     rf"(?:.{{0,300}}?(?=\b(?:{_AFTER_NOTICE}))|.{{0,100}}$)"
 )
-#: The title that many copies of a short licence start with.
+#: The title that many copies of a short licence start with. The last + keeps the matcher from recursing on every word.
 TITLE = (
     r"^ ?(?:(?:the|mit|expat|isc|iscl|0bsd|bsd|new|revised|modified|simplified|free|or|zero|[0-4]|clause|"
-    r"internet systems consortium|licen[sc]e) )+"
+    r"internet systems consortium|licen[sc]e) )++"
 )
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -108,14 +108,17 @@ KNOWN_LICENSES = {
     ) + "\n\n" + _ISC_WARRANTY,
     "MIT": _MIT,
 }
-_LONGER = files("vigil.llm").joinpath("license_texts")
-if _LONGER.is_dir():  # Python workers get the code alone
-    KNOWN_LICENSES |= {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in _LONGER.iterdir()}
+
+
+def license_texts() -> dict[str, str]:
+    """All built-in licences; fails where the folder of the longer ones is missing, since a lookup would miss them."""
+    longer = files("vigil.llm").joinpath("license_texts")
+    return KNOWN_LICENSES | {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in longer.iterdir()}
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licences as a table of ``license_id`` and ``text``."""
-    return spark.createDataFrame(sorted(KNOWN_LICENSES.items()), "license_id string, text string")
+    return spark.createDataFrame(sorted(license_texts().items()), "license_id string, text string")
 
 
 def _whole_and_terms(text: Column) -> Column:
