@@ -2,13 +2,14 @@
 
 import hashlib
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from vigil.llm.mixing import mix_sources
+from vigil.llm.mixing import golden_steps, mix_sources, source_ranges
 from vigil.llm.overlap import overlap_components
 from vigil.llm.preferences import preference_rows
 from vigil.llm.repeats import remove_repeats
@@ -181,6 +182,16 @@ def test_mix_meets_its_targets(spark):
     assert again.exceptAll(pieces).count() == 0
 
 
+def test_sources_of_one_block_keep_a_slot_among_billions(spark):
+    blocks = [1, 10**12, 1, 3 * 10**11, 1]
+    places, step = golden_steps(4 * sum(blocks))
+    assert math.gcd(places, step) == 1 and places >= 4 * sum(blocks)  # so every place is visited once
+    targets = spark.createDataFrame(list(enumerate(blocks)), "source_no int, blocks long")
+    ranges = sorted(source_ranges(targets, places, sum(blocks)).collect())
+    assert [r["from"] for r in ranges] == [0, *(r.upto for r in ranges[:-1])] and ranges[-1].upto == places
+    assert all(r.upto - r["from"] >= r.blocks for r in ranges)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "", "a")]])
 def test_mix_without_words(spark, rows):
     documents, pieces = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import running_total, word_count, written
 
-#: Fractional part of the golden ratio; its multiples modulo 1 leave no large gaps.
-GOLDEN = (math.sqrt(5) - 1) / 2
-#: Parts into which [0, 1) is cut to find a point's source by an equality join.
+#: Parts into which the places are cut to find a point's source by an equality join.
 _CELLS = 4096
 #: Rows of a source are summed in so many buckets, slots in runs of so many.
 _BUCKETS, _SLOT_RUN = 1024, 65536
@@ -46,33 +44,54 @@ def source_targets(documents: DataFrame, weights: tuple[float, ...], share: floa
     )
 
 
+def golden_steps(least: int) -> tuple[int, int]:
+    """A number of places, at least ``least``, and a step that visits them all, evenly from the start.
+
+    They are neighbouring Fibonacci numbers. Their ratio is the golden one as
+    nearly as whole numbers allow, so early points leave no large gaps, and
+    they have no common divisor, so no place is met twice in a round.
+    """
+    step, places = 1, 2
+    while places < least:
+        step, places = places, step + places
+    return places, step
+
+
+def source_ranges(targets: DataFrame, places: int, total: int) -> DataFrame:
+    """Cut ``places`` into one range for each source, as long as its share of all ``total`` blocks: ``from`` and ``upto``."""
+    order = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
+
+    def place(blocks: Column) -> Column:
+        return F.call_function("div", blocks.cast("decimal(19,0)") * F.lit(places).cast("decimal(19,0)"), F.lit(total).cast("decimal(19,0)"))
+
+    upto = F.sum("blocks").over(order)
+    return targets.select("source_no", "blocks", place(upto - F.col("blocks")).alias("from"), place(upto).alias("upto"))
+
+
 def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     """The order in which blocks are read: ``slot``, ``source_no``, ``block``.
 
-    Slot i takes the source into whose part of [0, 1) the i-th multiple of the
-    golden ratio falls; parts are as wide as the numbers of blocks. The n-th
-    slot of a source reads its n-th block, and slots beyond its last block stay
-    empty. With four times as many points as blocks, neighbouring points lie
-    less than half a block's width apart, so every block gets a slot.
+    Places are dealt to the sources in ranges as long as their numbers of
+    blocks, and slot i takes the source of the i-th place that
+    :func:`golden_steps` visits. The n-th slot of a source reads its n-th
+    block, and slots beyond its last block stay empty. All places are visited
+    once, and there are four for each block, so every block gets a slot.
     """
     spark = targets.sparkSession
     targets = targets.where("target > 0").withColumn("blocks", F.ceil(F.col("target") / block_words))
     total = targets.agg(F.sum("blocks")).first()[0]
     if not total:
         return spark.createDataFrame([], "slot long, source_no int, block long")
-    order = Window.orderBy("source_no")
-    parts = (
-        targets.withColumn("upto", F.sum("blocks").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("from", (F.col("upto") - F.col("blocks")) / total)
-        .withColumn("upto", F.col("upto") / total)
-        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("upto") * _CELLS))))
-        .select("source_no", "from", "upto", "cell", "blocks")
-    )
-    points = spark.range(4 * total).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
+    places, step = golden_steps(4 * total)
+    width = -(-places // _CELLS)
+    cells = F.sequence(F.floor(F.col("from") / width), F.floor((F.col("upto") - 1) / width))
+    ranges = source_ranges(targets, places, total).withColumn("cell", F.explode(cells))
+    place = (F.col("id").cast("decimal(19,0)") * F.lit(step).cast("decimal(19,0)") % F.lit(places).cast("decimal(19,0)")).cast("long")
     drawn = (
-        points.withColumn("cell", F.floor(F.col("point") * _CELLS))
-        .join(parts, "cell")
-        .where("point >= from and point < upto")
+        spark.range(places).select(F.col("id").alias("slot"), place.alias("place"))
+        .withColumn("cell", F.floor(F.col("place") / width))
+        .join(ranges, "cell")
+        .where("place >= from and place < upto")
         .select("slot", "source_no", "blocks", F.floor(F.col("slot") / _SLOT_RUN).alias("run"), F.lit(1).alias("one"))
     )
     return running_total(drawn, "source_no", "run", ["slot"], "one", "block").where("block < blocks").select("slot", "source_no", "block")
