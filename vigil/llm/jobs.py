@@ -69,15 +69,20 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the weighted mix takes."""
+    """How many words of every document the weighted mix takes, and the slot of the mix in which its first ones stand."""
     documents, pieces = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    return documents.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
+    )
 
 
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of every document, packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), special={"<|endoftext|>": 50256})
+    # As many segments as tokens: many short documents may share a sequence, so that little is padded.
+    return pack_documents(
+        read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), segments=2048, special={"<|endoftext|>": 50256}
+    )
 
 
 def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
