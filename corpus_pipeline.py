@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the weighted mix takes, as often as it takes them.
+    """The documents that the weighted mix takes, as often as it takes them and in its order.
 
     Where a source's share ends within a document, only its first words stay.
     Rows with one ``doc_id`` share the words taken under it. Documents without
@@ -52,15 +52,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     sizes, pieces = mix_sources(docs)
     held = sizes.groupBy("doc_id").agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
-    taken = pieces.groupBy("doc_id", "pass").agg(F.sum("length").alias("_taken")).drop("pass").join(held, "doc_id")
+    taken = pieces.groupBy("doc_id", "pass").agg(F.sum("length").alias("_taken"), F.min("slot").alias("_slot")).drop("pass").join(held, "doc_id")
     words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), WORD_GAP)
     text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), (F.col("_taken") / F.col("_rows")).cast("int")), " "))
-    return docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    mixed = docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.repartitionByRange("_slot").sortWithinPartitions("_slot", "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 2,048 tokens."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), special={"<|endoftext|>": 50256})
+    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), segments=2048, special={"<|endoftext|>": 50256})
 
 
 STAGES = [
