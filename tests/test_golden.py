@@ -10,8 +10,7 @@ from hypothesis import strategies as st
 
 from vigil.operators import classes, summaries, verdicts
 from vigil.operators.current import resolve_current_messages
-from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
-from vigil.sources.tables import read_published
+from vigil.schemas import STORE_SCHEMA
 
 
 def ts(text):
@@ -153,16 +152,16 @@ def test_properties_over_generated_stores(spark, rows):
 
 
 def test_refresh_replaces_tables_and_drops_stale_keys(spark, tmp_path):
-    from vigil.plans.summaries import SUMMARY_TABLES, query_stats, refresh_summaries
+    from vigil.plans.summaries import published_summaries, query_stats, refresh_summaries
 
-    paths = {name: str(tmp_path / name) for name in SUMMARY_TABLES}
+    paths = str(tmp_path)
     store = golden_store(spark)
     first = {r["table_name"]: r["row_count"] for r in refresh_summaries(spark, store, paths).collect()}
     assert first == {"time_series": 5, "class_stats": 4, "avg_probs": 4, "day_stats": 4, "product_category_stats": 3}
     only_clean = store.where("message_id in ('m1', 'm7', 'm8')")
     second = {r["table_name"]: r["row_count"] for r in refresh_summaries(spark, only_clean, paths).collect()}
     assert second["product_category_stats"] == 0 and second["class_stats"] == 1
-    assert read_published(spark, paths["product_category_stats"], SUMMARY_SCHEMAS["product_category_stats"]).count() == 0
+    assert published_summaries(spark, paths)["product_category_stats"].count() == 0
     kpis = query_stats(spark, "SELECT sum(cnt) AS total FROM class_stats", paths).collect()[0]
     assert kpis["total"] == 3
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
+from vigil.operators.reports import DASHBOARD_PAGE_SQL
 from vigil.operators.summaries import CLASS_STATS_SQL
 from vigil.plans import live as jobs
 from vigil.plans import summaries as summary_jobs
@@ -18,6 +19,7 @@ CASES = [
     (jobs.stream_hourly_class_counts_job, jobs.HOURLY_CLASS_COUNTS_SQL),
     (jobs.stream_reject_counts_job, jobs.STREAM_REJECT_COUNTS_SQL),
     (jobs.stream_refresh_summaries_job, jobs.SUMMARY_ROW_COUNTS_SQL),
+    (summary_jobs.dashboard_page_job, DASHBOARD_PAGE_SQL),
     (summary_jobs.refresh_summaries_job, jobs.SUMMARY_ROW_COUNTS_SQL),
 ]
 

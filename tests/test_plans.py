@@ -6,7 +6,8 @@ import contextlib
 import io
 
 from conftest import sf_dir
-from vigil.plans import analytics, live, summaries, texts
+from vigil.operators import envelopes
+from vigil.plans import analytics, ingest, live, summaries, texts
 
 
 def plan_of(df) -> str:
@@ -44,3 +45,11 @@ def test_python_udfs_run_once(spark):
     assert campaigns.count("ArrowEvalPython (") == 1
     scored = plan_of(live.word_list_scorer_job(spark, folder))
     assert scored.count("ArrowEvalPython (") == 1
+
+
+def test_topic_records_are_parsed_once(spark):
+    folder = sf_dir("sf0.001")
+    accepted = envelopes.accepted_records(envelopes.conform_with_arrival(envelopes.decode_envelopes(ingest.topic_records(spark, folder))))
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # Twice for the fields and their exact numbers, twice to tell whether the text is valid.
+    assert plan.count("from_json(") == 4

@@ -9,12 +9,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
-from vigil.operators import summaries
+from conftest import assert_same_rows, rows_of_spark, sf_dir
+from vigil.operators import revisions, summaries
 from vigil.operators.current import resolve_current_messages
 from vigil.plans import live
-from vigil.schemas import STORE_SCHEMA
-from vigil.streaming import ingest
+from vigil.plans.summaries import published_summaries
+from vigil.schemas import STORE_SCHEMA, TOPIC_SCHEMA
+from vigil.streaming import ingest, replay
 from vigil.streaming import summaries as stream
 
 
@@ -88,3 +89,56 @@ def test_ingest_in_batches_equals_backlog(spark):
     assert streamed.select(*fixed).exceptAll(batch.select(*fixed)).count() == 0
     quarantine = ingest.read_quarantine(spark, f"{root}/q")
     assert quarantine.count() == quarantine.select("partition", "offset").distinct().count()
+
+
+def test_summaries_kept_by_changes_equal_a_full_refresh(spark):
+    # Made-up scores: no number, infinite, and a message whose later version is unscored.
+    more = [("d", None, "x", None, {"insult": float("nan"), "threat": 0.2}, None, 1, 0, 3), ("e", None, "x", "k", {"threat": float("inf"), "insult": 0.1}, t(5), 1, 0, 4),
+            ("f", None, "x", "k", {"insult": None, "non-toxic": 0.7}, t(6), 1, 0, 6)]
+    frames = [spark.createDataFrame(rows, STORE_SCHEMA) for rows in (ROWS[0] + more, ROWS[1], ROWS[2] + [("d", None, "x", None, {"insult": 0.3}, None, 7, 0, 13)])]
+    root = tempfile.mkdtemp(prefix="live-")
+    query = stream.stream_refresh_summaries(stream.read_store_stream(spark, land(spark, frames), max_files=1), f"{root}/parts", f"{root}/tables", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    current = resolve_current_messages(frames[0].unionByName(frames[1]).unionByName(frames[2]))
+    published = published_summaries(spark, f"{root}/tables")
+    for name, table in published.items():
+        assert_same_rows(rows_of_spark(table), rows_of_spark(getattr(summaries, name)(current).select(*table.columns)))
+
+
+def test_keyed_table_keeps_the_newest_record(spark):
+    # Made-up topic records of two messages, each time one of them older than one already stored.
+    def record(key, offset, text, hour=1):
+        value = f'{{"text": {text}, "user_id": "u", "created_at": "2024-01-01T00:00:00Z", "product_category": "c"}}'
+        return key.encode(), value.encode(), "topic", 0, offset, t(hour), 0
+
+    batches = [[record("a", 5, '"new"'), record("b", 1, '"old"')], [record("a", 2, '"old"'), record("b", 7, '"new"')], [record("b", 9, "null"), record("a", 3, '"older"')]]
+    frames = [spark.createDataFrame(rows, TOPIC_SCHEMA) for rows in batches]
+    scorer = lambda df: df.withColumn("classes", F.create_map(F.lit("insult"), F.lit(1.0)))
+    for order in ([0, 1, 2], [2, 1, 0], [1, 0, 1, 2, 0]):  # also replayed
+        root = tempfile.mkdtemp(prefix="keyed-")
+        table = ingest.keyed_files(f"{root}/keyed")
+        for i in order:
+            ingest.process_topic_batch(frames[i], i, scorer, f"{root}/store", f"{root}/quarantine", table.write)
+        kept = {r.message_id: r.text for r in table.read(spark).collect()}
+        assert kept == {r.message_id: r.text for r in ingest.read_ingested_store(spark, f"{root}/store").collect()} == {"a": "new", "b": "new"}
+    assert newest_texts(spark, root, table, scorer) == {"a": "new", "b": "repaired"}
+
+
+def newest_texts(spark, root, table, scorer):
+    """Restore a quarantined record that is newer than the stored one."""
+    # Made up: the field's name is in capitals, which a repair accepts.
+    value = b'{"TEXT": "repaired", "created_at": "2024-01-01T00:00:00Z"}'
+    late = spark.createDataFrame([(b"b", value, "topic", 0, 11, t(2), 0), (b"a", value, "topic", 0, 4, t(2), 0)], TOPIC_SCHEMA)
+    ingest.process_topic_batch(late, 3, scorer, f"{root}/store", f"{root}/quarantine", table.write)
+    replay.replay_quarantined_records(spark, f"{root}/store", f"{root}/quarantine", scorer, table.write)
+    return {r.message_id: r.text for r in table.read(spark).collect()}
+
+
+def test_values_that_differ_between_keyed_tables(spark):
+    schema = "message_id string, text string, classes map<string,double>"
+    nan = float("nan")
+    before = [("a", "x", {"i": 1.0, "j": nan}), ("b", None, None), ("c", "x ", {"i": 1.0}), ("gone", "x", None)]
+    after = [("a", "x", {"j": nan, "i": 1.0}), ("b", "", None), ("c", "x", {"i": 0.5}), ("new", None, None)]
+    found = revisions.changed_values(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    assert {r.message_id: r.changed for r in found} == {"b": ["text"], "c": ["classes", "text"], "new": ["classes", "text"]}

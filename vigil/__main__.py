@@ -15,7 +15,7 @@ import importlib
 
 from vigil.session import build_session
 
-PLAN_MODULES = ("summaries", "ingest", "scoring", "store", "analytics", "texts", "live", "corpus")
+PLAN_MODULES = ("summaries", "ingest", "scoring", "store", "analytics", "texts", "live", "corpus", "upkeep")
 
 
 def find_job(name: str):

@@ -44,9 +44,12 @@ def parse_payload(decoded: DataFrame) -> DataFrame:
     """
     value = F.col("value_text")
     payload, numbers = fields_as_text(value, PAYLOAD_SCHEMA)
+    # Filters on generated columns stay above them. Otherwise every later filter would repeat the parsing for each use of a field.
+    parsed = F.array(F.struct(payload.alias("payload"), numbers.alias("numbers"), is_json_object(value).alias("is_object")))
+    rows = decoded.select("*", F.inline(parsed))
     present = value.isNotNull() & (value != F.lit(""))
-    corrupt = present & (payload["_corrupt_record"].isNotNull() | ~is_json_object(value))
-    return decoded.withColumns({"payload": payload, "numbers": numbers, "corrupt": corrupt})
+    corrupt = present & (F.col("payload._corrupt_record").isNotNull() | ~F.col("is_object"))
+    return rows.withColumn("corrupt", corrupt).drop("is_object")
 
 
 def flatten_message(parsed: DataFrame, keep_raw: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ collapsed map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.scores import is_scored, top_entry
@@ -172,6 +172,25 @@ _TOP_OF = (
     "(SELECT e.key FROM (SELECT unnest(map_entries({m})) AS e) ORDER BY e.value DESC NULLS LAST, e.key LIMIT 1)"
 )
 
+def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Messages whose values differ between two keyed tables with the same columns.
+
+    One row per such message of ``after``: ``message_id``, ``changed`` (the names
+    of the differing columns, sorted) and its columns in ``after``. Null equals
+    only null, NaN equals NaN, and the order of map entries doesn't matter.
+    """
+    names = [c for c in after.columns if c != "message_id"]
+
+    def plain(table: str, name: str) -> Column:
+        column = F.col(f"{table}.{name}")
+        return F.sort_array(F.map_entries(column)) if name == "classes" else column
+
+    differing = F.array(*[F.when(~plain("before", c).eqNullSafe(plain("after", c)), F.lit(c)) for c in sorted(names)])
+    missing = F.col("before.message_id").isNull()
+    changed = F.when(missing, F.array(*map(F.lit, sorted(names)))).otherwise(F.array_compact(differing))
+    both = after.alias("after").join(before.alias("before"), F.col("after.message_id") == F.col("before.message_id"), "left")
+    return both.select("after.message_id", changed.alias("changed"), *[f"after.{c}" for c in names]).where(F.size("changed") > 0)
+
 # Reference SQL (DuckDB) for the store audits.
 CHANGED_MESSAGES_SINCE_SQL = f"""
 WITH current_messages AS ({CURRENT_MESSAGES_SQL}),

@@ -7,7 +7,7 @@ collapse even a very hot key before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.times import utc_date, utc_minute_of_day
@@ -73,6 +73,59 @@ def product_category_stats(current: DataFrame) -> DataFrame:
     )
 
 
+#: Sums from which all summary tables follow: ``key`` is the date, minute or category of a table that has one.
+PARTS_SCHEMA = "part STRING, key STRING, class STRING, cnt BIGINT, total DECIMAL(38,18)"
+
+
+def summary_parts(current: DataFrame, sign: int = 1) -> DataFrame:
+    """The contributions of some messages to the summary tables, as sums that can be added up.
+
+    With ``sign`` -1 they take these messages out again. Probabilities are summed as decimals, so
+    nothing is left of a message that was added and taken out; those that are no finite
+    numbers are counted by their name in ``key``.
+    """
+
+    def entry(part: str, key: Column | None = None) -> Column:
+        return F.struct(F.lit(part).alias("part"), (F.lit(None) if key is None else key).cast("string").alias("key"))
+
+    counts = with_top_class(current).select(
+        F.explode(F.array(
+            entry("class_stats"), entry("time_series", utc_date(F.col("created_at"))), entry("day_stats", utc_minute_of_day(F.col("created_at"))),
+            entry("product_category_stats", F.col("product_category")),
+        )).alias("entry"), "class", F.lit(None).cast("decimal(38,18)").alias("total"),
+    )
+    odd = F.isnan("pred") | (F.abs("pred") == float("inf"))
+    means = explode_scores(current, keep=()).where(F.col("pred").isNotNull()).select(
+        entry("avg_probs", F.when(odd, F.col("pred"))).alias("entry"), "class", F.when(~odd, F.col("pred")).cast("decimal(38,18)").alias("total")
+    )
+    return (
+        counts.unionByName(means).groupBy("entry.part", "entry.key", "class")
+        .agg((F.count(F.lit(1)) * sign).alias("cnt"), (F.sum("total") * sign).cast("decimal(38,18)").alias("total"))
+    )
+
+
+def add_parts(parts: DataFrame) -> DataFrame:
+    """Add up parts of several sets of messages; what no message is left in goes."""
+    sums = parts.groupBy("part", "key", "class").agg(F.sum("cnt").alias("cnt"), F.sum("total").cast("decimal(38,18)").alias("total"))
+    return sums.where("cnt != 0")
+
+
+def tables_of_parts(parts: DataFrame) -> dict[str, DataFrame]:
+    """The five summary tables that :func:`summary_parts` of all current messages stand for."""
+    of = lambda part: parts.where(F.col("part") == part)
+    clean = is_clean(F.col("class"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0))
+    mean = F.sum("total").cast("double") / F.sum(F.when(F.col("key").isNull(), F.col("cnt")))
+    return {
+        "time_series": of("time_series").select(F.col("key").cast("date").alias("created_at"), "class", "cnt"),
+        "class_stats": of("class_stats").select("class", "cnt"),
+        # A single NaN or infinity decides the mean, as it does when all values are summed.
+        "avg_probs": of("avg_probs").groupBy("class").agg(F.coalesce(F.sum(F.col("key").cast("double")), mean).alias("avg_prob")),
+        "day_stats": of("day_stats").groupBy(F.col("key").alias("time")).agg(total(clean).alias("normal"), total(~clean).alias("toxic")),
+        "product_category_stats": of("product_category_stats").where(~clean).select(F.col("key").alias("product_category"), "class", F.col("cnt").alias("amount")),
+    }
+
+
 def moderation_kpis(class_counts: DataFrame) -> DataFrame:
     """One row: total scored messages, those passed and those failed; zeros when empty."""
     totals = class_counts.agg(

@@ -18,11 +18,11 @@ from vigil.operators.classes import with_summary_ctes
 from vigil.operators.current import resolve_current_messages
 from vigil.operators.envelopes import REJECT_REASON_COUNTS_SQL, accepted_records, conform_with_arrival, decode_envelopes
 from vigil.operators.summaries import time_series
-from vigil.plans.summaries import SUMMARY_TABLES, published_path, refresh_summaries, summary_input
+from vigil.plans.summaries import published_root, published_summaries, refresh_summaries, summary_input
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
 from vigil.sources.store import claim_folder, compact, read_batches, write_batch
-from vigil.sources.tables import read_published, read_table, scan_messages, table_path
+from vigil.sources.tables import read_table, scan_messages, table_path
 from vigil.streaming import ingest, summaries as live
 
 
@@ -71,11 +71,11 @@ def store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_store_stream(spark, *landed_files(spark, data_dir, "scored_messages"))
 
 
-def run_ingest(spark: SparkSession, records: DataFrame, scorer, name: str) -> tuple[str, str]:
+def run_ingest(spark: SparkSession, records: DataFrame, scorer, name: str, sink: ingest.Sink | None = None) -> tuple[str, str]:
     """Run the ingest until the available records are processed; return store and quarantine paths."""
     root = fresh_dir(spark, name)
     store_path, quarantine_path = f"{root}/store", f"{root}/quarantine"
-    query = ingest.ingest_stream(records, scorer, store_path, quarantine_path, f"{root}/checkpoint")
+    query = ingest.ingest_stream(records, scorer, store_path, quarantine_path, f"{root}/checkpoint", sink=sink)
     query.awaitTermination()
     return store_path, quarantine_path
 
@@ -128,9 +128,8 @@ def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFra
     """Merge the backlog, republish the summaries, and return the points of the daily trend that moved."""
     before = time_series(summary_input(spark, data_dir))
     merged = merge_backlog_into_store_job(spark, data_dir).withColumn("batch_id", F.lit(0))
-    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
-    refresh_summaries(spark, merged, paths)
-    after = read_published(spark, paths["time_series"])
+    refresh_summaries(spark, merged, published_root(spark, data_dir))
+    after = published_summaries(spark, published_root(spark, data_dir))["time_series"]
     none = F.lit(0).cast("long")
     sides = before.select("created_at", "class", F.col("cnt").alias("cnt_before"), none.alias("cnt_after")).unionByName(
         after.select("created_at", "class", none.alias("cnt_before"), F.col("cnt").alias("cnt_after"))
@@ -184,9 +183,8 @@ def stream_reject_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "live-refresh")
-    paths = {name: f"{root}/tables/{name}" for name in SUMMARY_TABLES}
-    live.stream_refresh_summaries(store_stream(spark, data_dir), f"{root}/seen", paths, f"{root}/checkpoint").awaitTermination()
-    return live.published_counts(spark, paths)
+    live.stream_refresh_summaries(store_stream(spark, data_dir), f"{root}/seen", f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return live.published_counts(spark, f"{root}/tables")
 
 
 def stream_watermarked_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

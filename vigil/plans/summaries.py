@@ -8,8 +8,6 @@ the table whole, below the session's shared working folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from vigil.operators.current import resolve_current_messages
 from vigil.schemas import SUMMARY_SCHEMAS
 from vigil.session import data_run_dir, fresh_dir
 from vigil.sources.store import remove_own_folder
-from vigil.sources.tables import publish_table, read_published, scan_messages
+from vigil.sources.tables import publish_tables, read_published_tables, scan_messages
 
 SUMMARY_TABLES = ("time_series", "class_stats", "avg_probs", "day_stats", "product_category_stats")
 
@@ -51,14 +49,14 @@ def summary_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_messages(spark, data_dir, SUMMARY_COLUMNS)
 
 
-def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where this application publishes summary table ``name`` of a data folder."""
-    return data_run_dir(spark, data_dir, "tables", name)
+def published_root(spark: SparkSession, data_dir: str) -> str:
+    """Where this application publishes the summary tables of a data folder."""
+    return data_run_dir(spark, data_dir, "tables")
 
 
 def publish_summary(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as summary table ``name``, replacing it whole."""
-    return publish_table(df, published_path(spark, data_dir, name))
+    return publish_tables({name: df}, published_root(spark, data_dir))[name]
 
 
 def resolve_current_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,35 +144,36 @@ def snapshot_current(spark: SparkSession, store: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def refresh_summaries(spark: SparkSession, store: DataFrame, table_paths: dict[str, str]) -> DataFrame:
-    """Recompute the five summary tables from one snapshot and publish each whole.
+def refresh_summaries(spark: SparkSession, store: DataFrame, root: str) -> DataFrame:
+    """Recompute the five summary tables from one snapshot and publish them below ``root`` in one switch.
 
     Returns one row per table: ``table_name`` and the ``row_count`` written.
     The snapshot goes once all tables are published.
     """
     snapshot_path = fresh_dir(spark, "snapshot")
     snapshot = snapshot_current(spark, store, snapshot_path)
-
-    def publish(name: str) -> tuple[str, int]:
-        published = publish_table(_SUMMARY_BUILDERS[name](snapshot), table_paths[name])
-        return name, published.count()
-
-    # The five tables are small and independent: run them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
-        counts = list(pool.map(publish, SUMMARY_TABLES))
+    published = publish_tables({name: _SUMMARY_BUILDERS[name](snapshot) for name in SUMMARY_TABLES}, root)
+    counts = [(name, table.count()) for name, table in published.items()]
     remove_own_folder(spark, snapshot_path)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
 def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
-    return refresh_summaries(spark, scan_messages(spark, data_dir), paths)
+    return refresh_summaries(spark, scan_messages(spark, data_dir), published_root(spark, data_dir))
+
+
+def published_summaries(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five summary tables of one published state."""
+    return read_published_tables(spark, root, {name: SUMMARY_SCHEMAS[name] for name in SUMMARY_TABLES})
 
 
-def query_stats(spark: SparkSession, sql: str, table_paths: dict[str, str]) -> DataFrame:
-    """Run a caller's SQL over the published summary tables, registered under their names."""
-    for name, path in table_paths.items():
-        read_published(spark, path, SUMMARY_SCHEMAS.get(name)).createOrReplaceTempView(name)
+def query_stats(spark: SparkSession, sql: str, root: str) -> DataFrame:
+    """Run a caller's SQL over the published summary tables, registered under their names.
+
+    All come from one published state, also while a refresh is running.
+    """
+    for name, table in published_summaries(spark, root).items():
+        table.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
@@ -190,7 +189,12 @@ FROM class_stats
 def query_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the summaries from the folder's store, then run the dashboard's KPI query on them."""
     refresh_summaries_job(spark, data_dir)
-    paths = {name: published_path(spark, data_dir, name) for name in SUMMARY_TABLES}
-    return query_stats(spark, DASHBOARD_KPI_SQL, paths).select(
+    return query_stats(spark, DASHBOARD_KPI_SQL, published_root(spark, data_dir)).select(
         F.col("total").cast("long"), F.col("passed").cast("long"), F.col("failed").cast("long")
     )
+
+
+def dashboard_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the summaries, then read everything that the dashboard shows from one published state."""
+    refresh_summaries_job(spark, data_dir)
+    return reports.dashboard_page(**published_summaries(spark, published_root(spark, data_dir)))

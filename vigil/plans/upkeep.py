@@ -12,18 +12,32 @@ from vigil.operators import erasure, remote, revisions
 from vigil.operators.envelopes import decode_envelopes, encode_envelopes, quarantine_rejects
 from vigil.operators.users import top_toxic_users, user_toxicity_summary
 from vigil.plans.live import default_scorer, run_ingest, topic_stream
-from vigil.plans.summaries import SUMMARY_TABLES, current_messages, published_path, refresh_summaries
+from vigil.plans.summaries import current_messages, published_root, refresh_summaries
 from vigil.session import data_run_dir, fresh_dir
 from vigil.sources.tables import publish_table, read_table, scan_messages, table_path
-from vigil.streaming.ingest import KEYED_COLUMNS, read_ingested_store
+from vigil.streaming.ingest import KEYED_COLUMNS, KeyedTable, keyed_files
 from vigil.streaming.replay import replay_quarantined_records
 
 
-def ingest_scored_by_endpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic, scoring by the endpoint's logged answers; failed calls are tried again."""
+def ingest_scored_by_endpoint_job(spark: SparkSession, data_dir: str, table: KeyedTable | None = None) -> DataFrame:
+    """Ingest the topic into a keyed message table and return what that holds.
+
+    Scores are the endpoint's logged answers; failed calls are tried again.
+    ``table`` may be in any system that has a Spark connector; by default it is a new folder.
+    """
+    table = table or keyed_files(fresh_dir(spark, "keyed-messages"))
     scorer = remote.endpoint_scorer(read_table(spark, data_dir, "score_responses"))
-    store_path, _ = run_ingest(spark, topic_stream(spark, data_dir), scorer, "ingest-endpoint")
-    return read_ingested_store(spark, store_path).select(*KEYED_COLUMNS)
+    run_ingest(spark, topic_stream(spark, data_dir), scorer, "ingest-endpoint", table.write)
+    return table.read(spark)
+
+
+def repair_keyed_table(spark: SparkSession, damaged: DataFrame, data_dir: str, path: str) -> DataFrame:
+    """Write a sound copy of a keyed message table to the new folder ``path``; return the messages that were wrong.
+
+    The copy holds the newest stored version of every message.
+    """
+    current_messages(spark, data_dir).select(*KEYED_COLUMNS).write.parquet(path)
+    return revisions.changed_values(damaged, spark.read.parquet(path))
 
 
 def replay_quarantined_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +76,7 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, target_dir
         gone = erased.where(F.col("source") == source)
         table.join(gone, ["partition", "offset"], "left_anti").select(*table.columns).write.parquet(table_path(target_dir, name))
     publish_table(quarantine_rejects(read_table(spark, target_dir, "topic_records")), data_run_dir(spark, target_dir, "quarantine"))
-    refresh_summaries(spark, scan_messages(spark, target_dir), {name: published_path(spark, target_dir, name) for name in SUMMARY_TABLES})
+    refresh_summaries(spark, scan_messages(spark, target_dir), published_root(spark, target_dir))
     return erasure.erasure_report(users, owned, erased)
 
 

@@ -17,6 +17,7 @@ partition.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +78,47 @@ def newest_records(df: DataFrame) -> DataFrame:
     return latest_per_key(per_partition, "message_id", ["timestamp", "partition"])
 
 
+class KeyedTable(NamedTuple):
+    """A table with one row per ``message_id``: how to write a micro-batch to it, and how to read it."""
+
+    write: Sink
+    read: Callable[[SparkSession], DataFrame]
+
+
 def keyed_sink(fmt: str, **options: str) -> Sink:
-    """Write to a table that replaces rows by ``message_id``, through any Spark connector.
+    """Write to a table that replaces rows by ``message_id``, through any Spark connector."""
+    return lambda rows, batch_id: rows.select(*KEYED_COLUMNS).write.format(fmt).options(**options).mode("append").save()
+
+
+def keyed_connector(fmt: str, **options: str) -> KeyedTable:
+    """A keyed table of another system, such as Cassandra, through its Spark connector."""
+    return KeyedTable(keyed_sink(fmt, **options), lambda spark: spark.read.format(fmt).options(**options).load().select(*KEYED_COLUMNS))
+
+
+def keyed_files(path: str) -> KeyedTable:
+    """A keyed table in Parquet files: every write adds a folder, and of the rows of a message the last one written counts."""
 
-    A replayed micro-batch replaces its rows with the same ones.
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select(*KEYED_COLUMNS), path, len(subfolders(rows.sparkSession, path)), column="write")
+
+    def read(spark: SparkSession) -> DataFrame:
+        return latest_per_key(read_batches(spark, path, INGESTED_SCHEMA, column="write"), "message_id", ["write"]).select(*KEYED_COLUMNS)
+
+    return KeyedTable(write, read)
+
+
+def newest_of_batch(spark: SparkSession, store_path: str, batch_id: int) -> DataFrame:
+    """What a micro-batch stored, without records that are older than one stored by another.
+
+    A keyed table that gets only these rows holds the newest record of every
+    message, in whatever order micro-batches are written or replayed. Of the
+    other micro-batches, only the ids and places of the same messages are read.
     """
-    return lambda rows, batch_id: rows.select(*KEYED_COLUMNS).write.format(fmt).options(**options).mode("append").save()
+    rows = read_batches(spark, store_path, INGESTED_SCHEMA)
+    own, place = rows.where(F.col("batch_id") == batch_id), ["message_id", "partition", "offset", "timestamp"]
+    rivals = rows.where(F.col("batch_id") != batch_id).select(*place).join(own.select("message_id"), "message_id", "left_semi")
+    newest = newest_records(own.select(*place).unionByName(rivals)).select("partition", "offset")
+    return own.join(newest, ["partition", "offset"], "left_semi")
 
 
 def process_topic_batch(
@@ -90,7 +126,8 @@ def process_topic_batch(
 ) -> None:
     """Decode, validate, quarantine, resolve, score and store one micro-batch.
 
-    ``sink`` gets the rows as they were stored, so nothing is scored twice.
+    ``sink`` gets the rows as they were stored, so nothing is scored twice, but
+    no row that an earlier micro-batch has outdone.
     """
     conformed = conform_with_arrival(decode_envelopes(batch, keep_raw=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -98,7 +135,7 @@ def process_topic_batch(
         newest = newest_records(accepted_records(conformed).drop("raw_value"))
         write_batch(scorer(newest).select(*MESSAGE_COLUMNS, "timestamp"), store_path, batch_id)
         if sink:
-            sink(read_batches(batch.sparkSession, store_path, INGESTED_SCHEMA).where(F.col("batch_id") == batch_id), batch_id)
+            sink(newest_of_batch(batch.sparkSession, store_path, batch_id), batch_id)
     finally:
         conformed.unpersist()
 

@@ -12,7 +12,7 @@ from vigil.functions.times import parse_created_at
 from vigil.schemas import MESSAGE_COLUMNS, PAYLOAD_FIELDS
 from vigil.session import fresh_dir
 from vigil.sources.store import read_batches, subfolders, write_batch
-from vigil.streaming.ingest import INGESTED_SCHEMA, Scorer, newest_records, read_quarantine, released_path
+from vigil.streaming.ingest import INGESTED_SCHEMA, Scorer, Sink, newest_of_batch, newest_records, read_quarantine, released_path
 
 #: Reasons that a repair can remove; without an id or valid JSON there is nothing to repair.
 REPAIRABLE = ("no_text", "bad_time")
@@ -58,11 +58,11 @@ def replay_outcomes(quarantined: DataFrame, stored: DataFrame) -> DataFrame:
     return repaired.join(newest, ["partition", "offset"], "left").withColumn("outcome", outcome).drop("_newest")
 
 
-def replay_quarantined_records(spark: SparkSession, store_path: str, quarantine_path: str, scorer: Scorer) -> DataFrame:
+def replay_quarantined_records(spark: SparkSession, store_path: str, quarantine_path: str, scorer: Scorer, sink: Sink | None = None) -> DataFrame:
     """Score the records that a repair restores, store them and release them from the quarantine.
 
     Superseded records are released too. Restored ones go to batches numbered
-    below 0, which no stream replaces. Running it again after a failure stores
+    below 0, which no stream replaces, and with ``sink`` also to the keyed table that the ingest writes. Running it again after a failure stores
     the same versions again, which changes nothing.
     """
     path = fresh_dir(spark, "replayed")
@@ -71,6 +71,8 @@ def replay_quarantined_records(spark: SparkSession, store_path: str, quarantine_
     earlier = sum(name.startswith("batch_id=-") for name in subfolders(spark, store_path))
     restored = scorer(replayed.where("outcome = 'restored'").drop("outcome"))
     write_batch(restored.select(*MESSAGE_COLUMNS, "timestamp"), store_path, -1 - earlier)
+    if sink:
+        sink(newest_of_batch(spark, store_path, -1 - earlier), -1 - earlier)
     released = released_path(quarantine_path)
     write_batch(replayed.where("outcome != 'rejected'").select("partition", "offset"), released, len(subfolders(spark, released)))
     return replayed.select("partition", "offset", "message_id", "outcome", "text", "created_at")

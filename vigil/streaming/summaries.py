@@ -12,7 +12,7 @@ totals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.times import MICROS_PER_HOUR
 from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import conform_with_arrival, decode_envelopes, outcome, rejected_records
+from vigil.operators.summaries import PARTS_SCHEMA, add_parts, summary_parts, tables_of_parts
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
 from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
-from vigil.sources.tables import read_published
+from vigil.sources.tables import publish_tables, read_published_tables
 
 VERSION = ("batch_id", "partition", "offset")
 
@@ -65,6 +66,10 @@ def fold_deltas(batch: DataFrame, epoch: int, totals_path: str, keys: Sequence[s
     write_batch(merged, totals_path, epoch, column="epoch")
 
 
+#: Takes the newest versions of a micro-batch's messages, the versions that they replace, and the micro-batch's number.
+Change = Callable[[DataFrame, DataFrame, int], None]
+
+
 def _previous_keys(spark: SparkSession, newest_path: str, schema: str, moved: DataFrame, epoch: int) -> DataFrame:
     """The keys under which the messages of ``moved`` were counted before this micro-batch."""
     if not any(name.startswith("epoch=") and int(name.removeprefix("epoch=")) < epoch for name in subfolders(spark, newest_path)):
@@ -74,13 +79,12 @@ def _previous_keys(spark: SparkSession, newest_path: str, schema: str, moved: Da
     return latest_per_key(earlier.join(again, "message_id", "left_semi"), "message_id", ["epoch"])
 
 
-def count_newest_versions(
-    versions: DataFrame, keys: Sequence[str], key_ddl: str, totals_path: str, checkpoint: str, available_now: bool = True
+def follow_newest_versions(
+    versions: DataFrame, keys: Sequence[str], key_ddl: str, totals_path: str, checkpoint: str, change: Change, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain counts per ``keys`` over the newest version of every message.
+    """Report every micro-batch's messages with the ``keys`` of their newest version and those of the one before.
 
-    ``versions`` streams ``message_id, batch_id, partition, offset`` and the
-    key columns (null when the version does not count).
+    ``versions`` streams ``message_id, batch_id, partition, offset`` and the key columns.
     """
     spark = versions.sparkSession
     claim_folder(spark, totals_path, checkpoint)
@@ -94,14 +98,28 @@ def count_newest_versions(
         write_batch(batch.select("message_id", "newest.*", "versions"), newest_path, epoch, column="epoch")
         moved = spark.read.schema(newest_schema).parquet(f"{newest_path}/epoch={epoch}")
         before = _previous_keys(spark, newest_path, newest_schema, moved, epoch)
-        deltas = moved.select(*keys, F.lit(1).alias("delta")).unionByName(before.select(*keys, F.lit(-1).alias("delta")))
-        fold_deltas(deltas.dropna(subset=list(keys)), epoch, totals_path, keys, f"{key_ddl}, cnt BIGINT")
+        change(moved, before, epoch)
 
     writer = newest.writeStream.outputMode("update").foreachBatch(move).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def count_newest_versions(
+    versions: DataFrame, keys: Sequence[str], key_ddl: str, totals_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Maintain counts per ``keys`` over the newest version of every message.
+
+    The key columns of ``versions`` are null when the version does not count.
+    """
+
+    def count(moved: DataFrame, before: DataFrame, epoch: int) -> None:
+        deltas = moved.select(*keys, F.lit(1).alias("delta")).unionByName(before.select(*keys, F.lit(-1).alias("delta")))
+        fold_deltas(deltas.dropna(subset=list(keys)), epoch, totals_path, keys, f"{key_ddl}, cnt BIGINT")
+
+    return follow_newest_versions(versions, keys, key_ddl, totals_path, checkpoint, count, available_now)
+
+
 def _top_class(store_rows: DataFrame) -> F.Column:
     return F.when(is_scored(F.col("classes")), top_entry(F.col("classes"))["class"])
 
@@ -175,28 +193,29 @@ def stream_reject_counts(
 
 
 def stream_refresh_summaries(
-    store_rows: DataFrame, seen_path: str, table_paths: dict[str, str], checkpoint: str, available_now: bool = True
+    store_rows: DataFrame, parts_path: str, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """After every micro-batch, republish the five summary tables from all versions seen so far."""
-    from vigil.plans.summaries import refresh_summaries
+    """After every micro-batch, republish the five summary tables below ``root`` in one switch.
 
-    spark = store_rows.sparkSession
-    claim_folder(spark, seen_path, checkpoint)
-    narrow = store_rows.select("message_id", "product_category", "created_at", "classes", *VERSION)
+    The sums behind the tables are kept below ``parts_path``. A micro-batch adds its messages'
+    newest versions to them and takes out the ones replaced, so its work doesn't grow
+    with the messages counted before.
+    """
+    spark, keys = store_rows.sparkSession, ["product_category", "created_at", "classes"]
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch, seen_path, epoch, column="epoch")
-        seen = read_batches(spark, seen_path, narrow.schema, column="epoch").drop("epoch")
-        refresh_summaries(spark, seen, table_paths)
+    def publish(moved: DataFrame, before: DataFrame, epoch: int) -> None:
+        earlier = latest_totals(spark, parts_path, PARTS_SCHEMA, before=epoch)
+        changes = summary_parts(moved).unionByName(summary_parts(before, -1))
+        write_batch(add_parts(earlier.unionByName(changes)), parts_path, epoch, column="epoch")
+        publish_tables(tables_of_parts(spark.read.schema(PARTS_SCHEMA).parquet(f"{parts_path.rstrip('/')}/epoch={epoch}")), root)
 
-    writer = narrow.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    key_ddl = "product_category STRING, created_at TIMESTAMP, classes MAP<STRING, DOUBLE>"
+    return follow_newest_versions(store_rows.select("message_id", *VERSION, *keys), keys, key_ddl, parts_path, checkpoint, publish, available_now)
 
 
-def published_counts(spark: SparkSession, table_paths: dict[str, str]) -> DataFrame:
+def published_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows held by each published summary table."""
-    counts = [(name, read_published(spark, path, SUMMARY_SCHEMAS[name]).count()) for name, path in table_paths.items()]
+    counts = [(name, table.count()) for name, table in read_published_tables(spark, root, SUMMARY_SCHEMAS).items()]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
