@@ -22,6 +22,8 @@ from vigil.llm.tables import written
 from vigil.llm.words import mix, run_hashes, slices, word_hashes
 from vigil.session import ship_package
 
+#: What tells texts apart: with the id, a hash of 64 bits is enough for any number of texts.
+KEY = ["doc_key", "text_key"]
 #: Words of the short run that stands for all windows around it.
 ANCHOR = 8
 _WORD = re.compile(rb"[^ \t-\r]+")
@@ -62,39 +64,39 @@ def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
 
 
 def _find_stretches(texts: DataFrame, window: int) -> DataFrame:
-    names = ["anchor", "covered", "first", "length", "text_key"]
+    names = ["anchor", "covered", "first", "length", *KEY]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=1):
             found = []
             hashes = word_hashes([(text or "").encode("utf-8").split() for text in batch.column(1).to_pylist()])
-            for key, words in zip(batch.column(0).to_pylist(), hashes):
+            for doc, key, words in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), hashes):
                 if len(words) >= window:
                     parts = stretches(words, window)
-                    found.append((*parts, np.full(len(parts[0]), key, dtype=np.int64)))
-            yield _batch(list(zip(*found)), names) if found else _batch([[]] * 5, names)
+                    found.append((*parts, *(np.full(len(parts[0]), part, dtype=np.int64) for part in (doc, key))))
+            yield _batch(list(zip(*found)), names) if found else _batch([[]] * 6, names)
 
-    return texts.select("text_key", "text").mapInArrow(find, ", ".join(f"{n} long" for n in names))
+    return texts.select("doc_key", "text", "text_key").mapInArrow(find, ", ".join(f"{n} long" for n in names))
 
 
 def _list_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The windows of the stretches in ``spans``: ``window`` (its hash), ``first`` and ``text_key``."""
-    names = ["window", "first", "text_key"]
+    """The windows of the stretches in ``spans``: ``window`` (its hash), ``first`` and the text's key."""
+    names = ["window", "first", *KEY]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=1):
             found = []
             hashes = word_hashes([text.encode("utf-8").split() for text in batch.column(1).to_pylist()])
-            for key, spans, words in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), hashes):
+            for doc, key, spans, words in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), hashes):
                 places = np.concatenate([np.arange(span["first"], span["first"] + span["length"]) for span in spans])
-                found.append((run_hashes(words, window)[places], places, np.full(len(places), key, dtype=np.int64)))
-            yield _batch(list(zip(*found)), names) if found else _batch([[]] * 3, names)
+                found.append((run_hashes(words, window)[places], places, *(np.full(len(places), part, dtype=np.int64) for part in (doc, key))))
+            yield _batch(list(zip(*found)), names) if found else _batch([[]] * 4, names)
 
-    return texts.select("text_key", "text", "spans").mapInArrow(windows, ", ".join(f"{n} long" for n in names))
+    return texts.select("doc_key", "text", "text_key", "spans").mapInArrow(windows, ", ".join(f"{n} long" for n in names))
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("text_key").agg(F.collect_set(F.struct("first", "length")).alias("spans"))
+    return rows.groupBy(*KEY).agg(F.collect_set(F.struct("first", "length")).alias("spans"))
 
 
 def cut_words(text: str, spans: list[dict], window: int) -> tuple[int, int, bytes, str]:
@@ -140,18 +142,18 @@ def remove_repeats(documents: DataFrame, window: int = 35, carry: tuple[str, ...
     ship_package(documents.sparkSession)
     carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *carried)
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    texts = texts.withColumns({"doc_key": F.coalesce("doc_id", F.lit(0).cast("long")), "text_key": F.xxhash64("text")})
     found = written(_find_stretches(texts, window), "repeat-stretches")
     again = (
         found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("covered").alias("low"), F.max("covered").alias("high"))
         .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
     )
-    found = written(found.join(again, "anchor").select("text_key", "first", "length", "alike"), "repeat-anchors")
-    differing = texts.select("text_key", "text").join(_spans(found.where("not alike")), "text_key")
+    found = written(found.join(again, "anchor").select(*KEY, "first", "length", "alike"), "repeat-anchors")
+    differing = texts.select(*KEY, "text").join(_spans(found.where("not alike")), KEY)
     windows = written(_list_windows(differing, window), "repeat-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.join(twice, "window", "left_semi").select("text_key", "first", F.lit(1).cast("long").alias("length"))
-    spans = _spans(found.where("alike").select("text_key", "first", "length").unionByName(single))
+    single = windows.join(twice, "window", "left_semi").select(*KEY, "first", F.lit(1).cast("long").alias("length"))
+    spans = _spans(found.where("alike").select(*KEY, "first", "length").unionByName(single))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=1):
@@ -167,6 +169,6 @@ def remove_repeats(documents: DataFrame, window: int = 35, carry: tuple[str, ...
                 columns["carried"] = batch.column(3)
             yield pa.RecordBatch.from_pydict(columns)
 
-    known = texts.join(spans, "text_key", "left").select("doc_id", "text", "spans", *(["carried"] if carry else []))
+    known = texts.join(spans, KEY, "left").select("doc_id", "text", "spans", *(["carried"] if carry else []))
     schema = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
     return known.mapInArrow(cut, T.StructType([*schema, *(known.schema[3:])]))
