@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
 
 import numpy as np
 import pytest
 
 from vigil.operators import encoding
-from vigil.operators.remote import ScoringError, endpoint_scorer, parse_scores, score_remote, score_text
+from vigil.operators.remote import Pace, ScoringError, ask, endpoint_scorer, in_order, parse_scores, score_remote, score_text
+from vigil.schemas import LABELS
 from vigil.sources.comments import read_comment_csv
 
 GOOD = '{"non-toxic": 0.7, "insult": 0.1, "threat": 0.1, "obscenity": "0.1"}'
@@ -40,10 +43,38 @@ def test_retries_then_succeeds_or_fails():
         score_text("a", fake([(500, "")] * 4), retries=3, backoff=0)
     assert score_text("a", fake([(500, "")] * 4), retries=3, backoff=0, null_on_error=True) is None
     with pytest.raises(ScoringError):
-        score_text("a", fake([(400, "bad")]), backoff=0)
+        score_text("a", fake([(400, "bad")] * 4), backoff=0)
     assert score_text("a", fake([(204, "")]), backoff=0) is None
 
 
+def test_calls_overlap_within_their_bound():
+    # A made-up transport that takes its time and counts the calls it is answering.
+    lock, busy, most = threading.Lock(), 0, 0
+
+    def slow(text):
+        nonlocal busy, most
+        with lock:
+            busy += 1
+            most = max(most, busy)
+        time.sleep(0.05)
+        with lock:
+            busy -= 1
+        return text.upper()
+
+    texts, start = [f"text {i}" for i in range(40)], time.monotonic()
+    assert list(in_order(slow, texts, 8)) == [text.upper() for text in texts]
+    assert 1 < most <= 8 and time.monotonic() - start < 40 * 0.05 / 2
+
+
+def test_a_failure_slows_all_calls_of_a_task():
+    pace, start = Pace(0.1), time.monotonic()
+    assert ask(fake([(503, None), (200, GOOD)]), 2, LABELS, pace)[0]["obscenity"] == 0.1
+    assert time.monotonic() - start >= 0.1
+    pace.failed(1)
+    assert ask(fake([(204, None)]), 2, LABELS, pace) == (None, None) and time.monotonic() - start >= 0.3
+    assert ask(fake([(200, "{}")]), 1, LABELS, pace) == (None, "unusable 200 body")
+
+
 def test_score_remote_adds_maps(spark):
     # Made-up texts scored by a transport that answers from the text length.
     def make():
