@@ -101,6 +101,24 @@ def test_csv_import_keeps_quotes_and_line_breaks(spark):
     assert read_comment_csv(spark, path, header=False).count() == 3
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_records_may_cross_the_parts_of_a_file(spark, end):
+    # Made-up comments. Every file is one character longer at its start, so parts end at every place of the rest.
+    rest = ['"a, ""b""\n\n""c""",1.0,insult', "", "plain,0.0,", '"","1.0",threat', '"""",0.0,"x\ny"', "only one", '"\n",,', "ёж,0.0,non-toxic"]
+    folder = tempfile.mkdtemp()
+    for i in range(40):
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(end.join(["comment,toxic,label", "x" * (i + 1) + ",1.0,insult", *rest]) + (end if i % 2 else ""))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = {header: sorted(map(repr, spark.read.csv(folder, header=header, multiLine=True, escape='"').toDF("comment", "toxic", "label").collect())) for header in (True, False)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "41")
+    try:
+        for header, expected in whole.items():
+            assert sorted(map(repr, read_comment_csv(spark, folder, header).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_predict_texts_lowest_index_on_ties(spark):
     # Made-up texts, and a model that gives two classes the same logit as soon as a text has a word.
     first_word = encoding.SPECIAL_IDS
