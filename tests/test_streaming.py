@@ -17,6 +17,7 @@ from vigil.plans.summaries import published_summaries
 from vigil.schemas import STORE_SCHEMA, TOPIC_SCHEMA
 from vigil.streaming import ingest, replay
 from vigil.streaming import summaries as stream
+from vigil.streaming.offsets import BLOCK, SEEN_SCHEMA
 
 
 def land(spark, frames):
@@ -142,3 +143,20 @@ def test_values_that_differ_between_keyed_tables(spark):
     after = [("a", "x", {"j": nan, "i": 1.0}), ("b", "", None), ("c", "x", {"i": 0.5}), ("new", None, None)]
     found = revisions.changed_values(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
     assert {r.message_id: r.changed for r in found} == {"b": ["text"], "c": ["classes", "text"], "new": ["classes", "text"]}
+
+
+def test_seen_records_are_remembered_as_intervals(spark, tmp_path):
+    # Made-up records; offsets come out of order, with a gap, again later, and on both sides of a block's border.
+    border = BLOCK
+    batches = [[0, 1, 2, 2, 7], [5, 1, border - 1], [3, 4, 7, 0], [border, border + 1, border - 1, 9]]
+    frames = [spark.createDataFrame([(b"k", b"{}", "t", p, o, t(o % 9), 0) for o in own for p in (0, 1)], TOPIC_SCHEMA) for own in batches]
+    records = ingest.read_topic_stream(spark, land(spark, frames), max_files=1)
+    stream.stream_reject_counts(records, f"{tmp_path}/counts", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    distinct = {o for own in batches for o in own}
+    totals = stream.latest_totals(spark, f"{tmp_path}/counts", stream.REJECT_COUNTS_SCHEMA).collect()
+    assert [(r.outcome, r.records) for r in totals] == [("no_text", 2 * len(distinct))]
+    assert sorted(r["offset"] for r in ingest.read_quarantine(spark, f"{tmp_path}/quarantine").where("partition = 1").collect()) == sorted(distinct)
+    seen = stream.latest_totals(spark, f"{tmp_path}/counts/seen", SEEN_SCHEMA).where("partition = 0").collect()
+    assert sorted((r["first"], r["last"]) for r in seen) == [(0, 5), (7, 7), (9, 9), (border - 1, border - 1), (border, border + 1)]
+    stream._reject_batch(frames[3], 3, f"{tmp_path}/counts", f"{tmp_path}/quarantine")  # the last micro-batch runs again
+    assert stream.latest_totals(spark, f"{tmp_path}/counts", stream.REJECT_COUNTS_SCHEMA).collect() == totals

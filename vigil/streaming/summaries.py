@@ -26,6 +26,7 @@ from vigil.operators.summaries import PARTS_SCHEMA, add_parts, summary_parts, ta
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
 from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
 from vigil.sources.tables import publish_tables, read_published_tables
+from vigil.streaming.offsets import SEEN_SCHEMA, unseen_records, with_records
 
 VERSION = ("batch_id", "partition", "offset")
 
@@ -153,39 +154,32 @@ REJECT_COUNTS_SCHEMA = "outcome STRING, records BIGINT"
 
 
 def _reject_batch(batch: DataFrame, epoch: int, counts_path: str, quarantine_path: str) -> None:
-    conformed = conform_with_arrival(decode_envelopes(batch, keep_raw=True)).persist()
+    seen_path = f"{counts_path.rstrip('/')}/seen"
+    seen = latest_totals(batch.sparkSession, seen_path, SEEN_SCHEMA, before=epoch)
+    conformed = conform_with_arrival(decode_envelopes(unseen_records(batch, seen), keep_raw=True)).persist()
     try:
         write_batch(rejected_records(conformed), quarantine_path, epoch)
         deltas = conformed.select(outcome(F.col("reject_reason")).alias("outcome"), F.lit(1).cast("long").alias("delta"))
         fold_deltas(deltas, epoch, counts_path, ["outcome"], REJECT_COUNTS_SCHEMA, count="records")
+        write_batch(with_records(seen, conformed), seen_path, epoch, column="epoch")
     finally:
         conformed.unpersist()
 
 
 def stream_reject_counts(
-    records: DataFrame,
-    counts_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    dedupe_within: str | None = None,
+    records: DataFrame, counts_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running accepted/rejected counts per outcome; quarantined records written as they arrive.
 
-    Records are deduplicated on ``(partition, offset)`` in streaming state, so
-    a file landed twice or a replayed batch counts once. By default the
-    state keeps every record key (exact); ``dedupe_within`` (for example
-    ``"7 days"`` of arrival time) bounds it, and copies landing later than
-    that are then dropped as late.
+    A record that lands twice, however late, counts once. What is remembered
+    are intervals of seen offsets, so it grows with the gaps between them and
+    not with the records. A replayed micro-batch starts from the intervals
+    before it and writes the same results.
     """
     spark = records.sparkSession
     claim_folder(spark, counts_path, checkpoint)
     claim_folder(spark, quarantine_path, checkpoint)
-    if dedupe_within:
-        distinct = records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(["partition", "offset"])
-    else:
-        distinct = records.dropDuplicates(["partition", "offset"])
-    writer = distinct.writeStream.foreachBatch(
+    writer = records.writeStream.foreachBatch(
         lambda batch, epoch: _reject_batch(batch, epoch, counts_path, quarantine_path)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
