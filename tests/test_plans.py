@@ -8,6 +8,9 @@ import io
 from conftest import sf_dir
 from vigil.operators import envelopes
 from vigil.plans import analytics, ingest, live, summaries, texts
+from vigil.sources.bucketed import current_of_bucketed, open_bucketed_store, upsert_batch
+
+VERSIONS = "message_id STRING, text STRING, batch_id BIGINT, partition INT, offset BIGINT"
 
 
 def plan_of(df) -> str:
@@ -53,3 +56,19 @@ def test_topic_records_are_parsed_once(spark):
     plan = accepted._jdf.queryExecution().optimizedPlan().toString()
     # Twice for the fields and their exact numbers, twice to tell whether the text is valid.
     assert plan.count("from_json(") == 4
+
+
+def test_current_messages_of_a_bucketed_store_need_no_shuffle(spark, tmp_path):
+    # Made-up versions of three messages; the last micro-batch runs twice.
+    rows = lambda *own: spark.createDataFrame([(m, text, batch, 0, i) for i, (m, text, batch) in enumerate(own)], VERSIONS)
+    name = open_bucketed_store(spark, f"{tmp_path}/it's a store", VERSIONS, 4)
+    upsert_batch(rows(("a", "new", 5), ("b", "only", 1), ("a", "older", 4)), name, 0, 4)
+    for text in ("lost", "kept"):
+        upsert_batch(rows(("a", "oldest", 2), ("c", text, 2)), name, 1, 4)
+    current = current_of_bucketed(spark, name)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    expected = [("a", "new"), ("b", "only"), ("c", "kept")]
+    assert sorted((r.message_id, r.text) for r in current.collect()) == expected
+    spark.sql(f"DROP TABLE {name}")  # another session doesn't know the table, but finds its files
+    again = open_bucketed_store(spark, f"{tmp_path}/it's a store", VERSIONS, 4)
+    assert sorted((r.message_id, r.text) for r in current_of_bucketed(spark, again).collect()) == expected

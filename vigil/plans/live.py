@@ -21,7 +21,8 @@ from vigil.operators.summaries import time_series
 from vigil.plans.summaries import published_root, published_summaries, refresh_summaries, summary_input
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
-from vigil.sources.store import claim_folder, compact, read_batches, write_batch
+from vigil.sources.bucketed import current_of_bucketed, open_bucketed_store, upsert_batch
+from vigil.sources.store import claim_folder, compact
 from vigil.sources.tables import read_table, scan_messages, table_path
 from vigil.streaming import ingest, summaries as live
 
@@ -138,27 +139,27 @@ def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFra
     return points.where("cnt_before != cnt_after")
 
 
-def upsert_batches(store_rows: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Apply streamed store rows batch by batch; each micro-batch keeps its newest row per id."""
-    claim_folder(store_rows.sparkSession, log_path, checkpoint)
+def upsert_batches(store_rows: DataFrame, path: str, checkpoint: str, buckets: int = 16) -> str:
+    """Apply streamed store rows batch by batch to the bucketed store in ``path``; return its table's name."""
+    spark = store_rows.sparkSession
+    claim_folder(spark, path, checkpoint)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in store_rows.schema)
+    name = open_bucketed_store(spark, path, schema, buckets)
     query = (
-        store_rows.writeStream.foreachBatch(
-            lambda batch, epoch: write_batch(resolve_current_messages(batch), log_path, epoch, column="epoch")
-        )
+        store_rows.writeStream.foreachBatch(lambda batch, epoch: upsert_batch(batch, name, epoch, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return name
 
 
 def upsert_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the store's batches into a keyed table: one row per message id."""
     root = fresh_dir(spark, "upsert")
-    stream = store_stream(spark, data_dir)
-    upsert_batches(stream, f"{root}/log", f"{root}/checkpoint")
-    applied = read_batches(spark, f"{root}/log", stream.schema, column="epoch").drop("epoch")
-    return compact(resolve_current_messages(applied).select(*MESSAGE_COLUMNS), f"{root}/table")
+    name = upsert_batches(store_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint")
+    return compact(current_of_bucketed(spark, name).select(*MESSAGE_COLUMNS), f"{root}/table")
 
 
 def stream_class_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
