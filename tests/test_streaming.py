@@ -17,6 +17,7 @@ from vigil.plans.summaries import published_summaries
 from vigil.schemas import STORE_SCHEMA, TOPIC_SCHEMA
 from vigil.streaming import ingest, replay
 from vigil.streaming import summaries as stream
+from vigil.streaming.newest import NewestRows, runs_before
 from vigil.streaming.offsets import BLOCK, SEEN_SCHEMA
 
 
@@ -160,3 +161,19 @@ def test_seen_records_are_remembered_as_intervals(spark, tmp_path):
     assert sorted((r["first"], r["last"]) for r in seen) == [(0, 5), (7, 7), (9, 9), (border - 1, border - 1), (border, border + 1)]
     stream._reject_batch(frames[3], 3, f"{tmp_path}/counts", f"{tmp_path}/quarantine")  # the last micro-batch runs again
     assert stream.latest_totals(spark, f"{tmp_path}/counts", stream.REJECT_COUNTS_SCHEMA).collect() == totals
+
+
+def test_newest_rows_are_found_in_few_runs(spark, tmp_path):
+    assert [runs_before(n) for n in (0, 1, 2, 3, 4, 7, 8)] == [[], [0], [1], [2, 1], [3], [6, 5, 3], [7]]
+    known, expected = NewestRows(spark, str(tmp_path), "message_id STRING, class STRING"), {}
+    ids = [f"m{i}" for i in range(12)]
+    asked = spark.createDataFrame([(m,) for m in ids[:6]], "message_id STRING")
+    for epoch in range(6):
+        own = {m: f"{epoch}" for i, m in enumerate(ids) if (i + epoch) % 4 == 0 and epoch != 2}  # one micro-batch is empty
+        for _ in range(2 if epoch == 3 else 1):  # one runs twice
+            found = {r.message_id: r["class"] for r in known.before(epoch, asked).collect()}
+            assert found == {m: c for m, c in expected.items() if m in ids[:6]}
+            known.add(epoch, spark.createDataFrame(list(own.items()), "message_id STRING, class STRING"))
+        expected |= own
+    plan = known.before(6, asked.limit(1))._jdf.queryExecution().executedPlan().toString()
+    assert "split#" in plan.split("PartitionFilters: [")[1].split("]")[0]

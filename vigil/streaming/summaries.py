@@ -2,9 +2,9 @@
 
 Counts that must follow the *newest* version of each message come from a
 streaming aggregation per ``message_id``, whose state holds the newest version
-and how many were seen. Every micro-batch writes the messages it touched with
-their counting keys. Only messages seen before are looked up in what earlier
-micro-batches wrote, to take them out of their old count. A ``foreachBatch``
+and how many were seen. Only messages seen before are looked up among the
+counting keys that earlier micro-batches left (:class:`NewestRows`), to take
+them out of their old count. A ``foreachBatch``
 sink folds these changes into the totals of the previous micro-batch and writes
 the result under the batch's own folder, so a replayed batch rewrites the same
 totals.
@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.scores import is_scored, top_entry
 from vigil.functions.times import MICROS_PER_HOUR
-from vigil.operators.current import latest_per_key
 from vigil.operators.envelopes import conform_with_arrival, decode_envelopes, outcome, rejected_records
 from vigil.operators.summaries import PARTS_SCHEMA, add_parts, summary_parts, tables_of_parts
 from vigil.schemas import STORE_SCHEMA, SUMMARY_SCHEMAS
-from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
+from vigil.sources.store import claim_folder, subfolders, write_batch
 from vigil.sources.tables import publish_tables, read_published_tables
+from vigil.streaming.newest import NewestRows
 from vigil.streaming.offsets import SEEN_SCHEMA, unseen_records, with_records
 
 VERSION = ("batch_id", "partition", "offset")
@@ -71,15 +71,6 @@ def fold_deltas(batch: DataFrame, epoch: int, totals_path: str, keys: Sequence[s
 Change = Callable[[DataFrame, DataFrame, int], None]
 
 
-def _previous_keys(spark: SparkSession, newest_path: str, schema: str, moved: DataFrame, epoch: int) -> DataFrame:
-    """The keys under which the messages of ``moved`` were counted before this micro-batch."""
-    if not any(name.startswith("epoch=") and int(name.removeprefix("epoch=")) < epoch for name in subfolders(spark, newest_path)):
-        return moved.limit(0)
-    earlier = read_batches(spark, newest_path, schema, column="epoch").where(F.col("epoch") < epoch)
-    again = moved.where("versions > 1").select("message_id")  # a first version has no earlier one
-    return latest_per_key(earlier.join(again, "message_id", "left_semi"), "message_id", ["epoch"])
-
-
 def follow_newest_versions(
     versions: DataFrame, keys: Sequence[str], key_ddl: str, totals_path: str, checkpoint: str, change: Change, available_now: bool = True
 ) -> StreamingQuery:
@@ -89,17 +80,18 @@ def follow_newest_versions(
     """
     spark = versions.sparkSession
     claim_folder(spark, totals_path, checkpoint)
-    newest_path = f"{totals_path.rstrip('/')}/newest"
-    newest_schema = f"message_id STRING, {key_ddl}, versions BIGINT"
+    moved_path, moved_schema = f"{totals_path.rstrip('/')}/moved", f"message_id STRING, {key_ddl}, versions BIGINT"
+    known = NewestRows(spark, f"{totals_path.rstrip('/')}/newest", f"message_id STRING, {key_ddl}")
     newest = versions.groupBy("message_id").agg(
         F.max_by(F.struct(*keys), F.struct(*VERSION)).alias("newest"), F.count(F.lit(1)).alias("versions")
     )
 
     def move(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch.select("message_id", "newest.*", "versions"), newest_path, epoch, column="epoch")
-        moved = spark.read.schema(newest_schema).parquet(f"{newest_path}/epoch={epoch}")
-        before = _previous_keys(spark, newest_path, newest_schema, moved, epoch)
-        change(moved, before, epoch)
+        write_batch(batch.select("message_id", "newest.*", "versions"), moved_path, epoch, column="epoch")
+        moved = spark.read.schema(moved_schema).parquet(f"{moved_path}/epoch={epoch}")
+        again = moved.where("versions > 1").select("message_id")  # a first version has no earlier one
+        change(moved, known.before(epoch, again), epoch)
+        known.add(epoch, moved.drop("versions"))
 
     writer = newest.writeStream.outputMode("update").foreachBatch(move).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
