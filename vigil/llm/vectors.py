@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import written
-from vigil.session import ship_package
+from vigil.session import fresh_dir, ship_package
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -84,7 +84,8 @@ def nearest_vectors(vectors: DataFrame, query_step: int = 100, k: int = 10, bloc
     Vectors are sorted by the signs of their components, so that a block holds
     similar ones and has tight bounds. Tasks keep ``k`` rows a query, which a
     window merges. Queries are sent to the tasks in portions of about
-    ``queries_at_once``, so what is broadcast doesn't grow with the table.
+    ``queries_at_once``. A portion's matches are written before the next one is
+    sent, so neither what is broadcast nor the plan grows with the table.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -94,11 +95,10 @@ def nearest_vectors(vectors: DataFrame, query_step: int = 100, k: int = 10, bloc
     asked = rows.where(F.col("vec_id") % query_step == 0)
     count, width = asked.count(), rows.agg(F.max(F.size("v"))).first()[0] or 1
     portions = max(1, -(-count // queries_at_once))
-    found = None
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    path = fresh_dir(spark, "vector-matches")
     for portion in range(portions):
         part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(portions)) == portion).toArrow()
-        if not len(part) and portion:
-            continue
         ids = part.column("vec_id").to_numpy()
         values = _matrix(part.column("v").combine_chunks(), width) if len(part) else np.empty((0, width), np.int64)
         sent = spark.sparkContext.broadcast((ids, values))
@@ -115,6 +115,7 @@ def nearest_vectors(vectors: DataFrame, query_step: int = 100, k: int = 10, bloc
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=_FOUND)
 
         hits = rows.mapInArrow(search, "query_id long, vec_id long, score long")
-        found = hits if found is None else found.unionByName(hits)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select("query_id", "rank", "vec_id", "score").write.parquet(f"{path}/portion={portion}")
+        sent.destroy()
+    return spark.read.schema("query_id long, rank int, vec_id long, score long, portion int").parquet(path).drop("portion")
