@@ -14,9 +14,12 @@ from vigil.operators.envelopes import conform_messages, decode_envelopes
 from vigil.operators.revisions import rescore_queue
 from vigil.operators.scoring import response_classes
 from vigil.plans import live, upkeep
+from vigil.plans.ingest import quarantine_rejects_job
 from vigil.plans.summaries import current_messages
 from vigil.schemas import TOPIC_SCHEMA
-from vigil.sources.tables import read_table, scan_messages
+from vigil.session import data_run_dir
+from vigil.sources.store import subfolders
+from vigil.sources.tables import read_published, read_table, scan_messages
 from vigil.streaming import ingest
 from vigil.streaming.replay import replay_quarantined_records
 
@@ -64,6 +67,7 @@ def test_resent_messages_read_back_unchanged(spark, scale):
 def test_erased_users_leave_nothing_behind(spark, scale, tmp_path):
     folder = sf_dir(scale)
     given = [r.user_id for r in scan_messages(spark, folder).where("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(5).collect()] + ["unknown"]
+    rejected = {(r.partition, r.offset) for r in quarantine_rejects_job(spark, folder).select("partition", "offset").collect()}
     report = upkeep.erase_users(spark, folder, spark.createDataFrame([(u,) for u in given], "user_id string"), str(tmp_path)).collect()
     tables = {"store": scan_messages(spark, folder), "topic": decode_envelopes(read_table(spark, folder, "topic_records"))}
     records = {(s, r.partition, r.offset): (r.message_id, r.user_id) for s, t in tables.items() for r in t.select("partition", "offset", "message_id", "user_id").collect()}
@@ -77,6 +81,10 @@ def test_erased_users_leave_nothing_behind(spark, scale, tmp_path):
     for source, name in (("store", "scored_messages"), ("topic", "topic_records")):
         left = {(source, r.partition, r.offset) for r in read_table(spark, str(tmp_path), name).select("partition", "offset").collect()}
         assert left == {place for place in records if place[0] == source} - gone
+    kept = {place for place in rejected if ("topic", *place) not in gone}
+    for path in (data_run_dir(spark, folder, "quarantine"), data_run_dir(spark, str(tmp_path), "quarantine")):
+        assert {(r.partition, r.offset) for r in read_published(spark, path).select("partition", "offset").collect()} == kept
+    assert len([name for name in subfolders(spark, data_run_dir(spark, folder, "quarantine")) if name.startswith("version-")]) == 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -14,7 +14,8 @@ from vigil.operators.users import top_toxic_users, user_toxicity_summary
 from vigil.plans.live import default_scorer, run_ingest, topic_stream
 from vigil.plans.summaries import current_messages, published_root, refresh_summaries
 from vigil.session import data_run_dir, fresh_dir
-from vigil.sources.tables import publish_table, read_table, scan_messages, table_path
+from vigil.sources.store import remove_own_folder
+from vigil.sources.tables import publish_table, publish_without, read_table, scan_messages, table_path
 from vigil.streaming.ingest import KEYED_COLUMNS, KeyedTable, keyed_files
 from vigil.streaming.replay import replay_quarantined_records
 
@@ -59,7 +60,9 @@ def republish_unscored_messages_job(spark: SparkSession, data_dir: str, fmt: str
 def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, target_dir: str) -> DataFrame:
     """Write the store, the topic and the quarantine without ``users``, and republish the summaries.
 
-    ``target_dir`` becomes a data folder of its own. Returns what went per user.
+    ``target_dir`` becomes a data folder of its own. A quarantine published for ``data_dir``
+    loses the erased payloads too, and the lists of what to erase are removed
+    at the end. Returns what went per user.
     """
     store, topic = scan_messages(spark, data_dir), read_table(spark, data_dir, "topic_records")
     columns = ("message_id", "user_id", "partition", "offset")
@@ -76,8 +79,12 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, target_dir
         gone = erased.where(F.col("source") == source)
         table.join(gone, ["partition", "offset"], "left_anti").select(*table.columns).write.parquet(table_path(target_dir, name))
     publish_table(quarantine_rejects(read_table(spark, target_dir, "topic_records")), data_run_dir(spark, target_dir, "quarantine"))
+    publish_without(spark, data_run_dir(spark, data_dir, "quarantine"), erased.where("source = 'topic'"), ["partition", "offset"])
     refresh_summaries(spark, scan_messages(spark, target_dir), published_root(spark, target_dir))
-    return erasure.erasure_report(users, owned, erased)
+    report = fresh_dir(spark, "erasure-report")
+    erasure.erasure_report(users, owned, erased).write.parquet(report)
+    remove_own_folder(spark, work)
+    return spark.read.parquet(report)
 
 
 def erase_user_data_job(spark: SparkSession, data_dir: str) -> DataFrame:

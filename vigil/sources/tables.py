@@ -71,6 +71,19 @@ def publish_table(df: DataFrame, path: str | None, fmt: str = "parquet", options
     return spark.read.format(fmt).options(**(options or {})).load()
 
 
+def publish_without(spark: SparkSession, path: str, gone: DataFrame, on: list[str]) -> None:
+    """Republish a table without the rows of ``gone``, and remove the versions that this run wrote before.
+
+    Nothing happens if no table is published at ``path``. Who still reads an earlier version must start again.
+    """
+    if not any(name.startswith("version-") for name in subfolders(spark, path)):
+        return
+    publish_table(read_published(spark, path).join(gone, on, "left_anti"), path)
+    own = _WRITTEN[path.rstrip("/")]
+    while len(own) > 1:
+        remove_own_folder(spark, own.pop(0))
+
+
 def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The last complete version of a published Parquet table."""
     root = path.rstrip("/")
