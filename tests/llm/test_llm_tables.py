@@ -13,7 +13,7 @@ from vigil.llm.mixing import golden_steps, mix_sources, source_ranges
 from vigil.llm.overlap import overlap_components
 from vigil.llm.preferences import preference_rows
 from vigil.llm.repeats import remove_repeats
-from vigil.llm.sharding import balanced_shards
+from vigil.llm.sharding import balanced_shards, cut_links
 from vigil.llm.vectors import nearest_vectors
 
 TURNS = "pair_id long, turn long, role string, text string, prompt string"
@@ -117,6 +117,22 @@ def test_shards_of_one_group_of_few_rows_and_of_none(spark, links):
     assert len(got) == len(links) and (not links or max(counts.values()) <= -(-len(links) // 8))
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_shards_of_a_graph_cut_few_links(spark, seed):
+    # Two communities whose documents have several links each, and a few links between them.
+    rng = random.Random(seed)
+    sides = [list(range(0, 12, 2)), list(range(1, 12, 2))]
+    links = {f"link{i}": rng.sample(sides[i % 2], 3) for i in range(10)} | {"across": [0, 1]}
+    edges = spark.createDataFrame([(d, link) for link, own in links.items() for d in own] + [(None, "across"), (99, "link0"), (3, None)], "doc_id long, link string")
+    got = balanced_shards(spark.createDataFrame([(d, "clash") for d in range(12)], "doc_id long, link string"), edges, shards=2).collect()
+    cut = lambda first: sum(0 < len(set(own) & set(first)) < len(own) for own in links.values())
+    counts = [cut(first) for first in itertools.combinations(range(12), 6)]
+    reached = cut([r.doc_id for r in got if r.shard == 0])
+    assert Counter(r.shard for r in got) == {0: 6, 1: 6}
+    assert reached <= min(counts) + 1
+    assert cut_links(spark.createDataFrame(got), edges).count() == reached
+
+
 @pytest.mark.parametrize("at_once", [20_000, 2])
 def test_vectors_equal_brute_force(spark, at_once):
     rng = np.random.default_rng(3)

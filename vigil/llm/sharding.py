@@ -17,79 +17,101 @@ def _spread(*values: Column) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _moved(rows: DataFrame, shards: int, most: int, turn: int | None) -> DataFrame:
-    """One round: rows go where most of their linked rows are, as far as there is room.
+def _wishes(ties: DataFrame, full: list[int]) -> DataFrame:
+    """Per linked row: ``shard``, the ``wish`` to be where most of its neighbours are, and the ``link`` that counts most.
 
-    Links of over ``most`` rows have no wish. Without a ``turn`` every wish is granted.
+    A link that is split gathers in its largest part, if possible in a shard that isn't ``full``.
     """
+    room = ~F.col("shard").isin(full)
     votes = (
-        rows.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
-        .groupBy("link").agg(F.sum("n").alias("members"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wish"))
-        .where(F.col("members").between(2, most)).select("link", "wish")
+        ties.groupBy("link", "shard").agg(F.count("*").alias("n"))
+        .groupBy("link").agg(F.max(F.struct(room, "n", F.xxhash64("link", "shard"), "shard")).alias("vote"))
+        .select("link", F.col("vote.n").alias("n"), F.col("vote.shard").alias("wish"))
     )
-    asked = rows.join(votes, "link", "left")
-    if turn is None:
-        return asked.withColumn("shard", F.coalesce("wish", "shard")).drop("wish")
-    # At most shards * (shards + 1) rows. Single rows don't fill a shard, since they can still be passed on.
-    flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n"))
-    quota = (
-        flows.withColumn("ends", F.array(F.struct(F.col("shard").alias("at"), F.lit(False).alias("comes")), F.struct(F.col("wish").alias("at"), F.lit(True).alias("comes"))))
-        .withColumn("end", F.explode("ends"))
-        .groupBy(F.col("end.at").alias("wish"))
-        .agg(
-            F.sum(F.when(~F.col("end.comes") & (F.col("shard") == F.col("wish")), F.col("n")).otherwise(0)).alias("stays"),
-            F.sum(F.when(F.col("end.comes") & (F.col("shard") != F.col("wish")), F.col("n")).otherwise(0)).alias("comes"),
-            F.sum(F.when(~F.col("end.comes"), F.col("n")).otherwise(0)).alias("held"),
-        )
+    return (
+        ties.join(votes, "link")
+        .groupBy("_row", "shard", "wish").agg(F.sum("n").alias("n"), F.max("link").alias("link"))
+        .groupBy("_row", "shard").agg(F.max(F.struct("n", "link", "wish")).alias("best"))
+        .select("_row", "shard", "best.link", "best.wish")
     )
-    room = F.sum("held").over(Window.partitionBy()) / shards - F.col("stays")
-    quota = quota.where("wish is not null and comes > 0").select("wish", (room / F.col("comes")).alias("admitted"))
-    admitted = _spread(F.col("link"), F.lit(turn)) < F.col("admitted")  # all rows of a link get one answer
-    return asked.join(F.broadcast(quota), "wish", "left").withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "admitted")
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3) -> DataFrame:
+def _propagated(ties: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
+    """Let linked rows move for some rounds; returns ``_row``, ``shard`` and ``link``."""
+    full: list[int] = []
+    for turn in range(rounds):
+        asked = written(_wishes(ties, full), "shard-wishes")
+        flows = asked.groupBy("shard", "wish").agg(F.count("*").alias("n")).collect()  # shards * shards rows at most
+        stays, comes = [0] * shards, [0] * shards
+        for shard, wish, n in flows:
+            (stays if shard == wish else comes)[wish] += n
+        if not sum(comes):
+            break
+        admitted = [max(0.0, quota - s) / c if c else 1.0 for s, c in zip(stays, comes)]
+        full = [s for s in range(shards) if admitted[s] < 1]
+        # All rows of a link get one answer.
+        goes = _spread(F.col("link"), F.lit(turn)) < F.get(F.array(*map(F.lit, admitted)), F.col("wish"))
+        moved = asked.select("_row", F.when(goes, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
+        ties = written(ties.drop("shard").join(moved, "_row"), "shard-round")
+    return _wishes(ties, full).select("_row", "shard", "link")
+
+
+def cut_links(sharded: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """The links whose rows lie in several shards: ``link``, ``rows`` and ``shards``. For ``edges`` see :func:`balanced_shards`."""
+    placed = sharded if edges is None else edges.select("doc_id", "link").join(sharded.select("doc_id", "shard"), "doc_id")
+    parts = placed.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
+    return parts.groupBy("link").agg(F.sum("n").alias("rows"), F.count("*").alias("shards")).where("shards > 1")
+
+
+def balanced_shards(documents: DataFrame, edges: DataFrame | None = None, shards: int = 8, rounds: int = 6, slack: float = 0.05) -> DataFrame:
     """Add ``shard`` and ``slot``; shards differ by one row at most.
 
-    ``documents`` has ``doc_id`` and ``link``; rows with one link should share a
-    shard, and every link between rows of two shards counts as cut. All rows
-    start in a shard drawn from the hash of ``doc_id``.
-    In each round the rows of a link ask to join the shard that holds most of
-    them; a shard admits as many as its quota leaves room for. Links that are
-    still split then join in any case. At the end over-full shards pass rows to
+    ``edges`` ties documents (``doc_id``) to what they have in common (``link``):
+    documents with a common link are neighbours and should share a shard. A
+    document may have any number of links. Without ``edges``, the column ``link``
+    of ``documents`` is each row's only one.
+
+    All rows start in a shard drawn from the hash of ``doc_id``. In each round
+    they ask to join the shard that holds most of their neighbours. A shard
+    admits as many as its quota of linked rows leaves room for, which is an even share and ``slack``;
+    who is refused looks for a shard with room in the next round. At the end over-full shards pass rows to
     the others: first rows that stand alone, then link after link, so that only
     a link at the edge of a shard is cut. ``slot`` numbers a shard's rows from 0.
+    :func:`cut_links` reports what was cut.
 
     Rows without a link stand alone. A link that holds more rows than a shard
-    may take is split, and its rows fill up the shards like those that stand alone. Repeated rows are kept and get slots of their own. An
+    may take has no say, and its rows fill up the shards like those that stand alone. Repeated rows are kept and get slots of their own. An
     empty table gives an empty one. Other columns are kept; ``shard`` and
     ``slot`` are replaced. No link is expanded into pairs, and every round
     writes its table, so a lost executor doesn't start it all over.
     """
-    rows = documents.drop("shard", "slot").withColumn(
-        "shard", F.floor(_spread(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(-1)) * shards).cast("int")
-    )
-    rows = written(rows, "shard-start")
-    most = rows.count() // shards
-    for turn in [*range(rounds), None]:
-        rows = written(_moved(rows, shards, most, turn), "shard-round")
-    linked = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where(F.col("members").between(2, most))
-    part = F.pmod(F.xxhash64("link"), F.lit(1 << 40)) * _PARTS + F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))
+    start = F.floor(_spread(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(-1)) * shards).cast("int")
+    rows = written(documents.drop("shard", "slot").withColumns({"shard": start, "_row": F.monotonically_increasing_id()}), "shard-start")
+    total = rows.count()
+    most = total // shards
+    ties = rows if edges is None else edges.select("doc_id", "link").join(rows.select("doc_id", "_row", "shard"), "doc_id")
+    ties = ties.where("link is not null").select("_row", "link", "shard").distinct()
+    sizes = ties.groupBy("link").agg(F.count("*").alias("members")).where(F.col("members").between(2, most))
+    ties = written(ties.join(sizes, "link", "left_semi"), "shard-ties")
+    homes = written(_propagated(ties, shards, (1 + slack) * total / shards, rounds), "shard-homes")
+    homes = homes.select("_row", F.col("shard").alias("_shard"), F.col("link").alias("_link"))
+    members = homes.groupBy("_link").agg(F.count("*").alias("_members"))
+    part = F.pmod(F.xxhash64("_link"), F.lit(1 << 40)) * _PARTS + F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))
     rows = (
-        rows.join(linked, "link", "left")
+        rows.join(homes.join(members, "_link"), "_row", "left")
+        .withColumn("shard", F.coalesce("_shard", "shard"))
         # Linked rows take the low slots, link after link, so that others are the first to be passed on.
         .withColumn(
-            "bucket",
-            F.when(F.col("members") * _PARTS > most, -1 - part)
-            .when(F.col("members").isNotNull(), F.pmod(F.xxhash64("link"), F.lit(_BUCKETS)))
+            "_bucket",
+            F.when(F.col("_members") * _PARTS > most, -1 - part)
+            .when(F.col("_members").isNotNull(), F.pmod(F.xxhash64("_link"), F.lit(_BUCKETS)))
             .otherwise(_BUCKETS + F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS))),
         )
-        .withColumn("one", F.lit(1)).drop("members")
+        .withColumn("_one", F.lit(1))
     )
-    rows = running_total(rows, "shard", "bucket", ["link", "doc_id"], "one", "slot").drop("bucket", "one")
-    rows = written(rows, "shard-slots")
+    rows = running_total(rows, "shard", "_bucket", ["_link", "doc_id", "_row"], "_one", "slot")
+    rows = written(rows.drop("_bucket", "_one", "_row", "_shard", "_link", "_members"), "shard-slots")
     held = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}  # one row a shard
-    total = sum(held.values())
     quota = {s: total // shards + (s < total % shards) for s in range(shards)}
     shard, slot, passed, free = F.col("shard"), F.col("slot"), F.lit(None), []
     over = 0
