@@ -91,8 +91,11 @@ def balanced_shards(documents: DataFrame, edges: DataFrame | None = None, shards
     most = total // shards
     ties = rows if edges is None else edges.select("doc_id", "link").join(rows.select("doc_id", "_row", "shard"), "doc_id")
     ties = ties.where("link is not null").select("_row", "link", "shard").distinct()
-    sizes = ties.groupBy("link").agg(F.count("*").alias("members")).where(F.col("members").between(2, most))
-    ties = written(ties.join(sizes, "link", "left_semi"), "shard-ties")
+    sizes = ties.groupBy("link").agg(F.count("*").alias("members"))
+    # Over ``most`` rows each, so there are at most about as many as shards for every link a row has.
+    large = sizes.where(F.col("members") > most).select("link")
+    ties = ties.join(F.broadcast(large), "link", "left_anti").join(sizes.where(F.col("members").between(2, most)), "link", "left_semi")
+    ties = written(ties, "shard-ties")
     homes = written(_propagated(ties, shards, (1 + slack) * total / shards, rounds), "shard-homes")
     homes = homes.select("_row", F.col("shard").alias("_shard"), F.col("link").alias("_link"))
     members = homes.groupBy("_link").agg(F.count("*").alias("_members"))
