@@ -18,11 +18,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.text import folded
-from vigil.schemas import LABELS
+from vigil.schemas import CLEAN, LABELS
 
 
 def with_holdout(corpus: DataFrame, share: float = 0.2, seed: int = 17) -> DataFrame:
@@ -77,3 +77,36 @@ def score_with_model(model: PipelineModel, df: DataFrame, labels: Sequence[str]
     return scored.withColumn("classes", F.map_from_arrays(names, vector_to_array("probability"))).drop(
         "folded", "tokens", "tf", "features", "rawPrediction", "probability", "prediction"
     )
+
+
+def cross_scored(corpus: DataFrame, labels: Sequence[str] = LABELS, folds: int = 5) -> DataFrame:
+    """Every (comment, label) row with its ``toxicity``, from a classifier that saw no row with the same comment.
+
+    Comments are split into ``folds`` parts by hash; each part is scored by a model trained on the others.
+    """
+    data = _features(corpus, labels).withColumn("fold", F.pmod(F.xxhash64("comment"), F.lit(folds)))
+    scored = None
+    for fold in range(folds):
+        model = toxicity_pipeline().fit(data.where(F.col("fold") != fold))
+        clean = F.get(vector_to_array("probability"), F.lit(list(labels).index(CLEAN)))
+        part = model.transform(data.where(F.col("fold") == fold)).select("comment", "label", (1 - clean).alias("toxicity"))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
+def pass_threshold_tradeoff(scored: DataFrame) -> DataFrame:
+    """Clean and toxic comments that pass and are blocked at every toxicity limit from 0 to 100 percent.
+
+    ``scored`` has ``label`` and ``toxicity``. A comment passes when its toxicity is at most the limit.
+    """
+    least = F.least(F.greatest(F.ceil(F.col("toxicity") * 100), F.lit(0)), F.lit(100))
+    is_clean = F.col("label") == CLEAN
+    counts = scored.groupBy(least.alias("max_toxicity")).agg(F.count_if(is_clean).alias("clean"), F.count_if(~is_clean).alias("toxic"))
+    limits = scored.sparkSession.range(101).select(F.col("id").alias("max_toxicity")).join(counts, "max_toxicity", "left").fillna(0)
+    upto = Window.orderBy("max_toxicity").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.orderBy("max_toxicity").rowsBetween(1, Window.unboundedFollowing)
+    columns = [
+        F.coalesce(F.sum(kind).over(rows), F.lit(0)).alias(f"{kind}_{what}")
+        for kind in ("clean", "toxic") for what, rows in (("passed", upto), ("blocked", after))
+    ]
+    return limits.select(F.col("max_toxicity").cast("int"), *columns)

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import classifier, encoding, lexicon, scoring
+from vigil.operators import classifier, encoding, known_scores, lexicon, revisions, scoring
 from vigil.operators.current import resolve_current_messages
 from vigil.plans.live import default_scorer
 from vigil.schemas import MESSAGE_COLUMNS, STORE_SCHEMA
@@ -64,13 +64,18 @@ def append_to_store(spark: SparkSession, data_dir: str, additions: str, rows: Da
     return spark.read.parquet(f"{additions}/batch_id={batch}")
 
 
+def additions_path(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where ``job`` appends its batches to the store in ``data_dir`` unless its caller names a folder."""
+    return data_run_dir(spark, data_dir, "store-additions", job)
+
+
 def bulk_score_corpus_job(spark: SparkSession, data_dir: str, additions: str | None = None) -> DataFrame:
     """Import and score the comments, and append them to the message store as one batch.
 
-    The data folder is only read; the batch goes to ``additions``, by default a new folder.
+    The data folder is only read; the batch goes to ``additions``, by default to :func:`additions_path`.
     """
     scored = default_scorer(spark, data_dir)(import_comments_job(spark, data_dir))
-    written = append_to_store(spark, data_dir, additions or fresh_dir(spark, "store-additions"), scored)
+    written = append_to_store(spark, data_dir, additions or additions_path(spark, data_dir, "bulk_score_corpus"), scored)
     return written.select("message_id", "text", "classes")
 
 
@@ -87,17 +92,47 @@ def fit_toxicity_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame
     return write_once(predictions, fresh_dir(spark, "classifier-predictions"))
 
 
+def pass_threshold_tradeoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean and toxic comments pass at every toxicity limit, to choose one."""
+    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
+    corpus = write_once(lexicon.labelled_comments(read_table(spark, data_dir, "labeled_comments"), labels), fresh_dir(spark, "labelled"))
+    return classifier.pass_threshold_tradeoff(classifier.cross_scored(corpus, labels))
+
+
+def score_waiting_messages(spark: SparkSession, data_dir: str, scorer: lexicon.Scorer, additions: str) -> DataFrame:
+    """Score the messages that wait for one, with known scores of equal texts where there are any.
+
+    Only texts never scored before go to ``scorer``, each once. The scored messages
+    are appended to the store in ``additions`` (see :func:`message_store`). Returns every waiting
+    message with the known score and the message it came from; both are null where none was known.
+    """
+    store = message_store(spark, data_dir, additions)
+    current = resolve_current_messages(store)
+    waiting = current.where(revisions.rescore_reason(F.col("classes")).isNotNull())
+    matched = write_once(known_scores.with_known_scores(waiting, store), fresh_dir(spark, "matched-scores"))
+    unknown = matched.where("classes is null and text is not null")
+    new = scorer(unknown.select("digest", "text").dropDuplicates(["digest"])).select("digest", "classes")
+    scored = matched.where("classes is not null").unionByName(unknown.drop("classes").join(new, "digest"), allowMissingColumns=True)
+    append_to_store(spark, data_dir, additions, scored.drop("digest", "source_message_id"))
+    return matched.select("message_id", "source_message_id", "classes")
+
+
+def reuse_known_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score waiting messages from stored scores of equal texts; the word lists score the rest."""
+    return score_waiting_messages(spark, data_dir, default_scorer(spark, data_dir), fresh_dir(spark, "store-additions"))
+
+
 def rescore_with_fitted_classifier_job(spark: SparkSession, data_dir: str, additions: str | None = None) -> DataFrame:
     """Score every current message with text by the saved classifier and upsert the maps.
 
     The classifier is trained first if none is saved. The new versions go to
-    ``additions``, by default a new folder (see :func:`message_store`).
+    ``additions``, by default to :func:`additions_path` (see :func:`message_store`).
     """
     if not path_exists(spark, model_path(spark, data_dir)):
         fit_toxicity_classifier_job(spark, data_dir)
     labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
     model = PipelineModel.load(model_path(spark, data_dir))
-    additions = additions or fresh_dir(spark, "store-additions")
+    additions = additions or additions_path(spark, data_dir, "rescore_with_fitted_classifier")
     current = resolve_current_messages(message_store(spark, data_dir, additions)).where("text is not null")
     rescored = classifier.score_with_model(model, current.drop("classes"), labels)
     return append_to_store(spark, data_dir, additions, rescored).select("message_id", "classes")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import revisions
+from vigil.operators import known_scores, revisions
 from vigil.plans.summaries import current_messages
 from vigil.sources.tables import scan_messages
 
@@ -34,3 +34,9 @@ def class_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def kpi_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.kpi_history(scan_messages(spark, data_dir).select("message_id", "classes", "batch_id", "partition", "offset"))
+
+
+def inconsistent_text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_scores.inconsistent_text_scores(
+        scan_messages(spark, data_dir).select("message_id", "text", "classes", "partition", "offset")
+    )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import duplicates, markers
+from vigil.operators import duplicates, markers, precedents, trends
 from vigil.plans.summaries import current_messages
+from vigil.session import fresh_dir
 
 
 def duplicate_text_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,9 @@ def merged_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_marker_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return markers.class_marker_words(current_messages(spark, data_dir, ("text", "classes")))
+
+
+def review_precedents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every message in the review queue, the five most similar texts and how they were judged."""
+    queue = trends.review_queue_top_k(current_messages(spark, data_dir, ("product_category", "created_at", "classes")))
+    return precedents.review_precedents(current_messages(spark, data_dir, ("text", "classes")), queue, fresh_dir(spark, "precedents"))

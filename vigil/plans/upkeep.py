@@ -1,4 +1,4 @@
-"""Jobs that repair, resend and erase messages.
+"""Jobs that repair, resend, export and erase messages, and that shrink the store or undo batches of it.
 
 The data folder is only read; changed tables go to new folders.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import erasure, remote, revisions
+from vigil.operators import access, batches, erasure, remote, revisions, scoring
 from vigil.operators.envelopes import decode_envelopes, encode_envelopes, quarantine_rejects
 from vigil.operators.users import top_toxic_users, user_toxicity_summary
 from vigil.plans.live import default_scorer, run_ingest, topic_stream
@@ -89,7 +89,51 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, target_dir
 
 def erase_user_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts with the most toxic messages."""
-    current = current_messages(spark, data_dir, ("user_id", "created_at", "classes"))
     path = fresh_dir(spark, "erased-users")
-    top_toxic_users(user_toxicity_summary(current)).select("user_id").write.parquet(path)
+    toxic_accounts(spark, data_dir).write.parquet(path)
     return erase_users(spark, data_dir, spark.read.parquet(path), fresh_dir(spark, "without-erased"))
+
+
+def toxic_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts with the most toxic messages."""
+    return top_toxic_users(user_toxicity_summary(current_messages(spark, data_dir, ("user_id", "created_at", "classes")))).select("user_id")
+
+
+def export_accounts(spark: SparkSession, data_dir: str, users: DataFrame, path: str) -> DataFrame:
+    """Write all that the service holds on ``users`` to the new folder ``path``, each account in a folder of its own."""
+    names = ("scored_messages", "topic_records", "message_logits", "score_responses")
+    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
+    items = access.account_items(users, *[read_table(spark, data_dir, name) for name in names], labels)
+    items.withColumn("account", F.col("user_id")).write.partitionBy("account").parquet(path)
+    return spark.read.schema(items.schema).parquet(path).select(*items.columns)
+
+
+def export_user_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand over everything held on the accounts with the most toxic messages."""
+    return export_accounts(spark, data_dir, toxic_accounts(spark, data_dir), fresh_dir(spark, "exported-accounts"))
+
+
+def compact_message_store_job(spark: SparkSession, data_dir: str, keep_from: int = 60000, path: str | None = None) -> DataFrame:
+    """Publish the store without repeated and outdated records; states from batch ``keep_from`` on stay readable.
+
+    It replaces the store published at ``path`` in one switch. By default that is the run's folder for the data in ``data_dir``.
+    """
+    return publish_table(batches.compact_store(scan_messages(spark, data_dir), keep_from), path or data_run_dir(spark, data_dir, "store"))
+
+
+def roll_back_batches(spark: SparkSession, data_dir: str, first_batch: int, last_batch: int, target_dir: str) -> DataFrame:
+    """Write the store as if the batches from ``first_batch`` to ``last_batch`` had never been written.
+
+    ``target_dir`` becomes a data folder of its own, with the undone records beside
+    the store as ``undone_messages``; its summaries are published. Returns what became of every message concerned.
+    """
+    store, undone = scan_messages(spark, data_dir), batches.in_batches(first_batch, last_batch)
+    store.where(~undone).write.parquet(table_path(target_dir, "scored_messages"))
+    store.where(undone).write.parquet(table_path(target_dir, "undone_messages"))
+    refresh_summaries(spark, scan_messages(spark, target_dir), published_root(spark, target_dir))
+    return batches.rollback_report(store.select("message_id", "classes", "batch_id", "partition", "offset"), first_batch, last_batch)
+
+
+def roll_back_batches_job(spark: SparkSession, data_dir: str, first_batch: int = 40000, last_batch: int = 45000) -> DataFrame:
+    """Undo a range of batches, such as those of a faulty scorer release."""
+    return roll_back_batches(spark, data_dir, first_batch, last_batch, fresh_dir(spark, "rolled-back"))
