@@ -17,28 +17,31 @@ ITEM_SCHEMA = (
 )
 
 
+def account_records(users: DataFrame, topic: DataFrame) -> DataFrame:
+    """Topic records, rejected ones too, that carry the ``user_id`` of one of ``users``."""
+    return conform_messages(decode_envelopes(topic)).join(users, "user_id", "left_semi").drop("reject_reason")
+
+
 def account_items(
-    users: DataFrame, store: DataFrame, topic: DataFrame, logits: DataFrame, responses: DataFrame, labels: Sequence[str] = LABELS
+    users: DataFrame, store: DataFrame, landed: DataFrame, logits: DataFrame, responses: DataFrame, labels: Sequence[str] = LABELS
 ) -> DataFrame:
     """One row per account in ``users`` and item that carries exactly its ``user_id``.
 
     ``source`` names the item's table. Items are stored message versions, topic
-    records (rejected ones too), and the scorings of such topic records by the
+    records (``landed``, from :func:`account_records`), and the scorings of these records by the
     model (``logits``) and by the endpoint (``responses``), which carry no account themselves.
     """
     place = list(RECORD_KEY)
-    accounts = users.select("user_id").where("user_id is not null").distinct()
-    stored = store.join(accounts, "user_id", "left_semi").dropDuplicates(place)
-    landed = conform_messages(decode_envelopes(topic)).join(accounts, "user_id", "left_semi").drop("reject_reason")
+    stored = store.join(users, "user_id", "left_semi").dropDuplicates(place)
     owners = landed.select("user_id", "message_id", *place)
-    answers = responses.dropDuplicates(["response_id"]).select(
-        F.col("response_id").alias("item_id"), *place, F.when(F.col("status") == 200, response_classes(labels)).alias("classes")
+    answers = responses.dropDuplicates(["response_id"]).join(owners, place).select(
+        *owners.columns, F.col("response_id").alias("item_id"), F.when(F.col("status") == 200, response_classes(labels)).alias("classes")
     )
     parts = {
         "scored_messages": stored,
         "topic_records": landed,
         "message_logits": class_probabilities(logits, labels).withColumnRenamed("score_id", "item_id").join(owners, place),
-        "score_responses": answers.join(owners, place),
+        "score_responses": answers,
     }
     fields = users.sparkSession.createDataFrame([], ITEM_SCHEMA).schema.fields
     items = None

@@ -13,6 +13,7 @@ without collecting anything.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -85,9 +86,10 @@ def cross_scored(corpus: DataFrame, labels: Sequence[str] = LABELS, folds: int =
     Comments are split into ``folds`` parts by hash; each part is scored by a model trained on the others.
     """
     data = _features(corpus, labels).withColumn("fold", F.pmod(F.xxhash64("comment"), F.lit(folds)))
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        models = list(pool.map(lambda fold: toxicity_pipeline().fit(data.where(F.col("fold") != fold)), range(folds)))
     scored = None
-    for fold in range(folds):
-        model = toxicity_pipeline().fit(data.where(F.col("fold") != fold))
+    for fold, model in enumerate(models):
         clean = F.get(vector_to_array("probability"), F.lit(list(labels).index(CLEAN)))
         part = model.transform(data.where(F.col("fold") == fold)).select("comment", "label", (1 - clean).alias("toxicity"))
         scored = part if scored is None else scored.unionByName(part)

@@ -101,10 +101,16 @@ def toxic_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_accounts(spark: SparkSession, data_dir: str, users: DataFrame, path: str) -> DataFrame:
     """Write all that the service holds on ``users`` to the new folder ``path``, each account in a folder of its own."""
-    names = ("scored_messages", "topic_records", "message_logits", "score_responses")
-    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
-    items = access.account_items(users, *[read_table(spark, data_dir, name) for name in names], labels)
-    items.withColumn("account", F.col("user_id")).write.partitionBy("account").parquet(path)
+    work = fresh_dir(spark, "export")
+    users.select("user_id").where("user_id is not null").distinct().write.parquet(f"{work}/users")
+    users = spark.read.parquet(f"{work}/users")
+    access.account_records(users, read_table(spark, data_dir, "topic_records")).write.parquet(f"{work}/records")
+    logits, responses, labels = (read_table(spark, data_dir, name) for name in ("message_logits", "score_responses", "label_set"))
+    landed = spark.read.parquet(f"{work}/records")
+    items = access.account_items(users, scan_messages(spark, data_dir), landed, logits, responses, scoring.label_order(labels))
+    # Rebalancing gathers an account's rows in few files, and splits an account that is too large for one task.
+    items.withColumn("account", F.col("user_id")).hint("rebalance", "account").write.partitionBy("account").parquet(path)
+    remove_own_folder(spark, work)
     return spark.read.schema(items.schema).parquet(path).select(*items.columns)
 
 
