@@ -1,12 +1,14 @@
 """Quality rules, token counts, packing and licence lookup on texts made up for the tests."""
 
+import math
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from vigil.llm.fertility import fertility_rules
@@ -129,6 +131,30 @@ def test_fertility_keeps_prose_and_rejects_junk(spark):
     assert [got[i].kept for i in range(len(rows))] == [kept for _, _, kept in rows], got
 
 
+def test_bands_alone_reject_junk_without_symbols(spark):
+    long_prose = PROSE + " Others thought that money for schools, roads and a small library would help more people in the valley this year."
+    # Made up for the test: commas after every word, and syllables put together at random.
+    commas = " ".join(w + " ," for w in long_prose.split())
+    syllables = np.random.default_rng(3).choice(["thx", "ndo", "eaj", "rhu", "ibk", "oqu", "nst", "vae"], (80, 4))
+    texts = [long_prose, commas, " ".join(map("".join, syllables)), PROSE + " key 9f8a7c6b5d4e3f2a1b0c"]
+    table = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    got = {r.doc_id: r for r in fertility_rules(table, vocabulary("piece_bpe_32k.model")).collect()}
+    assert all(r.n_symbols == 0 and not r.base_failed for r in got.values())
+    assert [got[i].kept for i in range(4)] == [True, False, False, True], got
+
+
+def test_tokeniser_measures_equal_plain_counts(spark):
+    pieces = SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    texts = [t for t in TEXTS[:9] if t and t.strip()] + ["日本語 ꙮ𓀀"]
+    got = {r.doc_id: r for r in fertility_rules(rows_of(spark, texts), vocabulary("piece_bpe_32k.model")).collect()}
+    for i, text in enumerate(texts):
+        ids = pieces.encode(text)
+        shares = [n / len(ids) for n in Counter(ids).values()]
+        fallback = sum(pieces.is_byte(t) and pieces.id_to_piece(t) > "<0x7F>" for t in ids) / len(ids)
+        expected = (len(text) / len(ids), fallback, -sum(p * math.log2(p) for p in shares), -math.log2(max(shares)))
+        assert (got[i].chars_per_token, got[i].byte_share, got[i].token_entropy, got[i].min_entropy) == pytest.approx(expected)
+
+
 def test_licenses_match_whatever_their_form(spark):
     mit, isc = KNOWN_LICENSES["MIT"], KNOWN_LICENSES["ISC"]
     texts = [

@@ -22,6 +22,8 @@ class Band(NamedTuple):
     most_chars_per_token: float
     most_byte_share: float
     least_entropy: float
+    most_tokens_per_word: float = float("inf")
+    least_min_entropy: float = 0.0
 
 
 #: First code point and script of ranges that hold letters; other characters don't decide a script.
@@ -34,12 +36,13 @@ SCRIPTS = (
 )
 #: Prose keeps well inside these bands; noise, encoded data and endless repetition leave them. The characters per token
 #: of a language are the extremes of 60-word passages from licences and program messages, widened by half either way.
+#: Of the licence passages, one in a hundred has over 3.1 tokens a word or a min-entropy under 2.5 bits.
 BANDS = {
-    "de": Band(1.4, 5.7, 0.20, 2.5),
-    "en": Band(1.6, 8.6, 0.20, 2.5),
-    "es": Band(1.4, 5.8, 0.20, 2.5),
-    "fr": Band(1.6, 6.1, 0.20, 2.5),
-    "latin": Band(1.4, 12.0, 0.20, 2.5),
+    "de": Band(1.4, 5.7, 0.20, 2.5, 3.2, 2.4),
+    "en": Band(1.6, 8.6, 0.20, 2.5, 3.2, 2.4),
+    "es": Band(1.4, 5.8, 0.20, 2.5, 3.2, 2.4),
+    "fr": Band(1.6, 6.1, 0.20, 2.5, 3.2, 2.4),
+    "latin": Band(1.4, 12.0, 0.20, 2.5, 5.0, 2.0),
     "greek": Band(0.7, 8.0, 0.50, 2.5),
     "cyrillic": Band(1.0, 10.0, 0.20, 2.5),
     "hebrew": Band(0.6, 8.0, 0.60, 2.5),
@@ -49,13 +52,16 @@ BANDS = {
     "other": Band(0.2, 12.0, 1.0, 2.5),
     "none": Band(0.4, 12.0, 0.60, 2.0),
 }
-#: Symbols in a hundred characters. Prose has hardly any and most source code under 8; stray marks and table scraps have more.
+#: Tokens that a text may have beyond its limit per word, so that an address or a key doesn't reject a short text.
+SPARE_TOKENS = 40
+#: Symbols in a hundred characters, a limit for what is too short for the others. Prose has hardly any and most source code under 8; stray marks and table scraps have more.
 MOST_SYMBOLS = 8
 
 _FIELDS = [
     ("doc_id", pa.int64()), ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("script", pa.string()), ("n_tokens", pa.int64()),
-    ("chars_per_token", pa.float64()), ("byte_share", pa.float64()), ("token_entropy", pa.float64()), ("lang", pa.string()),
+    ("chars_per_token", pa.float64()), ("byte_share", pa.float64()), ("token_entropy", pa.float64()), ("min_entropy", pa.float64()),
+    ("lang", pa.string()),
 ]
 _MEASURES = pa.schema(_FIELDS)
 
@@ -88,12 +94,12 @@ def dominant_script(codes: np.ndarray) -> str:
     return best if counts[best] else "none"
 
 
-def tokeniser_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray) -> tuple[float | None, float | None, float | None]:
-    """Characters per token, share of byte-fallback tokens, and entropy of the tokens in bits."""
+def tokeniser_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray) -> tuple[float | None, ...]:
+    """Characters per token, share of byte-fallback tokens, entropy of the tokens and of the most frequent one (min-entropy) in bits."""
     if not len(ids):
-        return None, None, None
+        return None, None, None, None
     counts = np.unique(ids, return_counts=True)[1] / len(ids)
-    return chars / len(ids), float(is_byte[ids].mean()), float(-(counts * np.log2(counts)).sum())
+    return chars / len(ids), float(is_byte[ids].mean()), float(-(counts * np.log2(counts)).sum()), float(-np.log2(counts.max()))
 
 
 def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band] | None = None) -> DataFrame:
@@ -103,7 +109,7 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
     vocabulary with byte fallback on the driver, sent to the executors. One row
     per document: counts of words, of their characters, of symbols, of repeated
     lines and of words in repeated runs of five; the script of most letters;
-    characters per token, share of byte-fallback tokens and token entropy.
+    characters per token, share of byte-fallback tokens, token entropy and min-entropy.
     ``base_failed`` marks texts under 10 words or with over 20% repeated words.
     ``kept`` is true for the others if they hold at most :data:`MOST_SYMBOLS`
     and keep to the :class:`Band` of their language. Texts in a language without
@@ -145,7 +151,7 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
     measured = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", f"{lang} lang").mapInArrow(
         measure,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-        "n_tokens long, chars_per_token double, byte_share double, token_entropy double, lang string",
+        "n_tokens long, chars_per_token double, byte_share double, token_entropy double, min_entropy double, lang string",
     )
     bands = bands or BANDS
     own_band = (F.col("script") == "latin") & F.col("lang").isin([name for name in bands if name not in dict(SCRIPTS).values()])
@@ -157,6 +163,8 @@ def fertility_rules(documents: DataFrame, model_file: str, bands: dict[str, Band
             & F.col("chars_per_token").between(band.least_chars_per_token, band.most_chars_per_token)
             & (F.col("byte_share") <= band.most_byte_share)
             & (F.col("token_entropy") >= band.least_entropy)
+            & (F.col("min_entropy") >= band.least_min_entropy)
+            & (F.col("n_tokens") <= band.most_tokens_per_word * F.col("n_words") + SPARE_TOKENS)
         )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     clean = 100 * F.col("n_symbols") <= MOST_SYMBOLS * F.col("word_chars")
