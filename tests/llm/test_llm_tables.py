@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from vigil.llm import overlap
 from vigil.llm.mixing import golden_steps, mix_sources, source_ranges
 from vigil.llm.overlap import overlap_components
 from vigil.llm.preferences import preference_rows
@@ -237,3 +238,11 @@ def test_repeats_equal_brute_force(spark):
         if not gone:
             assert got[i].text == (texts[i] or "")
     assert remove_repeats(table.limit(0)).count() == 0
+
+
+def test_documents_with_only_a_widespread_passage_in_common_do_not_meet(spark):
+    passage = " ".join(f"common{i}" for i in range(60))
+    rows = [(d, f"{passage} " + " ".join(f"own{d}x{i}" for i in range(60))) for d in range(200)]
+    signatures = overlap._signatures(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    shared = signatures.selectExpr("doc_id", "explode(first) shingle").groupBy("shingle").count().where("count > 1")
+    assert signatures.count() == 200 and shared.count() == 0
