@@ -44,3 +44,15 @@ def test_word_list_ingest_fixed_columns(spark, scale):
         assert sorted(classes) == sorted(["non-toxic", "insult", "threat", "obscenity"])
         assert all(0.0 <= v <= 1.0 for v in classes.values())
         assert abs(sum(classes.values()) - 1.0) <= 1e-6
+
+
+def test_merge_resolves_and_upserts_in_one_shuffle(spark):
+    schema = "message_id string, user_id string, text string, product_category string, classes map<string,double>, created_at timestamp, partition int, offset long"
+    store = spark.createDataFrame(
+        [("a", "u", "old", "c", None, None, 0, 9, 1), ("a", "u", "new", "c", None, None, 0, 2, 2), ("b", "u", "stored", "c", None, None, 0, 3, 5)],
+        f"{schema}, batch_id long",
+    )
+    backlog = spark.createDataFrame([("b", "u", "backlog", "c", None, None, 0, 1), ("d", "u", "added", "c", None, None, 0, 4)], schema)
+    merged = jobs.merge_backlog(store, backlog)
+    assert {r.message_id: r.text for r in merged.collect()} == {"a": "new", "b": "backlog", "d": "added"}
+    assert str(merged._jdf.queryExecution().executedPlan()).split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1

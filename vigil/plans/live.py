@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 from vigil.operators import lexicon, scoring
 from vigil.operators.classes import with_summary_ctes
-from vigil.operators.current import resolve_current_messages
-from vigil.operators.envelopes import REJECT_REASON_COUNTS_SQL, accepted_records, conform_with_arrival, decode_envelopes
+from vigil.operators.current import VERSION_ORDER, latest_per_key, resolve_current_messages
+from vigil.operators.envelopes import (
+    RECORD_KEY,
+    REJECT_REASON_COUNTS_SQL,
+    accepted_records,
+    conform_with_arrival,
+    decode_envelope,
+    decode_envelopes,
+    flatten_message,
+    parse_payload,
+)
 from vigil.operators.summaries import time_series
 from vigil.plans.summaries import published_root, published_summaries, refresh_summaries, summary_input
 from vigil.schemas import MESSAGE_COLUMNS
@@ -102,27 +111,33 @@ def ingest_scored_by_logits_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def backlog_rows(records: DataFrame, scorer) -> DataFrame:
-    """Store rows the ingest makes from a whole backlog at once (batch form of the stream)."""
-    newest = ingest.newest_records(accepted_records(conform_with_arrival(decode_envelopes(records))))
-    return scorer(newest).select(*MESSAGE_COLUMNS)
+    """Store rows the ingest makes from a whole backlog at once (batch form of the stream).
+
+    The newest records are found by their places alone, so texts are shuffled once, by the key that logged scores have too.
+    """
+    # A record landed twice has one place, so its copies need not be dropped to find the newest.
+    places = accepted_records(conform_with_arrival(flatten_message(parse_payload(decode_envelope(records)))))
+    newest = ingest.newest_records(places).select(*RECORD_KEY)
+    accepted = accepted_records(conform_with_arrival(decode_envelopes(records)))
+    return scorer(accepted.join(newest, list(RECORD_KEY), "left_semi")).select(*MESSAGE_COLUMNS)
 
 
-def merge_backlog(current: DataFrame, backlog: DataFrame) -> DataFrame:
-    """Upsert backlog rows into the current store: for an id in both, the backlog row wins whole."""
-    ranked = current.select(*MESSAGE_COLUMNS).withColumn("_source", F.lit(0)).unionByName(
-        backlog.select(*MESSAGE_COLUMNS).withColumn("_source", F.lit(1))
-    )
-    winners = ranked.groupBy("message_id").agg(
-        F.max_by(F.struct(*[c for c in MESSAGE_COLUMNS if c != "message_id"]), F.col("_source")).alias("w")
+def merge_backlog(store: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Upsert backlog rows into the newest versions of a store: for an id in both, the backlog row wins whole.
+
+    ``store`` may hold many versions of a message; they are resolved in the same aggregation.
+    """
+    versions = store.select(*MESSAGE_COLUMNS, "batch_id", F.lit(0).alias("_source")).unionByName(
+        backlog.select(*MESSAGE_COLUMNS, F.lit(None).cast("long").alias("batch_id"), F.lit(1).alias("_source"))
     )
-    return winners.select("message_id", *[F.col("w")[c].alias(c) for c in MESSAGE_COLUMNS if c != "message_id"])
+    return latest_per_key(versions, "message_id", ["_source", *VERSION_ORDER]).select(*MESSAGE_COLUMNS)
 
 
 def merge_backlog_into_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scorer = ingest.logged_logits_scorer(latest_logit_scores(spark, data_dir))
+    labels = scoring.label_order(read_table(spark, data_dir, "label_set"))
+    scorer = ingest.logged_logits_scorer(scoring.latest_scoring(read_table(spark, data_dir, "message_logits"), labels))
     backlog = backlog_rows(read_table(spark, data_dir, "topic_records"), scorer)
-    current = resolve_current_messages(scan_messages(spark, data_dir))
-    return compact(merge_backlog(current, backlog), fresh_dir(spark, "merged-store"))
+    return compact(merge_backlog(scan_messages(spark, data_dir), backlog), fresh_dir(spark, "merged-store"))
 
 
 def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,32 +132,30 @@ def category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_report(summaries.product_category_stats(summary_input(spark, data_dir)))
 
 
-def snapshot_current(spark: SparkSession, store: DataFrame, path: str) -> DataFrame:
-    """Write the columns the summaries need from the current messages to ``path``, once.
-
-    The written snapshot is what keeps all five tables consistent: each is
-    computed from these files even if the store changes meanwhile, and a
-    lost executor re-reads them instead of re-resolving a newer store.
-    """
-    narrow = resolve_current_messages(store.select("message_id", *SUMMARY_COLUMNS, "batch_id", "partition", "offset"))
-    narrow.drop("batch_id", "partition", "offset").write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def refresh_summaries(spark: SparkSession, store: DataFrame, root: str) -> DataFrame:
-    """Recompute the five summary tables from one snapshot and publish them below ``root`` in one switch.
+def publish_current(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
+    """Recompute the five summary tables from ``current``, one row per message, and publish them below ``root`` in one switch.
 
+    The columns that the summaries need are written once. This snapshot is
+    what keeps all five tables consistent: each is computed from these files
+    even if the store changes meanwhile, and a lost executor re-reads them
+    instead of re-resolving a newer store. It goes once all tables are published.
     Returns one row per table: ``table_name`` and the ``row_count`` written.
-    The snapshot goes once all tables are published.
     """
     snapshot_path = fresh_dir(spark, "snapshot")
-    snapshot = snapshot_current(spark, store, snapshot_path)
+    current.select("message_id", *SUMMARY_COLUMNS).write.parquet(snapshot_path)
+    snapshot = spark.read.parquet(snapshot_path)
     published = publish_tables({name: _SUMMARY_BUILDERS[name](snapshot) for name in SUMMARY_TABLES}, root)
     counts = [(name, table.count()) for name, table in published.items()]
     remove_own_folder(spark, snapshot_path)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
+def refresh_summaries(spark: SparkSession, store: DataFrame, root: str) -> DataFrame:
+    """Publish the five summary tables of a store's current messages, as :func:`publish_current` does."""
+    narrow = store.select("message_id", *SUMMARY_COLUMNS, "batch_id", "partition", "offset")
+    return publish_current(spark, resolve_current_messages(narrow), root)
+
+
 def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_summaries(spark, scan_messages(spark, data_dir), published_root(spark, data_dir))
 
