@@ -56,3 +56,10 @@ def test_merge_resolves_and_upserts_in_one_shuffle(spark):
     merged = jobs.merge_backlog(store, backlog)
     assert {r.message_id: r.text for r in merged.collect()} == {"a": "new", "b": "backlog", "d": "added"}
     assert str(merged._jdf.queryExecution().executedPlan()).split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_summaries_of_current_messages_need_no_versions(spark, tmp_path):
+    rows = [("a", "c", None, {"insult": 0.9, "non-toxic": 0.1}), ("b", "c", None, {"non-toxic": 1.0})]
+    current = spark.createDataFrame(rows, "message_id string, product_category string, created_at timestamp, classes map<string,double>")
+    counts = {r.table_name: r.row_count for r in summary_jobs.publish_current(spark, current, str(tmp_path / "tables")).collect()}
+    assert counts["class_stats"] == 2 and counts["product_category_stats"] == 1

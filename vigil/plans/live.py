@@ -27,7 +27,7 @@ from vigil.operators.envelopes import (
     parse_payload,
 )
 from vigil.operators.summaries import time_series
-from vigil.plans.summaries import published_root, published_summaries, refresh_summaries, summary_input
+from vigil.plans.summaries import current_messages, publish_current, published_root, published_summaries
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import fresh_dir
 from vigil.sources.bucketed import current_of_bucketed, open_bucketed_store, upsert_batch
@@ -142,9 +142,8 @@ def merge_backlog_into_store_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog, republish the summaries, and return the points of the daily trend that moved."""
-    before = time_series(summary_input(spark, data_dir))
-    merged = merge_backlog_into_store_job(spark, data_dir).withColumn("batch_id", F.lit(0))
-    refresh_summaries(spark, merged, published_root(spark, data_dir))
+    before = time_series(current_messages(spark, data_dir, ("created_at", "classes")))
+    publish_current(spark, merge_backlog_into_store_job(spark, data_dir), published_root(spark, data_dir))
     after = published_summaries(spark, published_root(spark, data_dir))["time_series"]
     none = F.lit(0).cast("long")
     sides = before.select("created_at", "class", F.col("cnt").alias("cnt_before"), none.alias("cnt_after")).unionByName(
