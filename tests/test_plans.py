@@ -58,6 +58,13 @@ def test_topic_records_are_parsed_once(spark):
     assert plan.count("from_json(") == 4
 
 
+def test_copies_of_topic_records_shuffle_only_what_is_used(spark):
+    records = ingest.topic_records(spark, sf_dir("sf0.001"))
+    for rows in (envelopes.decode_envelopes(records).select("message_id", "user_id"), envelopes.quarantine_rejects(records)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 <= plan.index("Aggregate [partition") < plan.index("Generate inline")
+
+
 def test_current_messages_of_a_bucketed_store_need_no_shuffle(spark, tmp_path):
     # Made-up versions of three messages; the last micro-batch runs twice.
     rows = lambda *own: spark.createDataFrame([(m, text, batch, 0, i) for i, (m, text, batch) in enumerate(own)], VERSIONS)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of_spark, sf_dir
+from vigil.operators import erasure
 from vigil.operators.envelopes import conform_messages, decode_envelopes
 from vigil.operators.revisions import rescore_queue
 from vigil.operators.scoring import response_classes
@@ -87,6 +88,22 @@ def test_erased_users_leave_nothing_behind(spark, scale, tmp_path):
     assert len([name for name in subfolders(spark, data_run_dir(spark, folder, "quarantine")) if name.startswith("version-")]) == 1
 
 
+def test_records_to_erase_need_one_join(spark):
+    # Made-up records; the last field says whether erasing "u" takes them.
+    rows = [
+        ("store", "a", "u", 1, True), ("topic", "a", None, 2, True), ("topic", "a", "x", 3, True), ("topic", None, "u", 4, True), ("topic", "", "u", 5, True),
+        ("topic", "", "x", 6, False), ("topic", None, None, 7, False), ("store", "b", "x", 8, False), ("store", "a", "u", 1, True),
+    ]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "source string, message_id string, user_id string, offset long, goes boolean, partition int")
+    records = erasure.with_given(table.drop("goes"), spark.createDataFrame([("u",), ("u",), (None,)], "user_id string"))
+    assert records.count() == len(rows)
+    owned = erasure.owned_messages(records).collect()
+    assert [(r.user_id, r.message_id) for r in owned] == [("u", "a")]
+    found = erasure.records_to_erase(records.localCheckpoint(), spark.createDataFrame(owned))
+    assert sorted((r.user_id, r.offset) for r in found.collect()) == [("u", offset) for offset in range(1, 6)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_endpoint_scores_follow_the_log(spark, scale):
     folder = sf_dir(scale)

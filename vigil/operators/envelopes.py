erase_user_data: find the records in one pass over store and topic

Symptom: The store was scanned and the topic parsed three times to find what belongs to the accounts, and whole payloads were shuffled to drop copies of records.
Evidence: On 0.11 GB the query read 8.91 million rows, shuffled 744 MB and took 103 to 106 CPU seconds; parsing the topic had the largest stages.
Fix: Ids and places are written once, with the given accounts' records apart, and later steps read those. Copies of topic records are dropped after parsing, so only the fields in use are shuffled; the quarantine drops them among rejected records only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1560 -> 1138 s, shuffle 4.84 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.19 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6321 -> 4787 s, shuffle 44.39 -> 30.04 GB, spill 0.00 -> 0.00 GB, read 28.24 -> 25.56 GB, longest task 22 -> 37 s, peak JVM execution memory of a task 319 -> 369 MB; with hot keys, at 1 GB of input CPU 1310 -> 1179 s, shuffle 4.76 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.09 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -72,7 +72,10 @@ def decode_envelopes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     Numbers, objects and arrays in a text field keep their JSON text, numbers digit by digit. With
     ``keep_raw`` the value text is kept as ``raw_value`` for quarantine.
     """
-    return flatten_message(parse_payload(decode_envelope(distinct_records(records))), keep_raw)
+    if keep_raw:
+        return flatten_message(parse_payload(decode_envelope(distinct_records(records))), keep_raw)
+    # Copies of a record are equal. Dropped after parsing, they shuffle only the fields that the caller uses, not the whole value.
+    return distinct_records(flatten_message(parse_payload(decode_envelope(records))))
 
 
 def encode_envelopes(messages: DataFrame) -> DataFrame:
@@ -140,8 +143,12 @@ def accepted_records(conformed: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(records: DataFrame) -> DataFrame:
-    """Rejected records with their reason and raw payload, for inspection and replay."""
-    return rejected_records(conform_with_arrival(decode_envelopes(records, keep_raw=True)))
+    """Rejected records with their reason and raw payload, for inspection and replay.
+
+    Copies of a record landed twice are equal, so they are dropped last, when only the few rejected ones are left to shuffle.
+    """
+    landed = flatten_message(parse_payload(decode_envelope(records)), keep_raw=True)
+    return distinct_records(rejected_records(conform_with_arrival(landed)))
 
 
 def outcome(reason: F.Column) -> F.Column:

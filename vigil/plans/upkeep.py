@@ -70,10 +70,13 @@ def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, target_dir
         decode_envelopes(topic).select(F.lit("topic").alias("source"), *columns)
     )
     work = fresh_dir(spark, "erasure")
-    owned = erasure.owned_messages(records, users)
-    owned.write.parquet(f"{work}/owned")
+    # Both tables are read and the topic is parsed once to find the records; the given users' own ones lie apart.
+    records = erasure.with_given(records, users)
+    records.write.partitionBy("given").parquet(f"{work}/records")
+    records = spark.read.schema(records.schema).parquet(f"{work}/records")
+    erasure.owned_messages(records).write.parquet(f"{work}/owned")
     owned = spark.read.parquet(f"{work}/owned")
-    erasure.records_to_erase(records, users, owned).write.parquet(f"{work}/erased")
+    erasure.records_to_erase(records, owned).write.parquet(f"{work}/erased")
     erased = spark.read.parquet(f"{work}/erased")
     for source, name, table in (("store", "scored_messages", store), ("topic", "topic_records", topic)):
         gone = erased.where(F.col("source") == source)
