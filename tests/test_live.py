@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 from vigil.operators.reports import DASHBOARD_PAGE_SQL
@@ -58,6 +59,25 @@ def test_merge_resolves_and_upserts_in_one_shuffle(spark):
     assert str(merged._jdf.queryExecution().executedPlan()).split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
 
 
+def test_backlog_finds_newest_records_without_texts(spark):
+    records = spark.read.parquet(f"{sf_dir('sf0.001')}/topic_records.parquet")
+    plan = jobs.backlog_rows(records, lambda df: df.withColumn("classes", F.lit(None)))._jdf.queryExecution().optimizedPlan().toString()
+    found = [line for line in plan.splitlines() if "max_by" in line]
+    assert found and not any("text" in line for line in found)
+
+
+def test_summaries_of_finished_files_need_no_snapshot(spark, tmp_path, monkeypatch):
+    rows = [("a", "c", None, {"insult": 0.9}), ("b", None, None, {"non-toxic": 1.0}), ("d", "c", None, None), ("e", "c", None, {})]
+    current = spark.createDataFrame(rows, "message_id string, product_category string, created_at timestamp, classes map<string,double>")
+    current.write.parquet(str(tmp_path / "store"))
+    summary_jobs.publish_current(spark, current, str(tmp_path / "copied"))
+    monkeypatch.setattr(summary_jobs, "fresh_dir", None)
+    summary_jobs.publish_current(spark, spark.read.parquet(str(tmp_path / "store")), str(tmp_path / "direct"), in_own_files=True)
+    copied, direct = (summary_jobs.published_summaries(spark, str(tmp_path / name)) for name in ("copied", "direct"))
+    for name, table in direct.items():
+        assert_same_rows(rows_of_spark(table), rows_of_spark(copied[name]))
+
+
 def test_summaries_of_current_messages_need_no_versions(spark, tmp_path):
     rows = [("a", "c", None, {"insult": 0.9, "non-toxic": 0.1}), ("b", "c", None, {"non-toxic": 1.0})]
     current = spark.createDataFrame(rows, "message_id string, product_category string, created_at timestamp, classes map<string,double>")

@@ -117,7 +117,7 @@ def backlog_rows(records: DataFrame, scorer) -> DataFrame:
     """
     # A record landed twice has one place, so its copies need not be dropped to find the newest.
     places = accepted_records(conform_with_arrival(flatten_message(parse_payload(decode_envelope(records)))))
-    newest = ingest.newest_records(places).select(*RECORD_KEY)
+    newest = ingest.newest_records(places.select("message_id", *RECORD_KEY, "timestamp")).select(*RECORD_KEY)
     accepted = accepted_records(conform_with_arrival(decode_envelopes(records)))
     return scorer(accepted.join(newest, list(RECORD_KEY), "left_semi")).select(*MESSAGE_COLUMNS)
 
@@ -143,7 +143,7 @@ def merge_backlog_into_store_job(spark: SparkSession, data_dir: str) -> DataFram
 def merge_backlog_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog, republish the summaries, and return the points of the daily trend that moved."""
     before = time_series(current_messages(spark, data_dir, ("created_at", "classes")))
-    publish_current(spark, merge_backlog_into_store_job(spark, data_dir), published_root(spark, data_dir))
+    publish_current(spark, merge_backlog_into_store_job(spark, data_dir), published_root(spark, data_dir), in_own_files=True)
     after = published_summaries(spark, published_root(spark, data_dir))["time_series"]
     none = F.lit(0).cast("long")
     sides = before.select("created_at", "class", F.col("cnt").alias("cnt_before"), none.alias("cnt_after")).unionByName(

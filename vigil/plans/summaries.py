@@ -132,21 +132,25 @@ def category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_report(summaries.product_category_stats(summary_input(spark, data_dir)))
 
 
-def publish_current(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
+def publish_current(spark: SparkSession, current: DataFrame, root: str, in_own_files: bool = False) -> DataFrame:
     """Recompute the five summary tables from ``current``, one row per message, and publish them below ``root`` in one switch.
 
     The columns that the summaries need are written once. This snapshot is
     what keeps all five tables consistent: each is computed from these files
     even if the store changes meanwhile, and a lost executor re-reads them
     instead of re-resolving a newer store. It goes once all tables are published.
+    With ``in_own_files``, ``current`` is read from files that nobody changes, and they serve as the snapshot.
     Returns one row per table: ``table_name`` and the ``row_count`` written.
     """
-    snapshot_path = fresh_dir(spark, "snapshot")
-    current.select("message_id", *SUMMARY_COLUMNS).write.parquet(snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path)
+    snapshot = current.select("message_id", *SUMMARY_COLUMNS)
+    if not in_own_files:
+        snapshot_path = fresh_dir(spark, "snapshot")
+        snapshot.write.parquet(snapshot_path)
+        snapshot = spark.read.parquet(snapshot_path)
     published = publish_tables({name: _SUMMARY_BUILDERS[name](snapshot) for name in SUMMARY_TABLES}, root)
     counts = [(name, table.count()) for name, table in published.items()]
-    remove_own_folder(spark, snapshot_path)
+    if not in_own_files:
+        remove_own_folder(spark, snapshot_path)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
