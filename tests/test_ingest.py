@@ -11,6 +11,7 @@ from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 from vigil.functions.times import parse_created_at
 from vigil.operators import envelopes
 from vigil.plans import ingest as jobs
+from vigil.streaming.ingest import newest_of_distinct
 
 CASES = [
     (jobs.decode_envelopes_job, envelopes.DECODE_ENVELOPES_SQL),
@@ -80,3 +81,14 @@ def test_payload_edge_cases(spark):
     reasons = {r["offset"]: r["reject_reason"] for r in envelopes.conform_messages(envelopes.decode_envelopes(df)).collect()}
     assert reasons[4] == "no_text" and reasons[5] == "bad_json" and reasons[8] == "no_text" and reasons[10] == "no_id"
     assert reasons[1] == "bad_time"
+
+
+def test_newest_records_are_found_without_their_texts(spark):
+    # Made-up records: by offset within a partition, then by arrival, then by partition.
+    rows = [("a", 0, 1, 9, "older"), ("a", 0, 2, 1, "newest there"), ("a", 1, 1, 5, "newest"), ("b", 0, 3, 4, None), ("b", 1, 2, 4, ""), ("c", 0, 4, 1, None)]
+    records = spark.createDataFrame(rows, "message_id string, partition int, offset long, timestamp long, text string")
+    newest = newest_of_distinct(records)
+    assert newest.columns == records.columns
+    assert sorted((r.message_id, r.text) for r in newest.collect()) == [("a", "newest"), ("b", ""), ("c", None)]
+    found = [line for line in newest._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max_by" in line]
+    assert found and not any("text" in line for line in found)

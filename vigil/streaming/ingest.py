@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.current import latest_per_key
-from vigil.operators.envelopes import accepted_records, conform_with_arrival, decode_envelopes, rejected_records
+from vigil.operators.envelopes import RECORD_KEY, accepted_records, conform_with_arrival, decode_envelopes, rejected_records
 from vigil.schemas import MESSAGE_COLUMNS, TOPIC_SCHEMA
 from vigil.sources.store import claim_folder, read_batches, subfolders, write_batch
 
@@ -78,6 +78,15 @@ def newest_records(df: DataFrame) -> DataFrame:
     return latest_per_key(per_partition, "message_id", ["timestamp", "partition"])
 
 
+def newest_of_distinct(records: DataFrame) -> DataFrame:
+    """The newest record per message, of records that are distinct by place.
+
+    They are found by their places alone, so texts don't take part in finding them, however often the result is used.
+    """
+    newest = newest_records(records.select("message_id", *RECORD_KEY, "timestamp")).select(*RECORD_KEY)
+    return records.join(newest, list(RECORD_KEY), "left_semi").select(*records.columns)
+
+
 class KeyedTable(NamedTuple):
     """A table with one row per ``message_id``: how to write a micro-batch to it, and how to read it."""
 
@@ -132,8 +141,7 @@ def process_topic_batch(
     conformed = conform_with_arrival(decode_envelopes(batch, keep_raw=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(rejected_records(conformed), quarantine_path, batch_id)
-        newest = newest_records(accepted_records(conformed).drop("raw_value"))
-        write_batch(scorer(newest).select(*MESSAGE_COLUMNS, "timestamp"), store_path, batch_id)
+        write_batch(scorer(newest_of_distinct(accepted_records(conformed).drop("raw_value"))).select(*MESSAGE_COLUMNS, "timestamp"), store_path, batch_id)
         if sink:
             sink(newest_of_batch(batch.sparkSession, store_path, batch_id), batch_id)
     finally:
